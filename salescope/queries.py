@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salescope.plans import customers, ingest, sales, trends
+from salescope.plans import customers, ingest, products, quality, sales, trends
 from salescope.sources.tables import RetailTables
 
 
@@ -196,3 +196,53 @@ def month_over_month_growth(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ytd_cumulative_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     return trends.ytd_cumulative_revenue(load_clean_sales(spark, base_dir))
+
+
+def product_performance(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = RetailTables(spark, base_dir)
+    return products.product_performance(load_clean_sales(spark, base_dir), t.catalog)
+
+
+def top_products_per_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    return products.top_products_per_category(load_clean_sales(spark, base_dir))
+
+
+def unsold_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = RetailTables(spark, base_dir)
+    return products.unsold_products(load_clean_sales(spark, base_dir), t.catalog)
+
+
+def list_price_deviation(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = RetailTables(spark, base_dir)
+    return products.list_price_deviation(load_clean_sales(spark, base_dir), t.catalog)
+
+
+def category_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = RetailTables(spark, base_dir)
+    return products.category_mismatch(load_clean_sales(spark, base_dir), t.catalog)
+
+
+def category_affinity_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return products.category_affinity_pairs(load_clean_sales(spark, base_dir))
+
+
+def transaction_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.transaction_quality_report(RetailTables(spark, base_dir).transactions)
+
+
+def duplicate_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.duplicate_transactions(RetailTables(spark, base_dir).transactions)
+
+
+def late_arrival_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.late_arrival_summary(RetailTables(spark, base_dir).transactions)
+
+
+def orphan_references(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = RetailTables(spark, base_dir)
+    return quality.orphan_references(load_clean_sales(spark, base_dir), t.accounts, t.account_updates, t.catalog)
+
+
+def batch_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = RetailTables(spark, base_dir)
+    return quality.batch_reconciliation(t.transactions, t.batches)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from salescope import queries as q
-from salescope.plans import customers, ingest, sales, trends
+from salescope.plans import customers, ingest, products, quality, sales, trends
 
 ORACLE_CASES = {
     "transaction_ingest": (q.transaction_ingest, ingest.TRANSACTION_INGEST_SQL),
@@ -54,4 +54,15 @@ ORACLE_CASES = {
     "rolling_28day_revenue": (q.rolling_28day_revenue, trends.ROLLING_28DAY_REVENUE_SQL),
     "month_over_month_growth": (q.month_over_month_growth, trends.MONTH_OVER_MONTH_GROWTH_SQL),
     "ytd_cumulative_revenue": (q.ytd_cumulative_revenue, trends.YTD_CUMULATIVE_REVENUE_SQL),
+    "product_performance": (q.product_performance, products.PRODUCT_PERFORMANCE_SQL),
+    "top_products_per_category": (q.top_products_per_category, products.TOP_PRODUCTS_PER_CATEGORY_SQL),
+    "unsold_products": (q.unsold_products, products.UNSOLD_PRODUCTS_SQL),
+    "list_price_deviation": (q.list_price_deviation, products.LIST_PRICE_DEVIATION_SQL),
+    "category_mismatch": (q.category_mismatch, products.CATEGORY_MISMATCH_SQL),
+    "category_affinity_pairs": (q.category_affinity_pairs, products.CATEGORY_AFFINITY_PAIRS_SQL),
+    "transaction_quality_report": (q.transaction_quality_report, quality.TRANSACTION_QUALITY_REPORT_SQL),
+    "duplicate_transactions": (q.duplicate_transactions, quality.DUPLICATE_TRANSACTIONS_SQL),
+    "late_arrival_summary": (q.late_arrival_summary, quality.LATE_ARRIVAL_SUMMARY_SQL),
+    "orphan_references": (q.orphan_references, quality.ORPHAN_REFERENCES_SQL),
+    "batch_reconciliation": (q.batch_reconciliation, quality.BATCH_RECONCILIATION_SQL),
 }
