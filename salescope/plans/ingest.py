@@ -17,7 +17,7 @@ shuffle on ``transaction_id``; a NULL-heavy key never lands in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.functions.calendar import (
@@ -31,6 +31,7 @@ from salescope.functions.calendar import (
 from salescope.functions.money import net_amount
 from salescope.functions.text import CANONICAL_CATEGORIES, CANONICAL_REGIONS, canonical_text, tidy_text
 from salescope.operators.dedup import latest_per_key
+from salescope.sources.snapshots import SnapshotStore
 
 RAW_COLUMNS = (
     "transaction_id",
@@ -175,6 +176,28 @@ def quarantined_sales(raw: DataFrame) -> DataFrame:
     return quarantine_from_kept(kept_versions(raw))
 
 
+KEPT_PART = "kept_versions"
+SALES_PART = "sales"
+QUARANTINE_PART = "quarantine"
+
+
+def run_ingest(spark: SparkSession, raw: DataFrame, store_root: str) -> tuple[DataFrame, DataFrame]:
+    """Write the clean sales table and the quarantine table as one committed
+    snapshot under ``store_root``; return both as stored.
+
+    The kept versions are written first, so the one shuffle that picks them
+    runs once and both outputs are cut from stored rows (a lost executor
+    re-reads files instead of re-running the shuffle).  The same input always
+    gives the same tables: every choice between versions is deterministic.
+    """
+    run = SnapshotStore(spark, store_root).begin()
+    kept = run.write(KEPT_PART, kept_versions(raw))
+    sales = run.write(SALES_PART, clean_from_kept(kept))
+    bad = run.write(QUARANTINE_PART, quarantine_from_kept(kept))
+    run.commit()
+    return sales, bad
+
+
 def _canonical_sql(col: str, names: tuple[str, ...]) -> str:
     cases = " ".join(f"WHEN '{n.lower()}' THEN '{n}'" for n in names)
     return f"CASE lower(trim({col})) {cases} ELSE nullif(trim({col}), '') END"

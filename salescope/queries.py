@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salescope.plans import customers, ingest, products, quality, sales, trends
+from salescope.plans import accounts, corrections, customers, ingest, loading, products, quality, sales, trends
+from salescope.sources.snapshots import fresh_work_root
 from salescope.sources.tables import RetailTables
 
 
@@ -18,8 +19,13 @@ def load_clean_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest.clean_sales(RetailTables(spark, base_dir).transactions)
 
 
-def transaction_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    return load_clean_sales(spark, base_dir)
+def transaction_ingest(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
+    """Run the ingest job: write clean sales and quarantine under
+    ``store_root`` (by default a new folder under spark.checkpoint.dir) and
+    return the stored clean sales."""
+    root = store_root or fresh_work_root(spark, "transaction_ingest")
+    sales_table, _ = ingest.run_ingest(spark, RetailTables(spark, base_dir).transactions, root)
+    return sales_table
 
 
 def quarantine_invalid_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -246,3 +252,52 @@ def orphan_references(spark: SparkSession, base_dir: str) -> DataFrame:
 def batch_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     t = RetailTables(spark, base_dir)
     return quality.batch_reconciliation(t.transactions, t.batches)
+
+
+def customer_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customer history built from the account master and its change feed."""
+    t = RetailTables(spark, base_dir)
+    return accounts.build_customer_history(t.accounts, t.account_updates)
+
+
+def customer_history_scd2(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
+    """Merge the change feed into the stored history (under ``store_root``,
+    by default a folder under spark.checkpoint.dir) and return the history."""
+    t = RetailTables(spark, base_dir)
+    root = store_root or fresh_work_root(spark, "customer_history")
+    return accounts.merge_customer_history(spark, t.accounts, t.account_updates, root)
+
+
+def customer_current_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return accounts.customer_current_profile(customer_history(spark, base_dir), load_clean_sales(spark, base_dir))
+
+
+def enriched_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = RetailTables(spark, base_dir)
+    return accounts.enriched_transactions(load_clean_sales(spark, base_dir), t.catalog, customer_history(spark, base_dir))
+
+
+def segment_revenue_point_in_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    return accounts.segment_revenue_point_in_time(load_clean_sales(spark, base_dir), customer_history(spark, base_dir))
+
+
+def corrected_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean sales with the whole corrections feed applied (no writes)."""
+    t = RetailTables(spark, base_dir)
+    return corrections.corrected_sales(load_clean_sales(spark, base_dir), t.corrections)
+
+
+def transaction_corrections_merge(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
+    """Merge the corrections feed into the stored sales fact (under
+    ``store_root``, by default a folder under spark.checkpoint.dir)."""
+    t = RetailTables(spark, base_dir)
+    root = store_root or fresh_work_root(spark, "corrected_sales")
+    return corrections.merge_corrections(spark, load_clean_sales(spark, base_dir), t.corrections, root)
+
+
+def incremental_batch_load(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
+    """Load every committed batch into the stored fact (under ``store_root``,
+    by default a new folder under spark.checkpoint.dir) and report per batch."""
+    t = RetailTables(spark, base_dir)
+    root = store_root or fresh_work_root(spark, "incremental_batch_load")
+    return loading.incremental_batch_load(spark, t.transactions, t.batches, root)

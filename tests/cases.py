@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from salescope import queries as q
-from salescope.plans import customers, ingest, products, quality, sales, trends
+from salescope.plans import accounts, corrections, customers, ingest, loading, products, quality, sales, trends
 
 ORACLE_CASES = {
     "transaction_ingest": (q.transaction_ingest, ingest.TRANSACTION_INGEST_SQL),
@@ -65,4 +65,12 @@ ORACLE_CASES = {
     "late_arrival_summary": (q.late_arrival_summary, quality.LATE_ARRIVAL_SUMMARY_SQL),
     "orphan_references": (q.orphan_references, quality.ORPHAN_REFERENCES_SQL),
     "batch_reconciliation": (q.batch_reconciliation, quality.BATCH_RECONCILIATION_SQL),
+    "customer_history_scd2": (q.customer_history, accounts.CUSTOMER_HISTORY_SCD2_SQL),
+    "customer_current_profile": (q.customer_current_profile, accounts.CUSTOMER_CURRENT_PROFILE_SQL),
+    "enriched_transactions": (q.enriched_transactions, accounts.ENRICHED_TRANSACTIONS_SQL),
+    "segment_revenue_point_in_time": (q.segment_revenue_point_in_time, accounts.SEGMENT_REVENUE_POINT_IN_TIME_SQL),
+    "transaction_corrections_merge": (q.corrected_sales, corrections.TRANSACTION_CORRECTIONS_MERGE_SQL),
+    "incremental_batch_load": (q.incremental_batch_load, loading.INCREMENTAL_BATCH_LOAD_SQL),
+    "transaction_corrections_merge_job": (q.transaction_corrections_merge, corrections.TRANSACTION_CORRECTIONS_MERGE_SQL),
+    "customer_history_scd2_job": (q.customer_history_scd2, accounts.CUSTOMER_HISTORY_SCD2_SQL),
 }
