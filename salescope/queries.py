@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salescope.plans import accounts, corrections, customers, ingest, loading, products, quality, sales, trends
+from salescope.plans import accounts, approx, corrections, customers, ingest, loading, report, products, quality, sales, trends
 from salescope.sources.snapshots import fresh_work_root
 from salescope.sources.tables import RetailTables
 
@@ -301,3 +301,27 @@ def incremental_batch_load(spark: SparkSession, base_dir: str, store_root: str |
     t = RetailTables(spark, base_dir)
     root = store_root or fresh_work_root(spark, "incremental_batch_load")
     return loading.incremental_batch_load(spark, t.transactions, t.batches, root)
+
+
+def approx_unique_customers_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_unique_customers_monthly(load_clean_sales(spark, base_dir))
+
+
+def price_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.price_quantiles_approx(load_clean_sales(spark, base_dir))
+
+
+def sampled_revenue_estimate(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.sampled_revenue_estimate(load_clean_sales(spark, base_dir))
+
+
+def approx_top_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_top_products(load_clean_sales(spark, base_dir))
+
+
+def sales_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return report.sales_report(load_clean_sales(spark, base_dir))
+
+
+def sql_views(spark: SparkSession, base_dir: str) -> DataFrame:
+    return report.sql_views(spark, load_clean_sales(spark, base_dir))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from salescope import queries as q
-from salescope.plans import accounts, corrections, customers, ingest, loading, products, quality, sales, trends
+from salescope.plans import accounts, approx, corrections, customers, ingest, loading, products, quality, report, sales, trends
 
 ORACLE_CASES = {
     "transaction_ingest": (q.transaction_ingest, ingest.TRANSACTION_INGEST_SQL),
@@ -73,4 +73,7 @@ ORACLE_CASES = {
     "incremental_batch_load": (q.incremental_batch_load, loading.INCREMENTAL_BATCH_LOAD_SQL),
     "transaction_corrections_merge_job": (q.transaction_corrections_merge, corrections.TRANSACTION_CORRECTIONS_MERGE_SQL),
     "customer_history_scd2_job": (q.customer_history_scd2, accounts.CUSTOMER_HISTORY_SCD2_SQL),
+    "approx_top_products": (q.approx_top_products, approx.APPROX_TOP_PRODUCTS_SQL),
+    "sales_report": (q.sales_report, report.SALES_REPORT_SQL),
+    "sql_views": (q.sql_views, report.SQL_VIEWS_SQL),
 }
