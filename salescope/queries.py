@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salescope.plans import accounts, approx, corrections, customers, ingest, loading, report, products, quality, sales, trends
 from salescope.sources.snapshots import fresh_work_root
+from salescope.streaming import jobs as streaming
 from salescope.sources.tables import RetailTables
 
 
@@ -325,3 +326,34 @@ def sales_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sql_views(spark: SparkSession, base_dir: str) -> DataFrame:
     return report.sql_views(spark, load_clean_sales(spark, base_dir))
+
+
+def _stream_roots(spark: SparkSession, name: str) -> tuple[str, str]:
+    root = fresh_work_root(spark, name)
+    return f"{root}/store", f"{root}/checkpoint"
+
+
+def streaming_category_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the landing folder's sale files into live category revenue."""
+    store, checkpoint = _stream_roots(spark, "streaming_category_revenue")
+    return streaming.streaming_category_revenue(spark, base_dir, store, checkpoint)
+
+
+def streaming_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    store, checkpoint = _stream_roots(spark, "streaming_kpis")
+    return streaming.streaming_kpis(spark, base_dir, store, checkpoint)
+
+
+def streaming_top_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    store, checkpoint = _stream_roots(spark, "streaming_top_products")
+    return streaming.streaming_top_products(spark, base_dir, store, checkpoint)
+
+
+def streaming_windowed_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    store, checkpoint = _stream_roots(spark, "streaming_windowed_revenue")
+    return streaming.streaming_windowed_revenue(spark, base_dir, store, checkpoint)
+
+
+def streaming_dedup_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    store, checkpoint = _stream_roots(spark, "streaming_dedup_ingest")
+    return streaming.streaming_dedup_ingest(spark, base_dir, store, checkpoint)

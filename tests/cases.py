@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from salescope import queries as q
+from salescope.streaming import jobs as streaming
 from salescope.plans import accounts, approx, corrections, customers, ingest, loading, products, quality, report, sales, trends
 
 ORACLE_CASES = {
@@ -76,4 +77,9 @@ ORACLE_CASES = {
     "approx_top_products": (q.approx_top_products, approx.APPROX_TOP_PRODUCTS_SQL),
     "sales_report": (q.sales_report, report.SALES_REPORT_SQL),
     "sql_views": (q.sql_views, report.SQL_VIEWS_SQL),
+    "streaming_category_revenue": (q.streaming_category_revenue, streaming.STREAMING_CATEGORY_REVENUE_SQL),
+    "streaming_kpis": (q.streaming_kpis, streaming.STREAMING_KPIS_SQL),
+    "streaming_top_products": (q.streaming_top_products, streaming.STREAMING_TOP_PRODUCTS_SQL),
+    "streaming_windowed_revenue": (q.streaming_windowed_revenue, streaming.STREAMING_WINDOWED_REVENUE_SQL),
+    "streaming_dedup_ingest": (q.streaming_dedup_ingest, streaming.STREAMING_DEDUP_INGEST_SQL),
 }
