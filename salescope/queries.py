@@ -9,7 +9,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salescope.plans import accounts, approx, corrections, customers, ingest, loading, report, products, quality, sales, trends
+from salescope.plans import (
+    accounts,
+    approx,
+    corrections,
+    customers,
+    forecasting,
+    ingest,
+    loading,
+    prediction,
+    products,
+    quality,
+    recommend,
+    report,
+    sales,
+    segmentation,
+    trends,
+)
 from salescope.sources.snapshots import fresh_work_root
 from salescope.streaming import jobs as streaming
 from salescope.sources.tables import RetailTables
@@ -357,3 +373,25 @@ def streaming_windowed_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
 def streaming_dedup_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     store, checkpoint = _stream_roots(spark, "streaming_dedup_ingest")
     return streaming.streaming_dedup_ingest(spark, base_dir, store, checkpoint)
+
+
+def customer_kmeans_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    return segmentation.customer_kmeans_segments(load_clean_sales(spark, base_dir))
+
+
+def monthly_revenue_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    return forecasting.monthly_revenue_forecast(load_clean_sales(spark, base_dir))
+
+
+def next_year_tier_prediction(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = RetailTables(spark, base_dir)
+    return prediction.next_year_tier_prediction(load_clean_sales(spark, base_dir), t.accounts)
+
+
+def customer_churn_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = RetailTables(spark, base_dir)
+    return prediction.customer_churn_model(load_clean_sales(spark, base_dir), t.accounts)
+
+
+def product_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    return recommend.product_recommendations(load_clean_sales(spark, base_dir))
