@@ -38,7 +38,11 @@ def top_k_per_group(
 
 
 def global_positions(
-    df: DataFrame, order: Sequence[Column], name: str = "position", partitions: int | None = None
+    df: DataFrame,
+    order: Sequence[Column],
+    name: str = "position",
+    partitions: int | None = None,
+    total_name: str | None = None,
 ) -> DataFrame:
     """Exact 1-based position of every row under a total ``order``, computed
     without funnelling the rows through one task.
@@ -49,6 +53,8 @@ def global_positions(
     per partition, broadcast back.  The ordering must be total (end it with a
     unique key) so that every evaluation puts each row in the same place.
     Both branches read the same range exchange, which Spark plans once.
+    With ``total_name``, every row also gets the total row count, taken from
+    the same per-partition sizes.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     pid, local = "__part", "__local"
@@ -62,9 +68,11 @@ def global_positions(
     offsets = sizes.select(
         pid,
         (F.sum("__size").over(Window.orderBy(pid)) - F.col("__size")).alias("__offset"),
+        F.sum("__size").over(Window.partitionBy()).alias("__total"),
     )
     # One row per partition, so the broadcast is bounded by the partition count.
     joined = placed.join(F.broadcast(offsets), pid)
-    return joined.withColumn(name, (F.col("__offset") + F.col(local) + 1).cast("bigint")).drop(
-        pid, local, "__offset"
-    )
+    placed_rows = joined.withColumn(name, (F.col("__offset") + F.col(local) + 1).cast("bigint"))
+    if total_name:
+        placed_rows = placed_rows.withColumn(total_name, F.col("__total").cast("bigint"))
+    return placed_rows.drop(pid, local, "__offset", "__total")

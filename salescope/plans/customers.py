@@ -152,11 +152,11 @@ def rfm_quintile_segments(sales: DataFrame) -> DataFrame:
     each); no step sorts all customers in one task.
     """
     rfm = customer_rfm(sales)
-    n = rfm.select(F.count(F.lit(1))).scalar()
     cid = F.col("customer_id").asc()
-    scored = global_positions(rfm, [F.col("recency_days").asc(), cid], "_pr")
+    scored = global_positions(rfm, [F.col("recency_days").asc(), cid], "_pr", total_name="_n")
     scored = global_positions(scored, [F.col("frequency").desc(), cid], "_pf")
     scored = global_positions(scored, [F.col("monetary").desc_nulls_last(), cid], "_pm")
+    n = F.col("_n")
     r, f, m = (_quintile_score(F.col(c), n) for c in ("_pr", "_pf", "_pm"))
     return scored.select(
         "customer_id",
@@ -191,10 +191,9 @@ def pareto_revenue_share(sales: DataFrame, percents: Sequence[int] = PARETO_PERC
         .groupBy("customer_id")
         .agg(F.coalesce(F.sum("total_price"), F.lit(0).cast("decimal(38,4)")).alias("_ltv"))
     )
-    n = life.select(F.count(F.lit(1))).scalar()
-    ranked = global_positions(life, [F.col("_ltv").desc(), F.col("customer_id").asc()], "_pos")
+    ranked = global_positions(life, [F.col("_ltv").desc(), F.col("customer_id").asc()], "_pos", total_name="_n")
     sums = [
-        F.sum(F.when(F.lit(100) * (F.col("_pos") - 1) < n * F.lit(p), F.col("_ltv"))).alias(f"_top{p}")
+        F.sum(F.when(F.lit(100) * (F.col("_pos") - 1) < F.col("_n") * F.lit(p), F.col("_ltv"))).alias(f"_top{p}")
         for p in percents
     ]
     totals = ranked.agg(F.sum("_ltv").alias("_all"), F.count(F.lit(1)).alias("_n"), *sums)
