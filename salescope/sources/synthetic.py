@@ -3,7 +3,7 @@
 Every value is derived from (seed, column, row id) by hashing, not drawn from
 a sequential random stream, so each executor generates its own rows and the
 table is identical at any partition count.  The uniform value behind a
-column is the first 13 hex digits of md5("seed:column:id") divided by 2^52.
+column is the low 52 bits of xxhash64(seed, column, id) divided by 2^52.
 
 The rows have the clean-sales columns, so every analysis runs on them as is.
 """
@@ -66,10 +66,13 @@ COMPACT_PROFILE = Profile(
 )
 
 
+_LOW_52_BITS = (1 << 52) - 1
+
+
 def uniform(seed: int, column: str) -> Column:
     """A uniform value in [0, 1) for the current row id, from a hash."""
-    digest = F.md5(F.concat_ws(":", F.lit(str(seed)), F.lit(column), F.col("id").cast("string")))
-    return F.conv(F.substring(digest, 1, 13), 16, 10).cast("bigint") / F.lit(float(2**52))
+    h = F.xxhash64(F.lit(seed), F.lit(column), F.col("id"))
+    return h.bitwiseAND(F.lit(_LOW_52_BITS)).cast("double") / F.lit(float(2**52))
 
 
 def _randint(seed: int, column: str, bounds: tuple[int, int]) -> Column:
