@@ -150,3 +150,11 @@ def test_ingest_job_writes_both_tables_and_repeats_exactly(spark, sf01, scratch)
     assert same_rows(sales1, ingest.clean_sales(raw))
     assert sales1.count() + bad1.count() == ingest.kept_versions(raw).count()
     assert sales1.select("transaction_id").distinct().count() == sales1.count()
+
+
+def test_incremental_load_on_odd_rows(spark, odd_dir, scratch):
+    t = RetailTables(spark, odd_dir)
+    raw, batches = t.transactions, t.batches
+    root = os.path.join(scratch, "odd")
+    loading.incremental_batch_load(spark, raw, batches, root, max_batches=3)
+    assert same_rows(loading.loaded_fact(spark, root), loading.expected_fact(raw, batches))

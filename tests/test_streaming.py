@@ -122,3 +122,11 @@ def _close_rows(a, b) -> bool:
             elif u != v:
                 return False
     return True
+
+
+def test_dedup_ingest_on_odd_rows(spark, odd_dir, scratch):
+    landing = os.path.join(scratch, "odd-landing")
+    split_landing_files(odd_dir, landing, n=4)
+    got = jobs.streaming_dedup_ingest(spark, landing, os.path.join(scratch, "s"), os.path.join(scratch, "c"))
+    want = ingest.clean_sales(RetailTables(spark, odd_dir).transactions).drop("year", "month", "day_of_week")
+    assert same_rows(got, want)
