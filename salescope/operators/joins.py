@@ -22,36 +22,46 @@ def skew_split_join(
     key: str,
     how: str = "left",
     condition: Column | None = None,
-    hot_share: float = 0.001,
-    salt_buckets: int = 32,
+    hot_share: float | None = None,
 ) -> DataFrame:
     """Join a large ``fact`` to ``dim`` on ``key`` without one hot key
     landing in one task.
 
-    Keys holding at least ``hot_share`` of the fact rows are hot; there can be
-    at most 1 / ``hot_share`` of them, so that key list is safely broadcast.
-    Hot fact rows are spread over ``salt_buckets`` salts, and the dimension
-    rows of hot keys are copied once per salt.  Other keys use an ordinary
-    shuffle join.  Rows with a NULL key never match; they skip the join (kept
-    with NULL dimension columns for a left join) instead of piling into the
-    one partition NULL hashes to.  ``condition`` may add non-equi terms using
-    the column names of both sides.  ``how`` is 'left' or 'inner'.
+    A task's fair share is total rows / shuffle partitions.  A key is hot when
+    it holds at least ``hot_share`` of the fact rows (default: the smaller of
+    0.1 % and one fair share), so there are at most 1 / ``hot_share`` hot
+    keys and their list is safely broadcast.  Each hot key is spread over as
+    many salts as it has fair shares of rows, and the dimension rows of that
+    key are copied once per salt; so even a key holding a third of all rows
+    is cut into tasks of ordinary size.  Other keys use an ordinary shuffle
+    join.  Rows with a NULL key never match; they skip the join (kept with
+    NULL dimension columns for a left join) instead of piling into the one
+    partition NULL hashes to.  ``condition`` may add non-equi terms using the
+    column names of both sides.  ``how`` is 'left' or 'inner'.
     """
     if how not in ("left", "inner"):
         raise ValueError("how must be 'left' or 'inner'")
+    spark = fact.sparkSession
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    share = hot_share if hot_share is not None else min(0.001, 1.0 / partitions)
     keyed = fact.where(F.col(key).isNotNull())
     total = fact.select(F.count(F.lit(1))).scalar()
+    fair = F.greatest(total / F.lit(partitions), F.lit(1.0))
     counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-    hot = F.broadcast(counts.where(F.col("__n") >= total * F.lit(hot_share)).select(key))
+    hot = F.broadcast(
+        counts.where(F.col("__n") >= total * F.lit(share)).select(
+            key, F.greatest(F.ceil(F.col("__n") / fair), F.lit(2)).cast("bigint").alias("__salts")
+        )
+    )
 
     salt = "__salt"
-    fact_hot = keyed.join(hot, key, "left_semi").withColumn(
-        salt, F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(salt_buckets))
-    )
-    dim_hot = dim.join(hot, key, "left_semi").withColumn(
-        salt, F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(salt_buckets - 1).cast("bigint")))
-    )
-    fact_cold = keyed.join(hot, key, "left_anti")
+    fact_hot = keyed.join(hot, key).withColumn(
+        salt, F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.col("__salts"))
+    ).drop("__salts")
+    dim_hot = dim.join(hot, key).withColumn(
+        salt, F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("__salts") - 1))
+    ).drop("__salts")
+    fact_cold = keyed.join(hot.select(key), key, "left_anti")
 
     def _join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
         r = right.select([F.col(c).alias(f"__r_{c}") if c in keys else F.col(c) for c in right.columns])

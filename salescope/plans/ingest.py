@@ -198,6 +198,15 @@ def run_ingest(spark: SparkSession, raw: DataFrame, store_root: str) -> tuple[Da
     return sales, bad
 
 
+def read_clean_sales(spark: SparkSession, store_root: str) -> DataFrame:
+    """The clean sales table of the newest committed ingest run, so analyses
+    can read the stored fact (with column pruning) instead of rebuilding it."""
+    table = SnapshotStore(spark, store_root).read(SALES_PART)
+    if table is None:
+        raise FileNotFoundError(f"no committed ingest run under {store_root}")
+    return table
+
+
 def _canonical_sql(col: str, names: tuple[str, ...]) -> str:
     cases = " ".join(f"WHEN '{n.lower()}' THEN '{n}'" for n in names)
     return f"CASE lower(trim({col})) {cases} ELSE nullif(trim({col}), '') END"

@@ -26,6 +26,7 @@ from salescope.plans import (
     segmentation,
     trends,
 )
+from salescope.operators.caching import prepare_fact
 from salescope.sources.snapshots import fresh_work_root
 from salescope.streaming import jobs as streaming
 from salescope.sources.tables import RetailTables
@@ -36,6 +37,18 @@ def load_clean_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest.clean_sales(RetailTables(spark, base_dir).transactions)
 
 
+def transactions_fact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The clean sales fact, built lazily from the raw table."""
+    return load_clean_sales(spark, base_dir)
+
+
+def prepared_fact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The clean sales fact spread over the session's shuffle partitions by
+    sale id, ready to be shared by several analyses."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return prepare_fact(load_clean_sales(spark, base_dir), partitions, "transaction_id")
+
+
 def transaction_ingest(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
     """Run the ingest job: write clean sales and quarantine under
     ``store_root`` (by default a new folder under spark.checkpoint.dir) and

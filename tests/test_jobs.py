@@ -158,3 +158,19 @@ def test_incremental_load_on_odd_rows(spark, odd_dir, scratch):
     root = os.path.join(scratch, "odd")
     loading.incremental_batch_load(spark, raw, batches, root, max_batches=3)
     assert same_rows(loading.loaded_fact(spark, root), loading.expected_fact(raw, batches))
+
+
+def test_stored_fact_reads_back_and_cache_is_released(spark, sf001, scratch):
+    from salescope.operators.caching import cached, prepare_fact
+    from salescope.plans import sales
+
+    raw = RetailTables(spark, sf001).transactions
+    root = os.path.join(scratch, "ingest")
+    ingest.run_ingest(spark, raw, root)
+    stored = ingest.read_clean_sales(spark, root)
+    assert same_rows(stored, ingest.clean_sales(raw))
+    with cached(prepare_fact(stored, 4, "transaction_id")) as fact:
+        assert fact.rdd.getNumPartitions() == 4
+        assert same_rows(sales.category_performance(fact), sales.category_performance(stored))
+        assert fact.is_cached
+    assert not fact.is_cached
