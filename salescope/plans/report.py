@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.operators.measures import avg_amount, revenue, transactions, units_sold
-from salescope.plans import customers, products, sales, trends
+from salescope.plans import accounts, approx, corrections, customers, forecasting, ingest, products, quality, sales, trends
 from salescope.plans.ingest import with_clean_sales
+from salescope.sources.tables import RetailTables
 
 REPORT_DIMENSIONS = ("category", "region", "payment_method", "day_of_week", "year")
 
@@ -96,6 +97,36 @@ SALES_VIEWS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "sales_report": sales_report,
 }
 
+# Analyses that also read the raw feed or the master tables, by view name.
+TABLE_VIEWS: dict[str, Callable[[DataFrame, RetailTables], DataFrame]] = {
+    "quarantine_invalid_transactions": lambda s, t: ingest.quarantined_sales(t.transactions),
+    "product_performance": lambda s, t: products.product_performance(s, t.catalog),
+    "unsold_products": lambda s, t: products.unsold_products(s, t.catalog),
+    "list_price_deviation": lambda s, t: products.list_price_deviation(s, t.catalog),
+    "category_mismatch": lambda s, t: products.category_mismatch(s, t.catalog),
+    "transaction_quality_report": lambda s, t: quality.transaction_quality_report(t.transactions),
+    "duplicate_transactions": lambda s, t: quality.duplicate_transactions(t.transactions),
+    "late_arrival_summary": lambda s, t: quality.late_arrival_summary(t.transactions),
+    "orphan_references": lambda s, t: quality.orphan_references(s, t.accounts, t.account_updates, t.catalog),
+    "batch_reconciliation": lambda s, t: quality.batch_reconciliation(t.transactions, t.batches),
+    "customer_history_scd2": lambda s, t: accounts.build_customer_history(t.accounts, t.account_updates),
+    "customer_current_profile": lambda s, t: accounts.customer_current_profile(
+        accounts.build_customer_history(t.accounts, t.account_updates), s
+    ),
+    "enriched_transactions": lambda s, t: accounts.enriched_transactions(
+        s, t.catalog, accounts.build_customer_history(t.accounts, t.account_updates)
+    ),
+    "segment_revenue_point_in_time": lambda s, t: accounts.segment_revenue_point_in_time(
+        s, accounts.build_customer_history(t.accounts, t.account_updates)
+    ),
+    "transaction_corrections_merge": lambda s, t: corrections.corrected_sales(s, t.corrections),
+    "approx_unique_customers_monthly": lambda s, t: approx.approx_unique_customers_monthly(s),
+    "price_quantiles_approx": lambda s, t: approx.price_quantiles_approx(s),
+    "sampled_revenue_estimate": lambda s, t: approx.sampled_revenue_estimate(s),
+    "approx_top_products": lambda s, t: approx.approx_top_products(s),
+    "monthly_revenue_forecast": lambda s, t: forecasting.monthly_revenue_forecast(s),
+}
+
 REVENUE_BY_CATEGORY_AND_REGION = """
 SELECT category, region, CAST(sum(total_price) AS DOUBLE) AS revenue
 FROM sales
@@ -103,19 +134,28 @@ GROUP BY category, region
 """
 
 
-def register_sales_views(spark: SparkSession, clean: DataFrame) -> list[str]:
+def register_sales_views(spark: SparkSession, clean: DataFrame, tables: RetailTables | None = None) -> list[str]:
     """Register 'sales' over the clean fact and one temporary view per
-    analysis under its name; return the view names.  Views are lazy: a SQL
-    query over one of them plans the analysis like the DataFrame call would."""
+    analysis under its name; return the view names.  With ``tables``, the
+    analyses that also read the raw feed or master tables are registered too.
+    Views are lazy: a SQL query over one of them plans the analysis like the
+    DataFrame call would.  Model training and jobs that write tables are not
+    registered, since defining them would train or write."""
     clean.createOrReplaceTempView("sales")
+    names = ["sales"]
     for name, analysis in SALES_VIEWS.items():
         analysis(clean).createOrReplaceTempView(name)
-    return ["sales", *SALES_VIEWS]
+        names.append(name)
+    if tables is not None:
+        for name, with_tables in TABLE_VIEWS.items():
+            with_tables(clean, tables).createOrReplaceTempView(name)
+            names.append(name)
+    return names
 
 
-def sql_views(spark: SparkSession, clean: DataFrame) -> DataFrame:
+def sql_views(spark: SparkSession, clean: DataFrame, tables: RetailTables | None = None) -> DataFrame:
     """Register the views and answer 'revenue per category and region' in SQL."""
-    register_sales_views(spark, clean)
+    register_sales_views(spark, clean, tables)
     return spark.sql(REVENUE_BY_CATEGORY_AND_REGION)
 
 

@@ -354,7 +354,7 @@ def sales_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sql_views(spark: SparkSession, base_dir: str) -> DataFrame:
-    return report.sql_views(spark, load_clean_sales(spark, base_dir))
+    return report.sql_views(spark, load_clean_sales(spark, base_dir), RetailTables(spark, base_dir))
 
 
 def _stream_roots(spark: SparkSession, name: str) -> tuple[str, str]:

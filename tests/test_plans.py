@@ -38,3 +38,16 @@ def test_sales_report_is_one_scan(spark, sf001):
 def test_filters_reach_the_scan(spark, sf001):
     plan = _plan(q.late_arrival_summary(spark, sf001))
     assert re.search(r"PushedFilters: \[[^\]]*transaction_time", plan)
+
+
+def test_views_are_queryable_by_sql(spark, sf001):
+    from salescope.plans import report
+    from salescope.sources.tables import RetailTables
+
+    tables = RetailTables(spark, sf001)
+    names = report.register_sales_views(spark, q.load_clean_sales(spark, sf001), tables)
+    assert "sales" in names and "product_performance" in names and "category_performance" in names
+    for name in names:
+        spark.sql(f"SELECT * FROM {name} LIMIT 1").collect()
+    via_sql = spark.sql("SELECT count(*) FROM sales").first()[0]
+    assert via_sql == q.load_clean_sales(spark, sf001).count()
