@@ -7,7 +7,10 @@ ignored, so a restart never sees half a write.  Nothing is ever deleted or
 overwritten: earlier snapshots stay readable, and a new folder name carries
 a random suffix so a crashed attempt cannot collide with a retry.
 
-Only Spark reads and writes are used, so any file system Spark can reach works.
+Tables are written and read with Spark.  The newest snapshot is found by
+listing the folder names through the Hadoop file system API (one listing,
+then a marker check from the newest down), so finding it does not read every
+earlier marker.
 """
 
 from __future__ import annotations
@@ -42,8 +45,30 @@ class SnapshotStore:
         except AnalysisException:
             return None
 
+    def _listing(self):
+        """(file system, folder names) under the root, or None when the Hadoop
+        API is not reachable from this session."""
+        jvm = getattr(self.spark, "_jvm", None)
+        jsc = getattr(self.spark.sparkContext, "_jsc", None) if jvm is not None else None
+        if jvm is None or jsc is None:
+            return None
+        path = jvm.org.apache.hadoop.fs.Path(self.root)
+        fs = path.getFileSystem(jsc.hadoopConfiguration())
+        if not fs.exists(path):
+            return fs, []
+        return fs, [st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory()]
+
     def latest(self) -> tuple[int, str] | None:
         """(version, folder) of the newest committed snapshot, if any."""
+        listing = self._listing()
+        if listing is not None:
+            fs, names = listing
+            jvm = self.spark._jvm
+            for name in sorted((n for n in names if n.startswith("v") and "-" in n), reverse=True):
+                marker = jvm.org.apache.hadoop.fs.Path(posixpath.join(self.root, name, _MARKER, "_SUCCESS"))
+                if fs.exists(marker):
+                    return int(name[1:].split("-")[0]), name
+            return None
         markers = self._markers()
         if markers is None:
             return None

@@ -4,15 +4,20 @@ Raw rows are read with Structured Streaming from landing files; Spark's
 checkpoint records which files each micro-batch consumed.  Every micro-batch
 is handled by ``process_batch`` through ``foreachBatch``:
 
-1. If the batch's epoch id is already in the committed epoch ledger, it is a
+1. If its epoch id is not newer than the last committed epoch, it is a
    replay after a restart and nothing happens.
-2. The batch's kept versions (latest per sale within the batch) are written
-   durably; together the committed batches hold every version that matters.
+2. The batch's kept versions (latest per sale within the batch) are appended
+   to a shared versions table, partitioned by block of sale ids and by run.
 3. For the sales the batch touches, the preferred version over everything
-   committed so far is found before and after the batch.  Where it changed,
-   the old version's contribution is subtracted and the new one's added.
+   committed so far is found before and after the batch.  Only the id blocks
+   the batch touches are read: sale ids rise with sale time and rows arrive
+   within weeks, so a batch touches a few recent blocks, not all history.
+   Where the preferred version changed, the old version's contribution is
+   subtracted and the new one's added.
 4. Those signed changes are summed into small per-group state tables (one per
-   running measure), written in the same commit as steps 2 and the ledger.
+   running measure).  The states, the list of committed runs and the epoch
+   are written as one committed snapshot; rows of a run that never committed
+   are ignored by every reader.
 
 Measures are exact decimals and counts, so subtracting a replaced version is
 exact and the final state equals a batch computation over clean sales,
@@ -21,9 +26,11 @@ whatever the batching, arrival order or restarts.
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,14 +45,26 @@ from salescope.plans.ingest import (
 from salescope.sources.schemas import RETAIL_TRANSACTIONS
 from salescope.sources.snapshots import SnapshotStore
 
-KEPT_PART = "kept_rows"
+VERSIONS_DIR = "versions"
+STATE_DIR = "state"
 QUARANTINE_PART = "quarantine"
-EPOCH_PART = "epochs"
+EPOCH_PART = "last_epoch"
+RUNS_PART = "committed_runs"
 DROPPED_PART = "dropped_late"
 SIGN = "_sign"
+BLOCK = "_block"
+RUN = "_run"
+# Sale ids per block of the versions table: 2^20, about a million sales.
+BLOCK_BITS = 20
+# Above this many touched blocks a batch reads the whole versions table.
+MAX_TOUCHED_BLOCKS = 1000
 
 _EPOCH_SCHEMA = T.StructType([T.StructField("epoch", T.LongType(), False)])
+_RUNS_SCHEMA = T.StructType([T.StructField(RUN, T.StringType(), False)])
 _DROPPED_SCHEMA = T.StructType([T.StructField("dropped_rows", T.LongType(), False)])
+_VERSIONS_SCHEMA = T.StructType(
+    RETAIL_TRANSACTIONS.fields + [T.StructField(BLOCK, T.LongType()), T.StructField(RUN, T.StringType())]
+)
 
 
 @dataclass(frozen=True)
@@ -77,6 +96,14 @@ def signed_count(cond: F.Column | None = None) -> F.Column:
     return one if cond is None else F.when(cond, one).otherwise(F.lit(0).cast("bigint"))
 
 
+def _state_store(spark: SparkSession, store_root: str) -> SnapshotStore:
+    return SnapshotStore(spark, posixpath.join(store_root, STATE_DIR))
+
+
+def _versions_root(store_root: str) -> str:
+    return posixpath.join(store_root, VERSIONS_DIR)
+
+
 def empty_state(spark: SparkSession, running: RunningSum) -> DataFrame:
     """The state of a stream that has seen nothing (the right columns, no rows)."""
     no_rows = clean_from_kept(spark.createDataFrame([], RETAIL_TRANSACTIONS)).withColumn(SIGN, F.lit(1))
@@ -87,28 +114,50 @@ def empty_state(spark: SparkSession, running: RunningSum) -> DataFrame:
 
 def read_state(spark: SparkSession, store_root: str, running: RunningSum) -> DataFrame:
     """Current state of ``running``, empty before the first committed batch."""
-    state = SnapshotStore(spark, store_root).read(running.part)
+    state = _state_store(spark, store_root).read(running.part)
     return empty_state(spark, running) if state is None else state
 
 
 def dropped_rows(spark: SparkSession, store_root: str) -> int:
-    part = SnapshotStore(spark, store_root).read(DROPPED_PART, _DROPPED_SCHEMA)
+    part = _state_store(spark, store_root).read(DROPPED_PART, _DROPPED_SCHEMA)
     if part is None:
         return 0
     row = part.agg(F.sum("dropped_rows")).first()
     return int(row[0] or 0)
 
 
+def _committed_runs(store: SnapshotStore) -> DataFrame | None:
+    return store.read(RUNS_PART, _RUNS_SCHEMA)
+
+
+def _stored_versions(spark: SparkSession, store_root: str, runs: DataFrame, blocks: list[int] | None) -> DataFrame:
+    """Stored versions of committed runs, limited to ``blocks`` when given."""
+    root = _versions_root(store_root)
+    path = root if blocks is None else posixpath.join(root, f"{BLOCK}={{{','.join(map(str, blocks))}}}")
+    try:
+        stored = spark.read.schema(_VERSIONS_SCHEMA).option("basePath", root).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], _VERSIONS_SCHEMA)
+    return stored.join(runs, RUN, "left_semi")
+
+
 def streamed_kept_versions(spark: SparkSession, store_root: str) -> DataFrame:
-    """Every kept version stored by committed batches, reduced again to one
-    preferred version per sale."""
-    return kept_versions(SnapshotStore(spark, store_root).read_all(KEPT_PART, RETAIL_TRANSACTIONS))
+    """Every version stored by committed runs, reduced again to one preferred
+    version per sale."""
+    runs = _committed_runs(_state_store(spark, store_root))
+    if runs is None:
+        return spark.createDataFrame([], RETAIL_TRANSACTIONS)
+    return kept_versions(_stored_versions(spark, store_root, runs, None).select(*RAW_COLUMNS))
 
 
 def lateness_us() -> F.Column:
     return F.timestamp_diff("MICROSECOND", F.col("transaction_time"), F.col("ingested_at"))
 
 
+def _block_of(col: str) -> F.Column:
+    return F.shiftright(F.col(col), BLOCK_BITS)
+
+
 def process_batch(
     batch: DataFrame,
     epoch_id: int,
@@ -118,9 +167,9 @@ def process_batch(
 ) -> None:
     """Apply one micro-batch exactly once (see the module docstring)."""
     spark = batch.sparkSession
-    store = SnapshotStore(spark, store_root)
-    seen = store.read_all(EPOCH_PART, _EPOCH_SCHEMA)
-    if not seen.where(F.col("epoch") == F.lit(epoch_id)).isEmpty():
+    store = _state_store(spark, store_root)
+    last = store.read(EPOCH_PART, _EPOCH_SCHEMA)
+    if last is not None and epoch_id <= last.first()["epoch"]:
         return
 
     run = store.begin()
@@ -136,32 +185,48 @@ def process_batch(
         run.write(DROPPED_PART, total)
         raw = raw.where(~too_late)
 
-    kept = run.write(KEPT_PART, kept_versions(raw))
-    run.write(QUARANTINE_PART, quarantine_from_kept(kept))
-
-    keyed = kept.where(F.col("transaction_id").isNotNull())
-    earlier = store.read_all(KEPT_PART, RETAIL_TRANSACTIONS)
-    before = latest_versions(earlier.join(keyed.select("transaction_id"), "transaction_id", "left_semi"))
-    after = latest_versions(before.unionByName(keyed))
-    b = before.select("transaction_id", F.struct(*RAW_COLUMNS).alias("_old"))
-    a = after.select("transaction_id", F.struct(*RAW_COLUMNS).alias("_new"))
-    changed = a.join(b, "transaction_id", "left").where(~F.col("_new").eqNullSafe(F.col("_old")))
-    added = clean_from_kept(changed.select("_new.*")).withColumn(SIGN, F.lit(1))
-    removed = clean_from_kept(changed.where(F.col("_old").isNotNull()).select("_old.*")).withColumn(
-        SIGN, F.lit(-1)
-    )
-    changes = added.unionByName(removed)
-
-    for running in sums:
-        delta = running.project(changes)
-        measures = [c for c in delta.columns if c not in running.keys]
-        old = store.read(running.part)
-        merged = delta if old is None else old.unionByName(delta)
-        state = merged.groupBy(*running.keys).agg(*[F.sum(m).alias(m) for m in measures])
-        run.write(running.part, state)
-
-    run.write(EPOCH_PART, spark.createDataFrame([(int(epoch_id),)], _EPOCH_SCHEMA))
-    run.commit()
+    kept = kept_versions(raw).withColumn(BLOCK, _block_of("transaction_id")).persist()
+    try:
+        kept.withColumn(RUN, F.lit(run.folder)).write.partitionBy(BLOCK, RUN).mode("append").parquet(
+            _versions_root(store_root)
+        )
+        run.write(QUARANTINE_PART, quarantine_from_kept(kept.select(*RAW_COLUMNS)))
+
+        keyed = kept.where(F.col("transaction_id").isNotNull())
+        runs = _committed_runs(store)
+        if runs is None:
+            earlier = spark.createDataFrame([], RETAIL_TRANSACTIONS)
+        else:
+            # One row per touched block: a handful for a batch of recent sales.
+            blocks = [r[0] for r in keyed.select(BLOCK).distinct().limit(MAX_TOUCHED_BLOCKS + 1).collect()]
+            limited = blocks if len(blocks) <= MAX_TOUCHED_BLOCKS else None
+            earlier = _stored_versions(spark, store_root, runs, limited).select(*RAW_COLUMNS)
+        keyed = keyed.select(*RAW_COLUMNS)
+        before = latest_versions(earlier.join(keyed.select("transaction_id"), "transaction_id", "left_semi"))
+        after = latest_versions(before.unionByName(keyed))
+        b = before.select("transaction_id", F.struct(*RAW_COLUMNS).alias("_old"))
+        a = after.select("transaction_id", F.struct(*RAW_COLUMNS).alias("_new"))
+        changed = a.join(b, "transaction_id", "left").where(~F.col("_new").eqNullSafe(F.col("_old")))
+        added = clean_from_kept(changed.select("_new.*")).withColumn(SIGN, F.lit(1))
+        removed = clean_from_kept(changed.where(F.col("_old").isNotNull()).select("_old.*")).withColumn(
+            SIGN, F.lit(-1)
+        )
+        changes = added.unionByName(removed)
+
+        for running in sums:
+            delta = running.project(changes)
+            measures = [c for c in delta.columns if c not in running.keys]
+            old = store.read(running.part)
+            merged = delta if old is None else old.unionByName(delta)
+            state = merged.groupBy(*running.keys).agg(*[F.sum(m).alias(m) for m in measures])
+            run.write(running.part, state)
+
+        this_run = spark.createDataFrame([(run.folder,)], _RUNS_SCHEMA)
+        run.write(RUNS_PART, this_run if runs is None else runs.unionByName(this_run))
+        run.write(EPOCH_PART, spark.createDataFrame([(int(epoch_id),)], _EPOCH_SCHEMA))
+        run.commit()
+    finally:
+        kept.unpersist()
 
 
 def run_sale_stream(
