@@ -188,7 +188,7 @@ def segment_revenue_point_in_time(sales: DataFrame, history: DataFrame) -> DataF
     )
 
 
-# Reference SQL (DuckDB) for the history and what reads it.
+# Equivalent SQL (DuckDB), checked by the tests, for the history and what reads it.
 _HISTORY_CTE = """events AS (
     SELECT customer_id, 0 AS kind, signup_time AS ts, NULL::BIGINT AS uid, segment, home_region
     FROM customer_accounts

@@ -74,7 +74,7 @@ def approx_top_products(sales: DataFrame, share: float = 0.001) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB): the exact values the estimates approximate.
+# Equivalent SQL (DuckDB), checked by the tests: the exact values the estimates approximate.
 APPROX_TOP_PRODUCTS_SQL = with_clean_sales(
     """SELECT product_id, CAST(sum(quantity) AS BIGINT) AS est_units FROM clean_sales GROUP BY product_id
 HAVING sum(quantity) >= 0.001 * (SELECT sum(quantity) FROM clean_sales)"""

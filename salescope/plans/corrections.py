@@ -125,7 +125,7 @@ def merge_corrections(
     return store.read(FACT_PART)
 
 
-# Reference SQL (DuckDB) for the corrected sales.
+# Equivalent SQL (DuckDB), checked by the tests, for the corrected sales.
 TRANSACTION_CORRECTIONS_MERGE_SQL = with_clean_sales(
     """, eff AS (
     SELECT transaction_id,

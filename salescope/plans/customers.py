@@ -342,7 +342,7 @@ def _tier_sql(bands: Sequence[Band], value: str) -> str:
     return f"CASE {parts} ELSE '{DEFAULT_TIER}' END"
 
 
-# Reference SQL (DuckDB) for the customer analyses.
+# Equivalent SQL (DuckDB), checked by the tests, for the customer analyses.
 CUSTOMER_LIFETIME_VALUE_SQL = with_clean_sales(
     f"""SELECT customer_id, count(*) AS transactions, {_LTV} AS lifetime_value,
        {_LTV} / nullif(count(total_price), 0) AS avg_transaction

@@ -216,7 +216,7 @@ _ORDER_SQL = ", ".join(f"{c} DESC NULLS LAST" for c in VERSION_ORDER_COLUMNS)
 _START_SQL = f"TIMESTAMP '{SALES_PERIOD_START:%Y-%m-%d %H:%M:%S}'"
 _END_SQL = f"TIMESTAMP '{SALES_PERIOD_END:%Y-%m-%d %H:%M:%S}'"
 
-# Reference SQL (DuckDB) for the kept versions and the reason each fails.
+# Equivalent SQL (DuckDB), checked by the tests, for the kept versions and the reason each fails.
 KEPT_VERSIONS_SQL = f"""
 kept_versions AS (
     SELECT * FROM retail_transactions WHERE transaction_id IS NOT NULL
@@ -236,7 +236,7 @@ judged AS (
     FROM kept_versions
 )"""
 
-# Reference SQL (DuckDB) for the clean sales fact, as a CTE named clean_sales.
+# Equivalent SQL (DuckDB), checked by the tests, for the clean sales fact, as a CTE named clean_sales.
 CLEAN_SALES_CTE = f"""{KEPT_VERSIONS_SQL},
 clean_sales AS (
     SELECT transaction_id, customer_id, product_id,

@@ -115,7 +115,7 @@ def _loadable_sql() -> str:
     return f"WITH {rows}, {CLEAN_SALES_CTE.replace('FROM retail_transactions', 'FROM loadable_rows')}"
 
 
-# Reference SQL (DuckDB): the report of one clean run over the loadable batches.
+# Equivalent SQL (DuckDB), checked by the tests: the report of one clean run over the loadable batches.
 INCREMENTAL_BATCH_LOAD_SQL = (
     _loadable_sql()
     + """

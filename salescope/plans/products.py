@@ -132,7 +132,7 @@ def category_affinity_pairs(sales: DataFrame, min_baskets: int = 10) -> DataFram
 
 _REV = "CAST(sum(total_price) AS DOUBLE)"
 
-# Reference SQL (DuckDB) for the product analyses.
+# Equivalent SQL (DuckDB), checked by the tests, for the product analyses.
 PRODUCT_PERFORMANCE_SQL = with_clean_sales(
     f"""SELECT s.product_id, c.category AS catalog_category, s.transactions, s.units_sold, s.revenue, s.customers
 FROM (SELECT product_id, count(*) AS transactions, CAST(sum(quantity) AS BIGINT) AS units_sold,

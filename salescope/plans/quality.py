@@ -202,7 +202,7 @@ def _quality_sql() -> str:
     return "\nUNION ALL\n".join(parts)
 
 
-# Reference SQL (DuckDB) for the quality reports.
+# Equivalent SQL (DuckDB), checked by the tests, for the quality reports.
 TRANSACTION_QUALITY_REPORT_SQL = _quality_sql()
 
 DUPLICATE_TRANSACTIONS_SQL = f"""SELECT transaction_id, count(*) AS copies,

@@ -159,7 +159,7 @@ def sql_views(spark: SparkSession, clean: DataFrame, tables: RetailTables | None
     return spark.sql(REVENUE_BY_CATEGORY_AND_REGION)
 
 
-# Reference SQL (DuckDB) for the report and the SQL answer.
+# Equivalent SQL (DuckDB), checked by the tests, for the report and the SQL answer.
 SQL_VIEWS_SQL = with_clean_sales(
     "SELECT category, region, CAST(sum(total_price) AS DOUBLE) AS revenue FROM clean_sales GROUP BY category, region"
 )

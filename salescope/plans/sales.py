@@ -209,7 +209,7 @@ _REV = "CAST(sum(total_price) AS DOUBLE)"
 _AVG = "CAST(sum(total_price) AS DOUBLE) / nullif(count(total_price), 0)"
 _UNIQ = "(count(DISTINCT customer_id) + CASE WHEN count(*) > count(customer_id) THEN 1 ELSE 0 END)"
 
-# Reference SQL (DuckDB) for the summaries above, over the clean sales CTE.
+# Equivalent SQL (DuckDB), checked by the tests, for the summaries above, over the clean sales CTE.
 CATEGORY_PERFORMANCE_SQL = with_clean_sales(
     f"""SELECT CAST(row_number() OVER (ORDER BY revenue DESC NULLS LAST, category ASC NULLS LAST) AS BIGINT) AS rank,
        category, transactions, revenue, avg_transaction, units_sold

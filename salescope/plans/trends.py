@@ -153,7 +153,7 @@ _AVG = "CAST(sum(total_price) AS DOUBLE) / nullif(count(total_price), 0)"
 _MONTH = "date_trunc('month', transaction_time)::DATE"
 _GROWTH = "100.0 * (revenue - prior_revenue) / nullif(prior_revenue, 0)"
 
-# Reference SQL (DuckDB) for the time series.
+# Equivalent SQL (DuckDB), checked by the tests, for the time series.
 WEEKDAY_PERFORMANCE_SQL = with_clean_sales(
     f"SELECT day_of_week, count(*) AS transactions, {_REV} AS revenue, {_AVG} AS avg_transaction "
     "FROM clean_sales GROUP BY day_of_week"

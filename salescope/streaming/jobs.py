@@ -208,7 +208,7 @@ def _on_time_clean_sales_cte() -> str:
     return f"WITH {rows}, {CLEAN_SALES_CTE.replace('FROM retail_transactions', 'FROM on_time_rows')}"
 
 
-# Reference SQL (DuckDB): what each stream ends with once every row arrived.
+# Equivalent SQL (DuckDB), checked by the tests: what each stream ends with once every row arrived.
 STREAMING_CATEGORY_REVENUE_SQL = with_clean_sales(
     """SELECT category, count(*) AS transactions, CAST(sum(total_price) AS DOUBLE) AS revenue,
        CAST(sum(total_price) AS DOUBLE) / nullif(count(total_price), 0) AS avg_transaction

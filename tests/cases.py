@@ -1,4 +1,4 @@
-"""Queries paired with the reference SQL that states what each returns."""
+"""Queries paired with equivalent DuckDB SQL stating what each returns."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from salescope import queries as q
 from salescope.streaming import jobs as streaming
 from salescope.plans import accounts, approx, corrections, customers, ingest, loading, products, quality, report, sales, trends
 
-ORACLE_CASES = {
+SQL_CASES = {
     "transaction_ingest": (q.transaction_ingest, ingest.TRANSACTION_INGEST_SQL),
     "quarantine_invalid_transactions": (
         q.quarantine_invalid_transactions,
