@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from salescope.functions.text import CANONICAL_REGIONS, canonical_text
 from salescope.operators.joins import broadcast_if_small, skew_split_join

@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 
 from salescope.functions.banding import Band, band
 from salescope.functions.calendar import month_start, sale_date
-from salescope.operators.measures import avg_amount, revenue, transactions
+from salescope.operators.measures import revenue, transactions
 from salescope.operators.ranking import global_positions, top_k
 from salescope.operators.shares import share_of_total
 from salescope.plans.ingest import with_clean_sales
 
 # Value tiers on lifetime value, highest first; the default tier is Low.
 VALUE_TIERS = (Band("VIP", 10000), Band("High", 5000), Band("Medium", 1000))
-# The same tiers with the notebook's bounds.
+# A compact tier set: VIP from 8,000, High from 4,000, Medium from 1,500.
 COMPACT_VALUE_TIERS = (Band("VIP", 8000), Band("High", 4000), Band("Medium", 1500))
 # Three tiers: High strictly above 5,000, Medium from 2,000; the default is Low.
 THREE_TIERS = (Band("High", 5000, inclusive=False), Band("Medium", 2000))

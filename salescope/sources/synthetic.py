@@ -51,7 +51,7 @@ SCRIPT_PROFILE = Profile(
     segments=("Premium", "Gold", "Silver", "Bronze"),
 )
 
-# The notebook's smaller profile: six categories, cash instead of transfers,
+# A smaller profile: six categories, cash instead of transfers,
 # no segment column values.
 COMPACT_PROFILE = Profile(
     customer_ids=(1, 80000),
