@@ -38,8 +38,8 @@ class Profile:
     end: dt.datetime = dt.datetime(2024, 12, 31)
 
 
-# The report's own profile: eight categories, four tenders, four segments.
-SCRIPT_PROFILE = Profile(
+# The standard profile: eight categories, four tenders, four segments.
+STANDARD_PROFILE = Profile(
     customer_ids=(1, 100000),
     product_ids=(1, 25000),
     categories=("Electronics", "Clothing", "Books", "Home & Garden", "Sports", "Beauty", "Automotive", "Food"),
@@ -106,7 +106,7 @@ def _spaced_time(n: int, start: dt.datetime, end: dt.datetime) -> Column:
 def synthetic_transactions(
     spark: SparkSession,
     n: int,
-    profile: Profile = SCRIPT_PROFILE,
+    profile: Profile = STANDARD_PROFILE,
     seed: int = 42,
     partitions: int | None = None,
 ) -> DataFrame:

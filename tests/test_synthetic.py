@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from salescope.plans import customers, sales
-from salescope.sources.synthetic import COMPACT_PROFILE, SCRIPT_PROFILE, synthetic_transactions
+from salescope.sources.synthetic import COMPACT_PROFILE, STANDARD_PROFILE, synthetic_transactions
 from tests.helpers import rows_of
 
 
@@ -44,7 +44,7 @@ def test_zero_and_one_rows(spark):
 def test_statistics_match_the_published_run(spark):
     # The published run used 1.5M rows; the same shares hold at 300K.
     n = 300_000
-    df = synthetic_transactions(spark, n, SCRIPT_PROFILE, partitions=8)
+    df = synthetic_transactions(spark, n, STANDARD_PROFILE, partitions=8)
     kpi = sales.business_kpis(df).first()
     assert abs(kpi.avg_transaction - 1288.65) / 1288.65 < 0.01
     per_cat = [r.transactions for r in sales.category_performance(df).collect()]
