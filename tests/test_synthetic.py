@@ -1,5 +1,5 @@
 """The generator: domains, end points, repeatability at any partition
-count, and agreement with the published run's statistics."""
+count, and the shares and means its profile implies."""
 
 from __future__ import annotations
 
@@ -41,12 +41,13 @@ def test_zero_and_one_rows(spark):
     assert str(one.transaction_time) == "2020-01-01 00:00:00"
 
 
-def test_statistics_match_the_published_run(spark):
-    # The published run used 1.5M rows; the same shares hold at 300K.
+def test_statistics_match_the_profile(spark):
+    # Mean sale: mean quantity 3 x mean price 505 x (1 - mean discount 0.15)
+    # = 1,287.75; each of the eight categories gets about an eighth of sales.
     n = 300_000
     df = synthetic_transactions(spark, n, STANDARD_PROFILE, partitions=8)
     kpi = sales.business_kpis(df).first()
-    assert abs(kpi.avg_transaction - 1288.65) / 1288.65 < 0.01
+    assert abs(kpi.avg_transaction - 1287.75) / 1287.75 < 0.01
     per_cat = [r.transactions for r in sales.category_performance(df).collect()]
     assert all(abs(c - n / 8) / (n / 8) < 0.03 for c in per_cat)
     tiers = {r.value_tier: r.customer_pct for r in customers.value_tier_summary(df).collect()}
