@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """The first row per key under ``order`` (put the preferred version first).
 
-    Planned as one shuffle on the keys and one sort inside each partition.
-    The position is a running count rather than ``row_number()``: with a
-    row-number filter Spark would also sort every map task's rows to drop
-    repeats before the shuffle, a full extra sort to save the few percent of
-    rows that are repeated versions.  Keys must not be NULL-heavy: split NULL
-    keys off before calling this.
+    Planned as one shuffle on the keys and a sort inside each partition.  The
+    ``row_number() = 1`` filter also lets Spark keep only the first row per
+    key inside every map task before the shuffle (a partial group limit), so
+    a sale delivered a million times ships at most one copy per task and no
+    reducer receives a hot group of copies.  Keys must not be NULL-heavy:
+    split NULL keys off before calling this.
     """
-    w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    pos = "__version_position"
-    return df.withColumn(pos, F.count(F.lit(1)).over(w)).where(F.col(pos) == 1).drop(pos)
+    w = Window.partitionBy(*keys).orderBy(*order)
+    rn = "__version_rank"
+    return df.withColumn(rn, F.row_number().over(w)).where(F.col(rn) == 1).drop(rn)
