@@ -2,16 +2,19 @@
 
 The history is a type-2 slowly changing dimension: one row per customer and
 version, with the segment and home region in force from ``valid_from`` up
-to ``valid_to``.  It is built with one window per customer over the account
-row and its change events, so the work is spread by customer id.
+to ``valid_to``.  It is built by carrying values forward over the account
+row and its change events, in two levels (within an hour of changes, then
+across a customer's hours), so even a customer with a huge change feed is
+spread over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.functions.text import CANONICAL_REGIONS, canonical_text
+from salescope.operators.carry import carry_forward
 from salescope.operators.joins import broadcast_if_small, skew_split_join
 from salescope.plans.ingest import with_clean_sales
 from salescope.sources.schemas import ACCOUNT_UPDATES
@@ -52,17 +55,22 @@ def build_customer_history(accounts: DataFrame, updates: DataFrame) -> DataFrame
         canonical_text("home_region", CANONICAL_REGIONS).alias("home_region"),
     )
     events = base.unionByName(changes)
-    order = Window.partitionBy("customer_id").orderBy("_kind", "_at", "_update_id")
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    next_from = F.lead("_at").over(order)
-    return events.select(
+    # Chunks follow the version order: the account row first, then the hour
+    # of each change.  A customer with very many changes is spread over its
+    # hours instead of one task.
+    hour = F.datediff(F.to_date("_at"), F.lit("1970-01-01").cast("date")) * F.lit(24) + F.hour("_at")
+    chunk = F.when(F.col("_kind") == 0, F.lit(-1)).otherwise(hour).cast("bigint")
+    versions = carry_forward(
+        events, "customer_id", ["_kind", "_at", "_update_id"], chunk, ["segment", "home_region"], "_at"
+    )
+    return versions.select(
         "customer_id",
-        F.row_number().over(order).cast("bigint").alias("version"),
-        F.last("segment", ignorenulls=True).over(so_far).alias("segment"),
-        F.last("home_region", ignorenulls=True).over(so_far).alias("home_region"),
+        F.col("position").alias("version"),
+        "segment",
+        "home_region",
         F.col("_at").alias("valid_from"),
-        next_from.alias("valid_to"),
-        next_from.isNull().alias("is_current"),
+        F.col("next_time").alias("valid_to"),
+        F.col("next_time").isNull().alias("is_current"),
     )
 
 
