@@ -16,6 +16,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
+def lookup_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "left", max_rows: int = 2_000_000) -> DataFrame:
+    """Join ``fact`` with a lookup table on ``key``.  The lookup side is
+    broadcast when a row count proves it small; otherwise hot keys are split
+    with ``skew_split_join``."""
+    if dim.count() <= max_rows:
+        return fact.join(F.broadcast(dim), key, how)
+    return skew_split_join(fact, dim, key, how)
+
+
 def skew_split_join(
     fact: DataFrame,
     dim: DataFrame,

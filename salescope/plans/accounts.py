@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from salescope.functions.text import CANONICAL_REGIONS, canonical_text
 from salescope.operators.carry import carry_forward
-from salescope.operators.joins import broadcast_if_small, skew_split_join
+from salescope.operators.joins import lookup_join, skew_split_join
 from salescope.plans.ingest import with_clean_sales
 from salescope.sources.schemas import ACCOUNT_UPDATES
 from salescope.sources.snapshots import SnapshotStore
@@ -146,7 +146,8 @@ def enriched_transactions(sales: DataFrame, catalog: DataFrame, history: DataFra
     """Each clean sale with its catalog category and list price and the
     customer's current segment and home region.
 
-    The catalog is broadcast after a row-count check.  The customer join
+    The catalog is broadcast after a row-count check (hot products are split
+    if it is too large to broadcast).  The customer join
     splits off hot customers (the house account) and salts them, and lets
     NULL customers bypass the join, so no task receives one customer's sales.
     """
@@ -154,7 +155,7 @@ def enriched_transactions(sales: DataFrame, catalog: DataFrame, history: DataFra
         "product_id", F.col("category").alias("catalog_category"), "list_price"
     )
     facts = sales.select("transaction_id", "customer_id", "product_id", "total_price", "transaction_time")
-    with_product = facts.join(broadcast_if_small(cat), "product_id", "left")
+    with_product = lookup_join(facts, cat, "product_id", "left")
     now = current_versions(history).select(
         "customer_id", F.col("segment").alias("customer_segment_now"), "home_region"
     )

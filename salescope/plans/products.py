@@ -53,18 +53,32 @@ def unsold_products(sales: DataFrame, catalog: DataFrame) -> DataFrame:
 def list_price_deviation(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per catalog category: how far realised unit prices sit from list prices.
 
-    The per-sale deviation is an exact decimal quotient, so the mean does not
+    A sale's deviation depends only on its product and unit price, so sales
+    are first counted per (product, unit price) with partial aggregation; a
+    best-selling product then reaches the join as a few rows, not all its
+    sales.  The deviation is an exact decimal quotient, so the mean does not
     depend on the order the sales are added in.
     """
-    priced = sales.where(F.col("unit_price").isNotNull()).select("product_id", "unit_price")
+    priced = (
+        sales.where(F.col("unit_price").isNotNull())
+        .groupBy("product_id", "unit_price")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
     cat = catalog.select("product_id", "category", "list_price")
     joined = priced.join(cat, "product_id")
-    deviation = (F.col("unit_price") - F.col("list_price")) * F.lit(100) / F.col("list_price")
+    # decimal(26,14) times a count below 10^12 fits decimal(38,14) exactly.
+    deviation = ((F.col("unit_price") - F.col("list_price")) * F.lit(100) / F.col("list_price")).cast(
+        "decimal(26,14)"
+    )
     per_category = joined.groupBy("category").agg(
-        F.count(F.lit(1)).alias("sales"),
-        F.sum(deviation).alias("_dev"),
-        F.count(F.when(F.col("unit_price") < F.col("list_price"), True)).alias("below_list"),
-        F.count(F.when(F.col("unit_price") > F.col("list_price"), True)).alias("above_list"),
+        F.sum("_n").cast("bigint").alias("sales"),
+        F.sum(deviation * F.col("_n").cast("decimal(12,0)")).alias("_dev"),
+        F.sum(F.when(F.col("unit_price") < F.col("list_price"), F.col("_n")).otherwise(0)).cast("bigint").alias(
+            "below_list"
+        ),
+        F.sum(F.when(F.col("unit_price") > F.col("list_price"), F.col("_n")).otherwise(0)).cast("bigint").alias(
+            "above_list"
+        ),
     )
     return per_category.select(
         "category",
