@@ -34,6 +34,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from salescope.plans.ingest import (
     RAW_COLUMNS,
@@ -238,12 +239,17 @@ def run_sale_stream(
     late_after_hours: float | None = None,
     files_per_trigger: int = 1,
     file_glob: str = "retail_transactions*.parquet",
-) -> None:
-    """Process every landing file available now, in arrival order, and stop.
-
-    A later call with the same ``checkpoint_dir`` and ``store_root`` resumes
-    with the files that arrived since; a run stopped at any point resumes
-    without loss or double counting.
+    trigger: dict | None = None,
+) -> StreamingQuery | None:
+    """Process landing files in arrival order.
+
+    By default every file available now is processed and the call returns
+    when done.  With ``trigger`` (the keyword arguments of
+    ``DataStreamWriter.trigger``, such as ``{"processingTime": "1 minute"}``)
+    the query keeps running and is returned to the caller.  A later start
+    with the same ``checkpoint_dir`` and ``store_root`` resumes with the files
+    that arrived since; a run stopped at any point resumes without loss or
+    double counting.
     """
     stream = (
         spark.readStream.schema(RETAIL_TRANSACTIONS)
@@ -255,10 +261,9 @@ def run_sale_stream(
     def handle(batch: DataFrame, epoch_id: int) -> None:
         process_batch(batch, epoch_id, store_root, sums, late_after_hours)
 
-    query = (
-        stream.writeStream.foreachBatch(handle)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
+    if trigger is not None:
+        return writer.trigger(**trigger).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
+    return None
