@@ -54,6 +54,8 @@ SALES_VIEWS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "regional_performance": sales.regional_performance,
     "payment_mix": sales.payment_mix,
     "segment_performance": sales.segment_performance,
+    "payment_method_trend": sales.payment_method_trend,
+    "regional_category_leaders": sales.regional_category_leaders,
     "category_region_revenue": sales.category_region_revenue,
     "regional_customer_reach": sales.regional_customer_reach,
     "region_payment_mix": sales.region_payment_mix,

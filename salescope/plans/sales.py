@@ -9,7 +9,7 @@ them are cheap.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescope.functions.calendar import hour_of_day
@@ -20,7 +20,7 @@ from salescope.operators.measures import (
     transactions,
     units_sold,
 )
-from salescope.operators.ranking import rank_rows
+from salescope.operators.ranking import rank_rows, top_k_per_group
 from salescope.operators.shares import share_of_total
 from salescope.plans.ingest import CLEAN_COLUMNS, with_clean_sales
 
@@ -62,6 +62,38 @@ def payment_mix(sales: DataFrame) -> DataFrame:
     ).orderBy(*_by_revenue("payment_method"))
 
 
+def payment_method_trend(sales: DataFrame) -> DataFrame:
+    """Per year and payment method: transactions, revenue and the method's
+    share of that year's transactions, to see tenders shift over time."""
+    summary = sales.groupBy("year", "payment_method").agg(transactions(), revenue())
+    return summary.select(
+        "year",
+        "payment_method",
+        "transactions",
+        "revenue",
+        share_of_total("transactions", within=["year"]).alias("usage_pct"),
+    )
+
+
+def regional_category_leaders(sales: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` highest-revenue categories in each region, with the
+    category's share of the region's revenue."""
+    per_pair = sales.groupBy("region", "category").agg(transactions(), F.sum("total_price").alias("_amt"))
+    region_total = F.sum("_amt").over(Window.partitionBy("region"))
+    shared = per_pair.select(
+        "region",
+        "category",
+        "transactions",
+        F.col("_amt").cast("double").alias("revenue"),
+        F.try_divide(F.col("_amt").cast("double") * F.lit(100.0), region_total.cast("double")).alias(
+            "revenue_share_pct"
+        ),
+    )
+    order = [F.col("revenue").desc_nulls_last(), F.col("category").asc_nulls_last()]
+    ranked = top_k_per_group(shared, ["region"], order, k)
+    return ranked.select("region", "rank", "category", "transactions", "revenue", "revenue_share_pct")
+
+
 def segment_performance(sales: DataFrame) -> DataFrame:
     """Transactions, revenue, mean sale and buyers per segment recorded on the sale."""
     return sales.groupBy("customer_segment").agg(
@@ -235,6 +267,23 @@ PAYMENT_MIX_SQL = with_clean_sales(
 FROM clean_sales GROUP BY payment_method"""
 )
 
+PAYMENT_METHOD_TREND_SQL = with_clean_sales(
+    f"""SELECT year, payment_method, count(*) AS transactions, {_REV} AS revenue,
+       count(*) * 100.0 / sum(count(*)) OVER (PARTITION BY year) AS usage_pct
+FROM clean_sales GROUP BY year, payment_method"""
+)
+
+REGIONAL_CATEGORY_LEADERS_SQL = with_clean_sales(
+    """SELECT region, rank, category, transactions, revenue, revenue_share_pct FROM (
+  SELECT region, category, transactions, CAST(amt AS DOUBLE) AS revenue,
+         CAST(amt AS DOUBLE) * 100.0 / CAST(sum(amt) OVER (PARTITION BY region) AS DOUBLE) AS revenue_share_pct,
+         CAST(row_number() OVER (PARTITION BY region ORDER BY CAST(amt AS DOUBLE) DESC NULLS LAST,
+                                 category ASC NULLS LAST) AS BIGINT) AS rank
+  FROM (SELECT region, category, count(*) AS transactions, sum(total_price) AS amt
+        FROM clean_sales GROUP BY region, category))
+WHERE rank <= 3"""
+)
+
 SEGMENT_PERFORMANCE_SQL = with_clean_sales(
     f"""SELECT customer_segment, count(*) AS transactions, {_REV} AS revenue, {_AVG} AS avg_transaction,
        {_UNIQ} AS customers

@@ -78,6 +78,14 @@ def payment_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     return sales.payment_mix(load_clean_sales(spark, base_dir))
 
 
+def payment_method_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sales.payment_method_trend(load_clean_sales(spark, base_dir))
+
+
+def regional_category_leaders(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sales.regional_category_leaders(load_clean_sales(spark, base_dir))
+
+
 def segment_performance(spark: SparkSession, base_dir: str) -> DataFrame:
     return sales.segment_performance(load_clean_sales(spark, base_dir))
 

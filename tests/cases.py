@@ -17,6 +17,8 @@ SQL_CASES = {
     "regional_performance": (q.regional_performance, sales.REGIONAL_PERFORMANCE_SQL),
     "payment_mix": (q.payment_mix, sales.PAYMENT_MIX_SQL),
     "segment_performance": (q.segment_performance, sales.SEGMENT_PERFORMANCE_SQL),
+    "payment_method_trend": (q.payment_method_trend, sales.PAYMENT_METHOD_TREND_SQL),
+    "regional_category_leaders": (q.regional_category_leaders, sales.REGIONAL_CATEGORY_LEADERS_SQL),
     "category_region_revenue": (q.category_region_revenue, sales.CATEGORY_REGION_REVENUE_SQL),
     "regional_customer_reach": (q.regional_customer_reach, sales.REGIONAL_CUSTOMER_REACH_SQL),
     "region_payment_mix": (q.region_payment_mix, sales.REGION_PAYMENT_MIX_SQL),
