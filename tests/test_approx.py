@@ -51,3 +51,21 @@ def test_sample_is_repeatable_and_about_one_percent(spark, sf01):
     sampled = sum(r[1] for r in a)
     total = q.load_clean_sales(spark, sf01).count()
     assert abs(sampled - 0.01 * total) < 5 * math.sqrt(0.01 * total)
+
+
+def test_sample_estimate_within_five_percent_for_large_regions(spark):
+    from pyspark.sql import functions as F
+
+    from salescope.plans import approx
+    from salescope.sources.synthetic import synthetic_transactions
+
+    # 2M generated sales: about 400K per region, so every region is large.
+    sales = synthetic_transactions(spark, 2_000_000, partitions=8)
+    est = {r.region: r.revenue_estimate for r in approx.sampled_revenue_estimate(sales, 0.01, seed=7).collect()}
+    exact = {
+        r.region: r.revenue
+        for r in sales.groupBy("region").agg(F.sum("total_price").cast("double").alias("revenue")).collect()
+    }
+    assert set(est) == set(exact)
+    for region, value in exact.items():
+        assert abs(est[region] - value) <= 0.05 * value
