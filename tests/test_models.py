@@ -71,3 +71,35 @@ def test_recommendations_are_unbought_ranked_and_complete(spark, sf01):
     )
     assert w.count() == 0
     recs.unpersist()
+
+
+def test_recommendations_beat_random_on_held_out_year(spark, sf01):
+    clean = _clean(spark, sf01)
+    train = clean.where(F.col("year") < 2024)
+    recs = recommend.product_recommendations(train, k=10)
+    seen = recommend.purchase_interactions(train).select("customer_id", "product_id")
+    items = seen.select("product_id").distinct()
+    later = (
+        clean.where((F.col("year") == 2024) & F.col("customer_id").isNotNull())
+        .select("customer_id", "product_id")
+        .distinct()
+        .join(seen, ["customer_id", "product_id"], "left_anti")
+        .join(items, "product_id")
+    )
+    hits = recs.join(later, ["customer_id", "product_id"]).select("customer_id").distinct().count()
+    per_customer = (
+        later.groupBy("customer_id")
+        .agg(F.count(F.lit(1)).alias("h"))
+        .join(seen.groupBy("customer_id").agg(F.count(F.lit(1)).alias("b")), "customer_id")
+        .collect()
+    )
+    n_items = items.count()
+    expected_random = 0.0
+    for r in per_customer:
+        unbought = n_items - r.b
+        miss = 1.0
+        for i in range(min(10, unbought)):
+            miss *= max(unbought - r.h - i, 0) / (unbought - i)
+        expected_random += 1 - miss
+    assert per_customer
+    assert hits > expected_random
