@@ -48,6 +48,10 @@ def month_start(ts: Column | str) -> Column:
 def in_sales_period(ts: Column | str) -> Column:
     """True inside [2020-01-01, 2025-01-01); NULL for a NULL time."""
     c = _c(ts)
-    start = F.lit(SALES_PERIOD_START).cast("timestamp_ntz")
-    end = F.lit(SALES_PERIOD_END).cast("timestamp_ntz")
-    return (c >= start) & (c < end)
+    return (c >= ntz_literal(SALES_PERIOD_START)) & (c < ntz_literal(SALES_PERIOD_END))
+
+
+def ntz_literal(value: dt.datetime) -> Column:
+    """A zone-less timestamp literal; built from text so that neither the
+    Python process's nor the session's time zone shifts it."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

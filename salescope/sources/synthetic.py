@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescope.functions.calendar import day_of_week, month_number, year_number
+from salescope.functions.calendar import day_of_week, month_number, ntz_literal, year_number
 from salescope.functions.money import net_amount
 
 
@@ -95,7 +95,7 @@ def _spaced_time(n: int, start: dt.datetime, end: dt.datetime) -> Column:
     """n evenly spaced times, both ends included (the start when n == 1).
     (id - 1) * span overflows a long beyond about 58,000 rows, so the
     product is taken in decimal."""
-    base = F.lit(start).cast("timestamp_ntz")
+    base = ntz_literal(start)
     if n <= 1:
         return base
     span_us = int((end - start).total_seconds()) * 1_000_000
