@@ -79,8 +79,8 @@ def merge_corrections(
 ) -> DataFrame:
     """Merge the corrections feed into the stored, corrected sales fact.
 
-    The store keeps the uncorrected sales, every correction applied so far and
-    the corrected fact.  Corrections already applied or ignored (by correction_id) are
+    The store keeps the uncorrected sales (written once, then inherited by
+    later snapshots), every correction applied so far and the corrected fact.  Corrections already applied or ignored (by correction_id) are
     skipped, so re-applying a feed writes nothing.  Sales touched by new
     corrections are recomputed from the uncorrected rows and all of their
     corrections, so a late correction with an early time still lands in order;
@@ -116,7 +116,6 @@ def merge_corrections(
     new_fact = fact.join(touched, "transaction_id", "left_anti").unionByName(recomputed)
     store.commit(
         {
-            BASE_PART: base,
             APPLIED_PART: all_applied,
             IGNORED_PART: previously_ignored.unionByName(ignored_corrections(base, fresh)),
             FACT_PART: new_fact,

@@ -93,12 +93,28 @@ class SnapshotStore:
         return self.spark.read.schema(schema).parquet(*paths)
 
     def read(self, part: str, schema: T.StructType | None = None) -> DataFrame | None:
-        """Table ``part`` of the newest committed snapshot, or None."""
-        latest = self.latest()
-        if latest is None:
-            return None
+        """Table ``part`` as of the newest committed snapshot, or None.
+
+        A snapshot that did not rewrite a part inherits it: the part is read
+        from the newest committed snapshot that wrote it.
+        """
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(posixpath.join(self.root, latest[1], part))
+        listing = self._listing()
+        if listing is not None:
+            fs, names = listing
+            jvm = self.spark._jvm
+            for name in sorted((n for n in names if n.startswith("v") and "-" in n), reverse=True):
+                marker = jvm.org.apache.hadoop.fs.Path(posixpath.join(self.root, name, _MARKER, "_SUCCESS"))
+                written = jvm.org.apache.hadoop.fs.Path(posixpath.join(self.root, name, part, "_SUCCESS"))
+                if fs.exists(marker) and fs.exists(written):
+                    return reader.parquet(posixpath.join(self.root, name, part))
+            return None
+        for folder in reversed(self.committed_folders()):
+            try:
+                return reader.parquet(posixpath.join(self.root, folder, part))
+            except AnalysisException:
+                continue
+        return None
 
     def begin(self) -> "PendingSnapshot":
         """Start a new snapshot in a fresh folder; nothing is visible to
