@@ -30,7 +30,6 @@ import posixpath
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,6 +42,7 @@ from salescope.plans.ingest import (
     latest_versions,
     quarantine_from_kept,
 )
+from salescope.sources.blocks import RUN, append_blocks, read_blocks, touched_blocks
 from salescope.sources.schemas import RETAIL_TRANSACTIONS
 from salescope.sources.snapshots import SnapshotStore
 
@@ -53,19 +53,10 @@ EPOCH_PART = "last_epoch"
 RUNS_PART = "committed_runs"
 DROPPED_PART = "dropped_late"
 SIGN = "_sign"
-BLOCK = "_block"
-RUN = "_run"
-# Sale ids per block of the versions table: 2^20, about a million sales.
-BLOCK_BITS = 20
-# Above this many touched blocks a batch reads the whole versions table.
-MAX_TOUCHED_BLOCKS = 1000
 
 _EPOCH_SCHEMA = T.StructType([T.StructField("epoch", T.LongType(), False)])
 _RUNS_SCHEMA = T.StructType([T.StructField(RUN, T.StringType(), False)])
 _DROPPED_SCHEMA = T.StructType([T.StructField("dropped_rows", T.LongType(), False)])
-_VERSIONS_SCHEMA = T.StructType(
-    RETAIL_TRANSACTIONS.fields + [T.StructField(BLOCK, T.LongType()), T.StructField(RUN, T.StringType())]
-)
 
 
 @dataclass(frozen=True)
@@ -131,34 +122,20 @@ def _committed_runs(store: SnapshotStore) -> DataFrame | None:
     return store.read(RUNS_PART, _RUNS_SCHEMA)
 
 
-def _stored_versions(spark: SparkSession, store_root: str, runs: DataFrame, blocks: list[int] | None) -> DataFrame:
-    """Stored versions of committed runs, limited to ``blocks`` when given."""
-    root = _versions_root(store_root)
-    path = root if blocks is None else posixpath.join(root, f"{BLOCK}={{{','.join(map(str, blocks))}}}")
-    try:
-        stored = spark.read.schema(_VERSIONS_SCHEMA).option("basePath", root).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], _VERSIONS_SCHEMA)
-    return stored.join(runs, RUN, "left_semi")
-
-
 def streamed_kept_versions(spark: SparkSession, store_root: str) -> DataFrame:
     """Every version stored by committed runs, reduced again to one preferred
     version per sale."""
     runs = _committed_runs(_state_store(spark, store_root))
     if runs is None:
         return spark.createDataFrame([], RETAIL_TRANSACTIONS)
-    return kept_versions(_stored_versions(spark, store_root, runs, None).select(*RAW_COLUMNS))
+    stored = read_blocks(spark, _versions_root(store_root), RETAIL_TRANSACTIONS, runs)
+    return kept_versions(stored.select(*RAW_COLUMNS))
 
 
 def lateness_us() -> F.Column:
     return F.timestamp_diff("MICROSECOND", F.col("transaction_time"), F.col("ingested_at"))
 
 
-def _block_of(col: str) -> F.Column:
-    return F.shiftright(F.col(col), BLOCK_BITS)
-
-
 def process_batch(
     batch: DataFrame,
     epoch_id: int,
@@ -186,23 +163,20 @@ def process_batch(
         run.write(DROPPED_PART, total)
         raw = raw.where(~too_late)
 
-    kept = kept_versions(raw).withColumn(BLOCK, _block_of("transaction_id")).persist()
+    kept = kept_versions(raw).persist()
     try:
-        kept.withColumn(RUN, F.lit(run.folder)).write.partitionBy(BLOCK, RUN).mode("append").parquet(
-            _versions_root(store_root)
-        )
-        run.write(QUARANTINE_PART, quarantine_from_kept(kept.select(*RAW_COLUMNS)))
+        append_blocks(kept, _versions_root(store_root), run.folder)
+        run.write(QUARANTINE_PART, quarantine_from_kept(kept))
 
         keyed = kept.where(F.col("transaction_id").isNotNull())
         runs = _committed_runs(store)
         if runs is None:
             earlier = spark.createDataFrame([], RETAIL_TRANSACTIONS)
         else:
-            # One row per touched block: a handful for a batch of recent sales.
-            blocks = [r[0] for r in keyed.select(BLOCK).distinct().limit(MAX_TOUCHED_BLOCKS + 1).collect()]
-            limited = blocks if len(blocks) <= MAX_TOUCHED_BLOCKS else None
-            earlier = _stored_versions(spark, store_root, runs, limited).select(*RAW_COLUMNS)
-        keyed = keyed.select(*RAW_COLUMNS)
+            stored = read_blocks(
+                spark, _versions_root(store_root), RETAIL_TRANSACTIONS, runs, touched_blocks(keyed)
+            )
+            earlier = stored.select(*RAW_COLUMNS)
         before = latest_versions(earlier.join(keyed.select("transaction_id"), "transaction_id", "left_semi"))
         after = latest_versions(before.unionByName(keyed))
         b = before.select("transaction_id", F.struct(*RAW_COLUMNS).alias("_old"))

@@ -5,10 +5,11 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from salescope.plans import accounts, corrections, ingest, loading
-from salescope.sources.snapshots import SnapshotStore
+from salescope.sources.snapshots import PendingSnapshot, SnapshotStore
 from salescope.sources.tables import RetailTables
 from tests.helpers import same_rows
 
@@ -108,7 +109,7 @@ def test_corrections_delete_and_late_update(spark):
     assert str(r.total_price) == "24.0000"
 
 
-def test_incremental_load_survives_splits_order_and_a_stopped_run(spark, sf01, scratch):
+def test_incremental_load_survives_splits_order_and_a_stopped_run(spark, sf01, scratch, monkeypatch):
     t = RetailTables(spark, sf01)
     raw, batches = t.transactions, t.batches
     expected = loading.expected_fact(raw, batches)
@@ -117,18 +118,23 @@ def test_incremental_load_survives_splits_order_and_a_stopped_run(spark, sf01, s
     loading.incremental_batch_load(spark, raw, batches, one_pass)
     assert same_rows(loading.loaded_fact(spark, one_pass), expected)
 
-    # Batches arrive in two waves (odd ids first), two batches per run, and a
-    # run stops after writing its ledger entry and rows but before committing.
+    # Batches arrive in two waves (odd ids first), two batches per run, and
+    # one run stops after writing all its files but before its commit.
     split = os.path.join(scratch, "split")
     odd_first = batches.where(F.col("batch_id") % 2 == 1)
     loading.incremental_batch_load(spark, raw, odd_first, split, max_batches=2)
-    store = SnapshotStore(spark, split)
-    stopped = store.begin()
-    rest = loading.loadable_batches(batches).join(
-        store.read_all(loading.LEDGER_PART, loading._LEDGER_SCHEMA), "batch_id", "left_anti"
-    )
-    entry = stopped.write(loading.LEDGER_PART, rest)
-    stopped.write(loading.DELTA_PART, ingest.kept_versions(raw.join(entry, "batch_id", "left_semi")))
+    before_stop = loading.loaded_fact(spark, split)
+    committed = before_stop.count()
+
+    def stop(self):
+        raise RuntimeError("stopped before commit")
+
+    monkeypatch.setattr(PendingSnapshot, "commit", stop)
+    with pytest.raises(RuntimeError):
+        loading.load_pending_batches(spark, raw, batches, split, max_batches=3)
+    monkeypatch.undo()
+    assert loading.loaded_fact(spark, split).count() == committed
+
     report = loading.incremental_batch_load(spark, raw, batches, split, max_batches=3)
     assert same_rows(loading.loaded_fact(spark, split), expected)
 
