@@ -8,11 +8,15 @@ unique on the sales side, so the join carries no hot key.
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from salescope.functions.money import net_amount
 from salescope.plans.ingest import with_clean_sales
+from salescope.sources.blocks import BLOCK, RUN, append_blocks, block_of, read_blocks, touched_blocks
 from salescope.sources.schemas import TRANSACTION_CORRECTIONS
 from salescope.sources.snapshots import SnapshotStore
 
@@ -68,10 +72,32 @@ def ignored_corrections(sales: DataFrame, corrections: DataFrame) -> DataFrame:
     )
 
 
-FACT_PART = "sales"
-BASE_PART = "base_sales"
+BLOCK_MAP_PART = "fact_blocks"
+BASE_RUN_PART = "base_run"
 APPLIED_PART = "applied_corrections"
 IGNORED_PART = "ignored_corrections"
+STATE_DIR = "state"
+BASE_DIR = "base_sales"
+FACT_DIR = "sales"
+_RUN_SCHEMA = T.StructType([T.StructField(RUN, T.StringType(), False)])
+_BLOCK_MAP_SCHEMA = T.StructType([T.StructField(BLOCK, T.LongType(), True), T.StructField(RUN, T.StringType(), False)])
+
+
+def corrected_fact(spark: SparkSession, store_root: str) -> DataFrame | None:
+    """The corrected sales fact as of the newest committed merge, or None."""
+    store = SnapshotStore(spark, posixpath.join(store_root, STATE_DIR))
+    block_map = store.read(BLOCK_MAP_PART, _BLOCK_MAP_SCHEMA)
+    if block_map is None:
+        return None
+    fact = read_blocks(spark, posixpath.join(store_root, FACT_DIR), _fact_schema(spark), block_map)
+    return fact.select(*CORRECTED_COLUMNS)
+
+
+def _fact_schema(spark: SparkSession) -> T.StructType:
+    sales = spark.createDataFrame(
+        [], "transaction_id bigint, customer_id bigint, quantity bigint, unit_price decimal(12,2), discount decimal(3,2)"
+    )
+    return corrected_sales(sales, spark.createDataFrame([], TRANSACTION_CORRECTIONS)).schema
 
 
 def merge_corrections(
@@ -79,49 +105,69 @@ def merge_corrections(
 ) -> DataFrame:
     """Merge the corrections feed into the stored, corrected sales fact.
 
-    The store keeps the uncorrected sales (written once, then inherited by
-    later snapshots), every correction applied so far and the corrected fact.  Corrections already applied or ignored (by correction_id) are
-    skipped, so re-applying a feed writes nothing.  Sales touched by new
-    corrections are recomputed from the uncorrected rows and all of their
-    corrections, so a late correction with an early time still lands in order;
-    other sales are carried over unchanged.
+    The uncorrected sales are stored once, by block of sale ids; the fact is
+    copy-on-write per block: a merge recomputes only the blocks holding sales
+    that new corrections touch, from their uncorrected rows and all of their
+    corrections (so a late correction with an early time still lands in
+    order), and commits a block map naming the live copy of each block.
+    Corrections already applied or ignored (by correction_id) are skipped, so
+    re-applying a feed writes nothing.  Corrections for unknown sales are kept
+    with reason ``unknown_transaction``.
     """
-    store = SnapshotStore(spark, store_root)
+    store = SnapshotStore(spark, posixpath.join(store_root, STATE_DIR))
+    base_root = posixpath.join(store_root, BASE_DIR)
+    fact_root = posixpath.join(store_root, FACT_DIR)
     applied = store.read(APPLIED_PART, TRANSACTION_CORRECTIONS)
     if applied is None:
+        run = store.begin()
+        this_run = spark.createDataFrame([(run.folder,)], _RUN_SCHEMA)
+        base = sales.select("transaction_id", "customer_id", *FIELDS)
+        append_blocks(base, base_root, run.folder)
         known = corrections.join(sales.select("transaction_id"), "transaction_id", "left_semi")
-        store.commit(
-            {
-                BASE_PART: sales,
-                APPLIED_PART: known,
-                IGNORED_PART: ignored_corrections(sales, corrections),
-                FACT_PART: corrected_sales(sales, known),
-            }
-        )
-        return store.read(FACT_PART)
+        append_blocks(corrected_sales(base, known), fact_root, run.folder)
+        blocks = touched_blocks(base)
+        run.write(BASE_RUN_PART, this_run)
+        run.write(APPLIED_PART, known)
+        run.write(IGNORED_PART, ignored_corrections(sales, corrections))
+        run.write(BLOCK_MAP_PART, blocks.select(BLOCK, F.lit(run.folder).alias(RUN)))
+        run.commit()
+        return corrected_fact(spark, store_root)
 
-    base = store.read(BASE_PART)
-    fact = store.read(FACT_PART)
     previously_ignored = store.read(IGNORED_PART)
     seen = applied.select("correction_id").unionByName(previously_ignored.select("correction_id"))
-    fresh = corrections.join(seen, "correction_id", "left_anti")
-    fresh_known = fresh.join(base.select("transaction_id"), "transaction_id", "left_semi")
-    if fresh.isEmpty():
-        return fact
-    all_applied = applied.unionByName(fresh_known.select(*applied.columns))
-    touched = fresh_known.select("transaction_id").distinct()
-    recomputed = corrected_sales(
-        base.join(touched, "transaction_id", "left_semi"), all_applied.join(touched, "transaction_id", "left_semi")
-    )
-    new_fact = fact.join(touched, "transaction_id", "left_anti").unionByName(recomputed)
-    store.commit(
-        {
-            APPLIED_PART: all_applied,
-            IGNORED_PART: previously_ignored.unionByName(ignored_corrections(base, fresh)),
-            FACT_PART: new_fact,
-        }
-    )
-    return store.read(FACT_PART)
+    fresh = corrections.join(seen, "correction_id", "left_anti").persist()
+    touched = None
+    try:
+        if fresh.isEmpty():
+            return corrected_fact(spark, store_root)
+        base_run = store.read(BASE_RUN_PART, _RUN_SCHEMA)
+        base_schema = sales.select("transaction_id", "customer_id", *FIELDS).schema
+        base_part = read_blocks(spark, base_root, base_schema, base_run, touched_blocks(fresh)).select(
+            *base_schema.names
+        )
+        fresh_known = fresh.join(base_part.select("transaction_id"), "transaction_id", "left_semi")
+        touched = touched_blocks(fresh_known).persist()
+        all_applied = applied.unionByName(fresh_known.select(*applied.columns))
+
+        def in_touched(df: DataFrame) -> DataFrame:
+            return df.join(touched, block_of("transaction_id") == touched[BLOCK], "left_semi")
+
+        run = store.begin()
+        recomputed = corrected_sales(in_touched(base_part), in_touched(all_applied))
+        append_blocks(recomputed, fact_root, run.folder)
+        old_map = store.read(BLOCK_MAP_PART, _BLOCK_MAP_SCHEMA)
+        new_map = old_map.join(touched, BLOCK, "left_anti").unionByName(
+            touched.select(BLOCK, F.lit(run.folder).alias(RUN))
+        )
+        run.write(APPLIED_PART, all_applied)
+        run.write(IGNORED_PART, previously_ignored.unionByName(ignored_corrections(base_part, fresh)))
+        run.write(BLOCK_MAP_PART, new_map)
+        run.commit()
+    finally:
+        fresh.unpersist()
+        if touched is not None:
+            touched.unpersist()
+    return corrected_fact(spark, store_root)
 
 
 # Equivalent SQL (DuckDB), checked by the tests, for the corrected sales.

@@ -62,10 +62,11 @@ def test_corrections_merge_matches_one_pass_and_is_idempotent(spark, sf01, scrat
     corrections.merge_corrections(spark, sales, feed.where(F.col("correction_id") % 3 == 0), root)
     merged = corrections.merge_corrections(spark, sales, feed, root)
     assert same_rows(merged, corrections.corrected_sales(sales, feed))
-    version = SnapshotStore(spark, root).latest()[0]
+    state = os.path.join(root, corrections.STATE_DIR)
+    version = SnapshotStore(spark, state).latest()[0]
     corrections.merge_corrections(spark, sales, feed, root)
-    assert SnapshotStore(spark, root).latest()[0] == version
-    ignored = SnapshotStore(spark, root).read(corrections.IGNORED_PART)
+    assert SnapshotStore(spark, state).latest()[0] == version
+    ignored = SnapshotStore(spark, state).read(corrections.IGNORED_PART)
     assert ignored.where(F.col("reason") != "unknown_transaction").count() == 0
     unknown = feed.join(sales.select("transaction_id"), "transaction_id", "left_anti").count()
     assert ignored.count() == unknown
