@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from salescope.functions.banding import Band, band
 from salescope.functions.calendar import month_start, sale_date
+from salescope.operators.lineage import cut_lineage
 from salescope.operators.measures import revenue, transactions
 from salescope.operators.ranking import global_positions, top_k
 from salescope.operators.shares import share_of_total
@@ -149,9 +150,11 @@ def rfm_quintile_segments(sales: DataFrame) -> DataFrame:
 
     Position p of N gives score 5 - floor(5 * (p - 1) / N), so 5 is the best
     fifth.  Each ordering is ranked by ``global_positions`` (one range shuffle
-    each); no step sorts all customers in one task.
+    each); no step sorts all customers in one task.  The per-customer table
+    is checkpointed first, so the three rankings (each sampling its input
+    for range bounds) do not recompute it from the sales.
     """
-    rfm = customer_rfm(sales)
+    rfm = cut_lineage(customer_rfm(sales))
     cid = F.col("customer_id").asc()
     scored = global_positions(rfm, [F.col("recency_days").asc(), cid], "_pr", total_name="_n")
     scored = global_positions(scored, [F.col("frequency").desc(), cid], "_pf")
