@@ -187,9 +187,10 @@ def pareto_revenue_share(sales: DataFrame, percents: Sequence[int] = PARETO_PERC
 
     The top ceil(N * p / 100) customers are those whose exact position q
     satisfies 100 * (q - 1) < N * p.  Positions come from a distributed
-    ranking, and all shares from one pass over the ranked customers.
+    ranking over the checkpointed per-customer totals, and all shares from
+    one pass over the ranked customers.
     """
-    life = (
+    life = cut_lineage(
         _known_customers(sales)
         .groupBy("customer_id")
         .agg(F.coalesce(F.sum("total_price"), F.lit(0).cast("decimal(38,4)")).alias("_ltv"))
