@@ -17,6 +17,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salescope.operators.lineage import cut_lineage
 from salescope.operators.ranking import global_positions
 
 
@@ -34,7 +35,9 @@ def product_recommendations(
 ) -> DataFrame:
     """Top ``k`` products each customer has not bought, by ALS score.
     Columns: customer_id, rank, product_id, score."""
-    interactions = purchase_interactions(sales)
+    # Indexing users and items and training all read the interactions, so
+    # they are computed once and checkpointed.
+    interactions = cut_lineage(purchase_interactions(sales))
     users = global_positions(
         interactions.select("customer_id").distinct(), [F.col("customer_id").asc()], "_u"
     ).select("customer_id", (F.col("_u") - 1).cast("int").alias("user"))
