@@ -34,3 +34,13 @@ def test_left_and_inner_match_plain_join(spark):
         plain = fact.join(d, (F.col("k") == F.col("dk")) & cond, how).drop("dk")
         assert same_rows(got.select(*plain.columns), plain)
         assert got.count() == plain.count()
+
+
+def test_lookup_join_both_paths(spark):
+    from salescope.operators.joins import lookup_join
+
+    fact, dim = _data(spark)
+    plain = fact.join(dim, "k", "left")
+    for limit in (10, 0):
+        got = lookup_join(fact, dim, "k", "left", max_rows=limit)
+        assert same_rows(got.select(*plain.columns), plain)
