@@ -2,7 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """A folder that the driver and every executor can reach: the session's
+    ``spark.checkpoint.dir`` or, where that is unset, one in its warehouse."""
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    return folder or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder in :func:`shared_folder` and
+    read it back: columnar, so later readers load only the columns they use,
+    and safe from lost executors."""
+    path = f"{shared_folder(df.sparkSession).rstrip('/')}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -12,13 +30,9 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     expensive input (for example several range partitionings of one table,
     each of which samples its input first).  After a lost executor, work
     resumes from the checkpoint files instead of the whole upstream plan.
-    The folder is the session's ``spark.checkpoint.dir``; when none is set
-    the DataFrame is returned unchanged.
+    The folder is :func:`shared_folder`.
     """
     sc = df.sparkSession.sparkContext
     if sc.getCheckpointDir() is None:
-        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            return df
-        sc.setCheckpointDir(folder)
+        sc.setCheckpointDir(shared_folder(df.sparkSession))
     return df.checkpoint(eager=True)

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salescope.operators.lineage import cut_lineage
+
 
 def rank_rows(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
     """1-based row number over the whole frame (ties get different numbers).
@@ -52,13 +54,14 @@ def global_positions(
     plus its offset in its own.  The per-partition counts are one small row
     per partition, broadcast back.  The ordering must be total (end it with a
     unique key) so that every evaluation puts each row in the same place.
-    Both branches read the same range exchange, which Spark plans once.
+    Range bounds are sampled per exchange, so the placement is stored once and
+    both the rows and the partition sizes are read from that copy.
     With ``total_name``, every row also gets the total row count, taken from
     the same per-partition sizes.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     pid, local = "__part", "__local"
-    placed = (
+    placed = cut_lineage(
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn(pid, F.spark_partition_id())

@@ -23,3 +23,15 @@ def test_positions_match_row_number(spark):
 def test_empty_input(spark):
     df = spark.range(0).select(F.col("id"))
     assert global_positions(df, [F.col("id")], "pos").count() == 0
+
+
+def test_columns_outside_the_order_keep_positions_right(spark):
+    # Made-up rows, more than a range sampler reads whole.
+    df = spark.range(0, 200000, numPartitions=9).select(
+        "id", (F.col("id") * 7919 % 1009).alias("v"), F.sha2(F.col("id").cast("string"), 256).alias("extra")
+    )
+    order = [F.col("v").desc(), F.col("id").asc()]
+    got = global_positions(df, order, "pos", partitions=7)
+    want = df.select("id", F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("want"))
+    assert got.join(want, "id").where("pos <> want").count() == 0
+    assert got.where("extra is not null").count() == 200000
