@@ -19,6 +19,11 @@ WHITE_SPACE = r"[\x20\x09-\x0D]+"
 CHUNK = r"(?s).{256,4095}?[b-gp-s][aeiou]|.{1,4096}"
 
 
+def normal_text(text: str = "text") -> Column:
+    """The text without ASCII white space; null counts as empty."""
+    return F.regexp_replace(F.coalesce(text, F.lit("")), WHITE_SPACE, "")
+
+
 def chunk_identifier(chunk: Column) -> Column:
     return F.xxhash64(chunk)
 
@@ -36,8 +41,7 @@ def exact_duplicates(docs: DataFrame, identifier=chunk_identifier) -> DataFrame:
     chunks).  Such identifiers are found by comparing the distinct chunks, and
     recipes then hold the chunk itself in their place, so groups are exact.
     """
-    normal = F.regexp_replace(F.coalesce("text", F.lit("")), WHITE_SPACE, "")
-    texts = docs.select("doc_id", F.char_length(F.coalesce("text", F.lit(""))).alias("n_chars"), normal.alias("normal"))
+    texts = docs.select("doc_id", F.char_length(F.coalesce("text", F.lit(""))).alias("n_chars"), normal_text().alias("normal"))
     chunks = F.regexp_extract_all("normal", F.lit(CHUNK), F.lit(0))
 
     distinct = texts.select(F.explode(chunks).alias("chunk")).select(identifier(F.col("chunk")).alias("id"), "chunk").distinct()
