@@ -69,7 +69,9 @@ def read_blocks(
             path = posixpath.join(root, f"{BLOCK}={{{','.join(map(str, named))}}}")
     try:
         stored = spark.read.schema(full).option("basePath", root).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], full)
     keys = [c for c in (BLOCK, RUN) if c in live.columns]
     rows = stored.join(live.select(*keys), keys, "left_semi")

@@ -42,7 +42,9 @@ class SnapshotStore:
     def _markers(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(_MARKER_SCHEMA).parquet(posixpath.join(self.root, "*", _MARKER))
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def _listing(self):
@@ -112,7 +114,9 @@ class SnapshotStore:
         for folder in reversed(self.committed_folders()):
             try:
                 return reader.parquet(posixpath.join(self.root, folder, part))
-            except AnalysisException:
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
                 continue
         return None
 

@@ -217,6 +217,7 @@ def run_sale_stream(
 ) -> StreamingQuery | None:
     """Process landing files in arrival order.
 
+    ``file_glob`` matches files in ``source_dir`` or folders of part files.
     By default every file available now is processed and the call returns
     when done.  With ``trigger`` (the keyword arguments of
     ``DataStreamWriter.trigger``, such as ``{"processingTime": "1 minute"}``)
@@ -225,11 +226,11 @@ def run_sale_stream(
     that arrived since; a run stopped at any point resumes without loss or
     double counting.
     """
+    landed = posixpath.join(source_dir, file_glob)
+    if trigger is None:
+        spark.read.schema(RETAIL_TRANSACTIONS).parquet(landed)  # raises where nothing matches
     stream = (
-        spark.readStream.schema(RETAIL_TRANSACTIONS)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(source_dir)
+        spark.readStream.schema(RETAIL_TRANSACTIONS).option("maxFilesPerTrigger", files_per_trigger).parquet(landed)
     )
 
     def handle(batch: DataFrame, epoch_id: int) -> None:

@@ -13,6 +13,7 @@ from salescope.plans import ingest, sales
 from salescope.sources.tables import RetailTables
 from salescope.streaming import jobs
 from salescope.streaming.sale_stream import process_batch
+from pyspark.errors import AnalysisException
 from tests.helpers import same_rows
 
 N_FILES = 5
@@ -130,3 +131,17 @@ def test_dedup_ingest_on_odd_rows(spark, odd_dir, scratch):
     got = jobs.streaming_dedup_ingest(spark, landing, os.path.join(scratch, "s"), os.path.join(scratch, "c"))
     want = ingest.clean_sales(RetailTables(spark, odd_dir).transactions).drop("year", "month", "day_of_week")
     assert same_rows(got, want)
+
+
+def test_a_table_stored_as_a_folder_of_part_files(spark, odd_dir, scratch):
+    folder = os.path.join(scratch, "in")
+    raw = spark.read.parquet(os.path.join(odd_dir, "retail_transactions.parquet"))
+    raw.repartition(3).write.parquet(os.path.join(folder, "retail_transactions.parquet"))
+    got = jobs.streaming_category_revenue(spark, folder, os.path.join(scratch, "s"), os.path.join(scratch, "c"), files_per_trigger=5)
+    single = jobs.streaming_category_revenue(spark, odd_dir, os.path.join(scratch, "s1"), os.path.join(scratch, "c1"))
+    assert got.count() > 0 and same_rows(got, single)
+
+
+def test_a_source_without_files_raises(spark, scratch):
+    with pytest.raises(AnalysisException):
+        jobs.streaming_category_revenue(spark, scratch, os.path.join(scratch, "s"), os.path.join(scratch, "c"))
