@@ -10,7 +10,7 @@ from salescope.llm.toxicity import document_toxicity, toxicity, train
 def test_held_out_accuracy(spark, sf01):
     labels = spark.read.parquet(os.path.join(sf01, "labels.parquet")).where("toxic is not null")
     rows = document_toxicity(spark, sf01).where("held_out").join(labels, "doc_id").select("toxic", "predicted").collect()
-    # About a quarter of the toxic labels mark texts without any insult.
+    # Some toxic labels mark texts without any insult; no model can learn those.
     hits = sum(r.toxic and r.predicted for r in rows)
     assert hits >= 0.6 * sum(r.toxic for r in rows)
     assert sum(r.predicted and not r.toxic for r in rows) <= 0.05 * len(rows)
