@@ -33,6 +33,7 @@ from salescope.operators.lineage import stored
 
 LENGTH = 100
 BLOCK_BYTES = 4 * 2**20
+BUCKETS = 2**12
 PERIOD = 57
 COVER = (0, 1, 3, 13, 32, 36, 43, 52)  # every remainder modulo 57 is a difference of two of these
 
@@ -68,11 +69,12 @@ def starts_within(ends: np.ndarray, length: int) -> np.ndarray:
 
 
 def cover_samples(text: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of a block's cover samples, and their names."""
+    """Positions of a block's cover samples, and their names of 44 bits.  Two
+    samples may share a name; that only leaves more suffixes to sort."""
     size = length - PERIOD + 1
     at = starts_within(ends, size)
     at = at[np.isin(np.arange(PERIOD), COVER)[at % PERIOD]]
-    return at, window_keys(text, size)[at]
+    return at, window_keys(text, size)[at] >> np.uint64(20)
 
 
 def open_suffixes(text: np.ndarray, ends: np.ndarray, recurring: np.ndarray, length: int) -> np.ndarray:
@@ -101,7 +103,8 @@ def repeated_bytes(text: np.ndarray, ends: np.ndarray, earlier: np.ndarray, leng
 
 
 def corpus_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
-    """Documents in order of doc_id, packed into numbered blocks of whole documents."""
+    """Documents in order of doc_id, packed into numbered blocks of whole
+    documents, whose text is compressed as it is moved several times."""
     texts = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ordered = texts.withColumn("mark", F.xxhash64("text"))
@@ -118,7 +121,7 @@ def corpus_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
                     pa.array([number], pa.int64()),
                     pa.array([ids], pa.list_(pa.int64())),
                     pa.array([ends], pa.list_(pa.int64())),
-                    pa.array([b"".join(texts)], pa.binary()),
+                    pa.array([pa.compress(b"".join(texts), "zstd", asbytes=True)], pa.binary()),
                 ],
                 ["block", "doc_ids", "ends", "text"],
             )
@@ -146,13 +149,25 @@ def _each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, np.nd
             row = {name: batch[name][i] for name in batch.schema.names}
             known = row["known"].values if "known" in row else None
             known = np.empty(0, np.int64) if known is None else known.to_numpy()
-            yield row, np.frombuffer(row["text"].as_buffer() or b"", np.uint8), row["ends"].values.to_numpy(), known.view(np.uint64)
+            ends = row["ends"].values.to_numpy()
+            text = pa.decompress(row["text"].as_buffer(), int(ends[-1]), "zstd")
+            yield row, np.frombuffer(text, np.uint8), ends, known.view(np.uint64)
 
 
-def _keys(block: pa.Scalar, keys: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [pa.array(np.full(len(keys), block.as_py())), pa.array(keys.view(np.int64))], ["block", "key"]
+def _dealt(block: pa.Scalar, buckets: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
+    """A row per bucket with the keys a block has there; ``buckets`` is sorted."""
+    ends = np.searchsorted(buckets, np.arange(BUCKETS + 1)).astype(np.int32)
+    rows = pa.RecordBatch.from_arrays(
+        [pa.array(np.full(BUCKETS, block.as_py())), pa.array(np.arange(BUCKETS)), pa.ListArray.from_arrays(pa.array(ends), pa.array(keys))],
+        ["block", "bucket", "keys"],
     )
+    return rows.filter(pa.array(np.diff(ends) > 0))
+
+
+def _sorted_buckets(dealt: DataFrame) -> tuple[DataFrame, Window]:
+    """One row per block and key, and the window over the blocks that share a key."""
+    rows = dealt.repartition("bucket").select("block", "bucket", F.explode("keys").alias("key"))
+    return rows, Window.partitionBy("bucket", "key")
 
 
 def _with_known(blocks: DataFrame, keys: DataFrame) -> DataFrame:
@@ -179,11 +194,13 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, block_bytes: int = BL
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, text, ends, _ in _each_block(batches):
-            yield _keys(row["block"], np.unique(cover_samples(text, ends, length)[1]))
+            names = np.unique(cover_samples(text, ends, length)[1])
+            yield _dealt(row["block"], names >> np.uint64(32), names.astype(np.uint32).view(np.int32))
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, text, ends, known in _each_block(batches):
-            yield _keys(row["block"], open_suffixes(text, ends, known, length))
+            keys = open_suffixes(text, ends, known, length)
+            yield _dealt(row["block"], keys >> np.uint64(52), keys.view(np.int64))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, text, ends, known in _each_block(batches):
@@ -203,11 +220,12 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, block_bytes: int = BL
                 )
 
     blocks = stored(corpus_blocks(docs, block_bytes))
-    bucket = Window.partitionBy("key")
-    samples = blocks.select("block", "ends", "text").mapInArrow(sample, "block bigint, key bigint")
-    recurring = samples.withColumn("blocks", F.count("block").over(bucket)).where("blocks > 1")
-    open_ones = _with_known(blocks.select("block", "ends", "text"), recurring).mapInArrow(suffixes, "block bigint, key bigint")
-    earlier = open_ones.withColumn("first", F.min("block").over(bucket)).where("block > first")
+    texts = blocks.select("block", "ends", "text")
+    names, same = _sorted_buckets(texts.mapInArrow(sample, "block bigint, bucket bigint, keys array<int>"))
+    whole = F.shiftleft("bucket", 32).bitwiseOR(F.col("key").cast("bigint").bitwiseAND(F.lit(2**32 - 1)))
+    recurring = names.withColumn("blocks", F.count("block").over(same)).where("blocks > 1").select("block", whole.alias("key"))
+    keys, same = _sorted_buckets(_with_known(texts, recurring).mapInArrow(suffixes, "block bigint, bucket bigint, keys array<bigint>"))
+    earlier = keys.withColumn("first", F.min("block").over(same)).where("block > first")
     return _with_known(blocks, earlier).mapInArrow(
         remove, "doc_id bigint, n_bytes bigint, removed array<struct<first: bigint, after: bigint>>, kept binary"
     )
