@@ -3,28 +3,33 @@
 Two words are alike when they share many three-letter subsequences, counted
 with less weight where letters between them are skipped, so "i.diot" stays near
 "idiot".  A document is described by how near its nearest word comes to each of
-a few landmark words (a Nystroem approximation of the kernel), and a support
-vector machine learns from labelled documents which landmarks tell.
+the landmark words (a Nystroem approximation of the kernel), and a support
+vector machine learns from labelled documents which landmarks tell.  A second
+machine learns from the documents that the first one does not explain, so the
+rarer insults of less frequent languages count beside the strongest ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+import string
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LANDMARKS = 24
+LANDMARKS = 24  # strongest ones, at most
 TRAINING_DOCUMENTS = 20_000  # labelled documents that the model is fitted on, at most
 THRESHOLD = 0.3
 WORD_CHARS = 24  # longer words are compared in overlapping pieces of this length
 REMEMBERED = 500_000  # words whose nearness a Python worker remembers
 NEAR = 0.4  # words less alike than this count as unrelated
+CLOSE = 0.6  # the same for rarer insults, which ordinary words of their language resemble
+ORDINARY = 0.6  # words of clean documents, unless more of the documents that hold them are toxic
 
-_EDGES = " \t\r\n.,;:!?\"'()[]{}|"
+_EDGES = string.whitespace + string.punctuation
 _SKIPS = ((1, 2, 1.0), (1, 3, 0.5), (2, 3, 0.5), (2, 4, 0.25))
 _BUCKETS = 1 << 16
 
@@ -59,30 +64,39 @@ def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 class Nearness:
-    """Kernel values of words with the landmarks."""
+    """Kernel values of words with the landmarks.  ``ordinary`` words have none,
+    however near they are."""
 
-    def __init__(self, landmarks: list[str]):
+    def __init__(self, landmarks: list[str], ordinary: Sequence[str] = (), least: float = NEAR):
         row, bucket, weight = subsequences(landmarks)
-        self.table = np.zeros((_BUCKETS, len(landmarks)))
-        self.table[bucket, row] = weight
-        self.used = self.table.any(axis=1)
-        self.known: dict[str, np.ndarray | None] = {}
+        used, line = np.unique(bucket, return_inverse=True)
+        self.table = np.zeros((len(used) + 1, len(landmarks)))  # the last line is for all other subsequences
+        self.table[line, row] = weight
+        self.line = np.full(_BUCKETS, len(used))
+        self.line[used] = np.arange(len(used))
+        self.most = self.table.max(axis=1)
+        self.ordinary, self.least = ordinary, least
+        self.forget()
+
+    def forget(self) -> None:
+        self.known: dict[str, np.ndarray | None] = dict.fromkeys(self.ordinary)
 
     def kernel(self, words: list[str]) -> np.ndarray:
         row, bucket, weight = subsequences(words)
-        some = self.used[bucket]
-        row, bucket, weight = row[some], bucket[some], weight[some]
+        line = self.line[bucket]
+        # No landmark is nearer than the sum of the largest shares.
+        some = (np.bincount(row, weight * self.most[line], len(words)) >= self.least)[row]
+        row, line, weight = row[some], line[some], weight[some]
         out = np.zeros((len(words), self.table.shape[1]))
         for m in range(out.shape[1]):
-            out[:, m] = np.bincount(row, weight * self.table[bucket, m], len(words))
-        return np.where(out >= NEAR, out, 0)
+            out[:, m] = np.bincount(row, weight * self.table[line, m], len(words))
+        return np.where(out >= self.least, out, 0)
 
-    def documents(self, texts: list[str | None]) -> np.ndarray:
-        """For each text, the nearest word's kernel value with every landmark."""
-        out = np.zeros((len(texts), self.table.shape[1]))
-        split = [split_words(text) for text in texts]
+    def documents(self, split: list[set[str]]) -> np.ndarray:
+        """For the words of each text, the nearest one's kernel value with every landmark."""
+        out = np.zeros((len(split), self.table.shape[1]))
         if len(self.known) > REMEMBERED:
-            self.known.clear()
+            self.forget()
         new = list(set().union(*split) - self.known.keys())
         for start in range(0, len(new), 8192):
             block = new[start : start + 8192]
@@ -99,6 +113,12 @@ class ToxicityModel:
     landmarks: list[str]
     weights: np.ndarray
     offset: float
+    ordinary: list[str] = field(default_factory=list)
+    least: float = NEAR
+    rarer: ToxicityModel | None = None  # for what this model does not explain
+
+    def nearness(self) -> Nearness:
+        return Nearness(self.landmarks, self.ordinary, self.least)
 
     def score(self, values: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(values @ self.weights + self.offset, -30, 30)))
@@ -131,13 +151,36 @@ def fit_probability(margin: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(w[0]), float(w[1])
 
 
+def fit(sample: DataFrame, landmarks: list[str], ordinary: Sequence[str] = (), least: float = NEAR) -> ToxicityModel:
+    """Fit the weights of ``landmarks`` on ``sample`` (text, toxic)."""
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = Nearness(landmarks, ordinary, least)
+        for batch in batches:
+            values = model.documents([split_words(text) for text in batch["text"].to_pylist()])
+            yield pa.RecordBatch.from_arrays([pa.array(values.tolist(), pa.list_(pa.float64())), batch["toxic"]], ["near", "toxic"])
+
+    rows = sample.mapInArrow(near, "near array<double>, toxic double").toPandas()  # at most TRAINING_DOCUMENTS short rows
+    x, y = np.array(rows["near"].tolist()).reshape(-1, len(landmarks)), rows["toxic"].to_numpy()
+    size, axes = np.linalg.eigh(Nearness(landmarks, least=least).kernel(landmarks))
+    size = np.maximum(size, 1e-3)
+    nystroem = axes / np.sqrt(size) @ axes.T
+    svm = fit_svm(x @ nystroem, 2 * y - 1)
+    weights = nystroem @ svm[:-1]
+    slope, offset = fit_probability(x @ weights + svm[-1], y)
+    return ToxicityModel(landmarks, slope * weights, slope * svm[-1] + offset, list(ordinary), least)
+
+
 def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit the model on ``docs`` (doc_id, text) with ``labels`` (doc_id, toxic 0 or 1).
 
     Null labels are left out; a document labelled both ways counts as toxic.
     Of more than TRAINING_DOCUMENTS labelled documents, a sample by hash is
-    used.  Landmarks are the words whose surplus in toxic documents, in standard
-    errors, is at least half that of the strongest.  Without examples of both kinds, every score is the toxic share.
+    used.  The first landmarks are the words whose surplus in toxic documents, in
+    standard errors, is at least half that of the strongest.  The rarer ones are
+    all others with a surplus so large that chance gives less than one such word
+    in the whole vocabulary.  Without examples of both kinds, every score is the
+    toxic share.
     """
     truth = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     truth = truth.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
@@ -151,44 +194,58 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
     seen = sample.mapInArrow(words, "word string, toxic double").groupBy("word").agg(
         F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")
-    )
+    ).persist()
     total = seen.where("word = ''").first()
     if total is None or not total.bad or not total.good:
+        seen.unpersist()
         share = (total.bad / (total.bad + total.good)) if total else 0.0
         return ToxicityModel(["-"], np.zeros(1), float(np.log((share + 1e-6) / (1 - share + 1e-6))))
     rate = total.bad / (total.bad + total.good)
-    surplus = (F.col("bad") - rate * (F.col("bad") + F.col("good"))) / F.sqrt(F.col("bad") + F.col("good"))
-    top = seen.where("word <> ''").select("word", surplus.alias("surplus")).orderBy(F.desc("surplus"), "word").limit(LANDMARKS).collect()
+    both = F.col("bad") + F.col("good")
+    share = F.col("bad") / both
+    seen_words = seen.where("word <> ''")
+    surplus = (F.col("bad") - rate * both) / F.sqrt(both)
+    top = seen_words.select("word", surplus.alias("surplus")).orderBy(F.desc("surplus"), "word").limit(LANDMARKS).collect()
     landmarks = [r.word for r in top if r.surplus >= top[0].surplus / 2]
 
-    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = Nearness(landmarks)
+    # Chernoff's bound: chance gives a word such a share with probability exp(-evidence) at most.
+    clean = F.when(F.col("good") > 0, F.col("good") * F.log((1 - share) / (1 - rate))).otherwise(0)
+    evidence = F.col("bad") * F.log(share / rate) + clean
+    is_ordinary = (F.col("good") >= 2) & (share <= ORDINARY)
+    telling = seen_words.where(share > rate).where(~is_ordinary & (evidence >= float(np.log(seen.count()))))
+    rarer = sorted({r.word for r in telling.select("word").collect()} - set(landmarks))
+
+    def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = Nearness(rarer, least=CLOSE)
         for batch in batches:
-            values = model.documents(batch["text"].to_pylist())
-            yield pa.RecordBatch.from_arrays([pa.array(values.tolist()), batch["toxic"]], ["near", "toxic"])
+            if batch.num_rows:
+                yield batch.filter(pa.array(model.kernel(batch["word"].to_pylist()).any(axis=1)))
 
-    rows = sample.mapInArrow(near, "near array<double>, toxic double").toPandas()  # at most TRAINING_DOCUMENTS short rows
-    x, y = np.array(rows["near"].tolist()), rows["toxic"].to_numpy()
-    size, axes = np.linalg.eigh(Nearness(landmarks).kernel(landmarks))
-    size = np.maximum(size, 1e-3)
-    nystroem = axes / np.sqrt(size) @ axes.T
-    svm = fit_svm(x @ nystroem, 2 * y - 1)
-    weights = nystroem @ svm[:-1]
-    slope, offset = fit_probability(x @ weights + svm[-1], y)
-    return ToxicityModel(landmarks, slope * weights, slope * svm[-1] + offset)
+    model = fit(sample, landmarks)
+    if rarer:
+        ordinary = [r.word for r in seen_words.where(is_ordinary).select("word").mapInArrow(alike, "word string").collect()]
+        unexplained = sample.where(toxicity(model) < THRESHOLD)
+        model.rarer = fit(unexplained, rarer, ordinary, CLOSE)
+    seen.unpersist()
+    return model
 
 
 def toxicity(model: ToxicityModel, text: str = "text") -> Column:
     """Score of the column ``text``: 0 to 1, higher is more toxic.  Null and
     empty texts have no words and score as texts without any telling word."""
+    models = [model, model.rarer] if model.rarer else [model]
     near: list[Nearness] = []
 
+    def score(texts: list[str | None]) -> np.ndarray:
+        split = [split_words(text) for text in texts]
+        return np.max([m.score(n.documents(split)) for m, n in zip(models, near)], axis=0)
+
     @F.arrow_udf("double")
     def run(texts: pa.Array) -> pa.Array:
         if not near:
-            near.append(Nearness(model.landmarks))
+            near.extend(m.nearness() for m in models)
         parts = [texts.slice(start, 512).to_pylist() for start in range(0, len(texts), 512)]
-        return pa.array(np.concatenate([np.empty(0), *(model.score(near[0].documents(part)) for part in parts)]))
+        return pa.array(np.concatenate([np.empty(0), *map(score, parts)]))
 
     return run(F.col(text))
 
