@@ -11,6 +11,7 @@ rarer insults of less frequent languages count beside the strongest ones.
 
 from __future__ import annotations
 
+import re
 import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
@@ -30,13 +31,23 @@ CLOSE = 0.6  # the same for rarer insults, which ordinary words of their languag
 ORDINARY = 0.6  # words of clean documents, unless more of the documents that hold them are toxic
 
 _EDGES = string.whitespace + string.punctuation
+_INNER = re.compile(r"[\W\d_]+")
+_SPACED = re.compile(r"(?<![^\W_])[^\W_](?:[\W_]{1,3}[^\W_]){2,}(?![^\W_])")  # single letters in a row
+_LOOKALIKES = str.maketrans("013457@$", "oieastas")
 _SKIPS = ((1, 2, 1.0), (1, 3, 0.5), (2, 3, 0.5), (2, 4, 0.25))
 _BUCKETS = 1 << 16
 
 
 def split_words(text: str | None) -> set[str]:
-    """Distinct lower-case words without punctuation at their edges."""
-    words = {word.strip(_EDGES) for word in set((text or "").lower().split())}
+    """Distinct lower-case words without punctuation at their edges.  Words with
+    signs or digits between their letters also count as spelt without them, and
+    single letters in a row as one word."""
+    text = (text or "").lower()
+    words = {word.strip(_EDGES) for word in set(text.split())}
+    disguised = [word for word in words if not word.isalpha()] + _SPACED.findall(text)
+    for word in disguised:
+        if any(map(str.isalpha, word)):
+            words.update((_INNER.sub("", word), _INNER.sub("", word.translate(_LOOKALIKES))))
     for word in [w for w in words if len(w) > WORD_CHARS]:
         words.remove(word)
         words.update(word[i : i + WORD_CHARS] for i in range(0, len(word) - WORD_CHARS // 2, WORD_CHARS // 2))

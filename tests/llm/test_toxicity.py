@@ -57,3 +57,15 @@ def test_inserted_characters_and_odd_rows(spark):
     assert max(got[1], got[2], got[3], got[5]) < 0.3
     assert len(docs.limit(0).select(toxicity(model)).collect()) == 0
     assert len(docs.select(toxicity(train(docs, labels.limit(0)))).collect()) == 90
+
+
+def test_separated_letters(spark):
+    # Made-up insults for the test.
+    rows = [(i, f"you are an {'idiot' if i % 3 == 0 else 'expert'} on day {i}", int(i % 3 == 0)) for i in range(90)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    model = train(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    spelt = ["i.di.ot", "id1ot", "1d10t", "i.d.i.o.t", "i d i o t", "I - D - I - O - T", "i_d_i_o_t"]
+    plain = ["a b c", "3.14", "e.x.p.e.r.t", "room 101"]
+    texts = spark.createDataFrame([(f"the {word} left",) for word in spelt + plain], "text string")
+    got = [r.score >= THRESHOLD for r in texts.select(toxicity(model).alias("score")).collect()]
+    assert got == [True] * len(spelt) + [False] * len(plain)
