@@ -10,6 +10,7 @@ of both sides are certain to agree with those of the whole text.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -19,7 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CUT_BITS = 9  # a cut every 512 characters on average
-REMEMBERED = 20_000  # chunks remembered in each Python worker, the latest used
+REMEMBERED = 20_000  # chunks remembered in each Python worker, at most
+REMEMBERED_WORDS = 500_000  # words remembered there, at most
+PROBE = "One, two's <three> 4.5! \n six"  # encoding it shows where a tokenizer splits
+_ENDING = re.compile(r"(?<=[^\W_])([.,!?;:]) ")
 
 
 def cut_points(text: str) -> list[int]:
@@ -54,10 +58,19 @@ def pieces(text: str) -> Iterator[str]:
         yield text[done:]
 
 
+def split_words(piece: str) -> list[str]:
+    """Parts of ``piece`` that tokens never span: words, and the sign that ends one."""
+    return _ENDING.sub(r" \1 ", piece.replace("\n", " ") + " ").split(" ")
+
+
 class ChunkEncoder:
     """Encodes texts with the tokenizer file at ``path``, exactly as the
-    tokenizer itself does on the whole text.  The tokenizer must split words at
-    white space and drop it."""
+    tokenizer itself does on the whole text.
+
+    The tokenizer must split texts at white space, which it drops, and before
+    the sign that ends a word; one that doesn't is refused.  A new chunk is put
+    together from its words, so it costs the tokenizer only words not seen yet.
+    """
 
     def __init__(self, path: str | None = None, content: str | None = None):
         from tokenizers import Tokenizer
@@ -66,15 +79,38 @@ class ChunkEncoder:
         self.tokenizer = Tokenizer.from_str(content) if content else Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.chunk = lru_cache(REMEMBERED)(self._encode)
-
-    def _encode(self, piece: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, dtype=np.int32)
-
-    def encode(self, text: str) -> np.ndarray:
-        return np.concatenate([np.empty(0, np.int32), *map(self.chunk, pieces(text))])
+        self.tokens = {i: token for token, i in self.tokenizer.get_vocab(with_added_tokens=True).items()}
+        self.words: dict[str, bytes] = {"": b""}  # 32-bit ids
+        self.chunks: dict[str, bytes] = {}
+        if self._ids(PROBE) != [i for word in split_words(PROBE) for i in self._ids(word)]:
+            raise ValueError("the tokenizer does not split words at white space")
+
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def learn(self, words: list[str]) -> None:
+        """Encode new words in one call; where a token starts tells its word."""
+        encoding = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        starts = np.fromiter((start for start, _ in encoding.offsets), np.int64)
+        ends = 4 * np.searchsorted(starts, np.cumsum([len(word) + 1 for word in words]))
+        ids = np.array(encoding.ids, np.int32).tobytes()
+        self.words.update(zip(words, map(ids.__getitem__, map(slice, [0, *ends[:-1].tolist()], ends.tolist()))))
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Token ids of each text."""
+        if len(self.words) > REMEMBERED_WORDS:
+            self.words = {"": b""}
+        if len(self.chunks) > REMEMBERED:
+            self.chunks = {}
+        cut = [list(pieces(text)) for text in texts]
+        new = {piece: split_words(piece) for split in cut for piece in split if piece not in self.chunks}
+        self.learn([word for word in set().union(*new.values()) if word not in self.words])
+        self.chunks.update((piece, b"".join(map(self.words.__getitem__, split))) for piece, split in new.items())
+        return [np.frombuffer(b"".join(map(self.chunks.__getitem__, split)), np.int32) for split in cut]
 
     def decode(self, ids: np.ndarray) -> str:
+        if self.tokenizer.decoder is None:  # such a tokenizer puts a space between tokens
+            return " ".join(map(self.tokens.__getitem__, ids.tolist()))
         return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
 
 
@@ -96,12 +132,12 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(content.value)
         for whole in batches:
-            for start in range(0, whole.num_rows, 256):
-                batch = whole.slice(start, 256)
-                ids = [encoder.encode(text.as_py() or "") for text in batch["text"]]
+            for start in range(0, whole.num_rows, 64):
+                batch = whole.slice(start, 64)
+                ids = encoder.encode([text.as_py() or "" for text in batch["text"]])
                 ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
                 tokens = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
-                decoded = pa.array([encoder.decode(x) for x in ids], pa.string())
+                decoded = pa.array(map(encoder.decode, ids), pa.string())
                 yield pa.RecordBatch.from_arrays([batch["doc_id"], tokens, decoded], ["doc_id", "token_ids", "decoded"])
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
