@@ -119,10 +119,11 @@ def _encoder(content: str) -> ChunkEncoder:
     return ChunkEncoder(content=content)
 
 
-def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """doc_id, token_ids and decoded (the text those ids stand for) of every
-    row of ``docs`` (doc_id, text; other columns are ignored).  A null or empty
-    text has no tokens and decodes to an empty text.
+def encode_documents(docs: DataFrame, tokenizer_path: str, decode: bool = True) -> DataFrame:
+    """doc_id, token_ids and decoded (the text those ids stand for; null without
+    ``decode``) of every row of ``docs`` (doc_id, text; other columns are
+    ignored), in their order.  A null or empty text has no tokens and decodes
+    to an empty text; an empty table gives an empty one.
 
     The tokenizer file is read once, here, and sent to the executors.
     """
@@ -137,7 +138,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
                 ids = encoder.encode([text.as_py() or "" for text in batch["text"]])
                 ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
                 tokens = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
-                decoded = pa.array(map(encoder.decode, ids), pa.string())
+                decoded = pa.array([encoder.decode(x) if decode else None for x in ids], pa.string())
                 yield pa.RecordBatch.from_arrays([batch["doc_id"], tokens, decoded], ["doc_id", "token_ids", "decoded"])
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
