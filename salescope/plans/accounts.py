@@ -17,7 +17,7 @@ from salescope.functions.text import CANONICAL_REGIONS, canonical_text
 from salescope.operators.carry import carry_forward
 from salescope.operators.joins import lookup_join, skew_split_join
 from salescope.plans.ingest import with_clean_sales
-from salescope.sources.schemas import ACCOUNT_UPDATES
+from salescope.sources.schemas import ACCOUNT_UPDATES, CUSTOMER_ACCOUNTS
 from salescope.sources.snapshots import SnapshotStore
 
 HISTORY_COLUMNS = ("customer_id", "version", "segment", "home_region", "valid_from", "valid_to", "is_current")
@@ -32,16 +32,18 @@ def distinct_updates(updates: DataFrame) -> DataFrame:
 def build_customer_history(accounts: DataFrame, updates: DataFrame) -> DataFrame:
     """Versions of each customer's segment and home region.
 
-    The account row is version 1, valid from signup.  Updates follow in
+    The account row is version 1, valid from signup or, if that is earlier, from
+    the customer's earliest change.  Updates follow in
     (changed_at, update_id) order; a non-NULL field replaces the value in
     force and NULL keeps it.  An update for a customer without an account
     starts that customer with NULL fields.  Home region is trimmed and takes
     the canonical spelling ignoring case.
     """
-    base = accounts.select(
+    first_change = updates.groupBy("customer_id").agg(F.min("changed_at").alias("_first_change"))
+    base = accounts.join(first_change, "customer_id", "left").select(
         "customer_id",
         F.lit(0).alias("_kind"),
-        F.col("signup_time").alias("_at"),
+        F.least("signup_time", "_first_change").alias("_at"),
         F.lit(None).cast("bigint").alias("_update_id"),
         "segment",
         canonical_text("home_region", CANONICAL_REGIONS).alias("home_region"),
@@ -79,6 +81,7 @@ def current_versions(history: DataFrame) -> DataFrame:
 
 
 HISTORY_PART = "history"
+ACCOUNTS_PART = "accounts"
 APPLIED_UPDATES_PART = "applied_updates"
 
 
@@ -89,29 +92,34 @@ def merge_customer_history(
 
     Events already applied (by update_id) are skipped, so re-running with the
     same feed changes nothing and writes nothing.  Only customers with new
-    events, or accounts missing from the stored history, are rebuilt; the
-    rest of the history is carried over as stored.
+    events, or with a new or changed account row, are rebuilt; the rest of the
+    history is carried over as stored.  So it does not matter whether an
+    account or its changes arrive first.
     """
     store = SnapshotStore(spark, store_root)
     stored_history = store.read(HISTORY_PART)
+    known_accounts = store.read(ACCOUNTS_PART, CUSTOMER_ACCOUNTS)
     applied = store.read(APPLIED_UPDATES_PART, ACCOUNT_UPDATES)
     incoming = distinct_updates(updates)
-    if stored_history is None or applied is None:
+    if stored_history is None or known_accounts is None or applied is None:
         history = build_customer_history(accounts, incoming)
-        store.commit({HISTORY_PART: history, APPLIED_UPDATES_PART: incoming})
+        store.commit({HISTORY_PART: history, ACCOUNTS_PART: accounts, APPLIED_UPDATES_PART: incoming})
         return store.read(HISTORY_PART)
 
     fresh = incoming.join(applied.select("update_id"), "update_id", "left_anti")
-    new_accounts = accounts.join(stored_history.select("customer_id").distinct(), "customer_id", "left_anti")
+    new_accounts = accounts.select(*known_accounts.columns).subtract(known_accounts)
     touched = fresh.select("customer_id").unionByName(new_accounts.select("customer_id")).distinct()
     if touched.isEmpty():
         return stored_history
     all_applied = applied.unionByName(fresh.select(*applied.columns))
+    all_accounts = known_accounts.join(new_accounts, "customer_id", "left_anti").unionByName(new_accounts)
     rebuilt = build_customer_history(
-        accounts.join(touched, "customer_id", "left_semi"), all_applied.join(touched, "customer_id", "left_semi")
+        all_accounts.join(touched, "customer_id", "left_semi"), all_applied.join(touched, "customer_id", "left_semi")
     )
     kept = stored_history.join(touched, "customer_id", "left_anti")
-    store.commit({HISTORY_PART: kept.unionByName(rebuilt), APPLIED_UPDATES_PART: all_applied})
+    store.commit(
+        {HISTORY_PART: kept.unionByName(rebuilt), ACCOUNTS_PART: all_accounts, APPLIED_UPDATES_PART: all_applied}
+    )
     return store.read(HISTORY_PART)
 
 
@@ -198,8 +206,9 @@ def segment_revenue_point_in_time(sales: DataFrame, history: DataFrame) -> DataF
 
 # Equivalent SQL (DuckDB), checked by the tests, for the history and what reads it.
 _HISTORY_CTE = """events AS (
-    SELECT customer_id, 0 AS kind, signup_time AS ts, NULL::BIGINT AS uid, segment, home_region
+    SELECT customer_id, 0 AS kind, least(signup_time, first_change) AS ts, NULL::BIGINT AS uid, segment, home_region
     FROM customer_accounts
+    LEFT JOIN (SELECT customer_id, min(changed_at) AS first_change FROM account_updates GROUP BY 1) USING (customer_id)
     UNION ALL
     SELECT customer_id, 1, changed_at, update_id, segment, home_region
     FROM (SELECT DISTINCT * FROM account_updates)

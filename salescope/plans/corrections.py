@@ -73,14 +73,18 @@ def ignored_corrections(sales: DataFrame, corrections: DataFrame) -> DataFrame:
 
 
 BLOCK_MAP_PART = "fact_blocks"
-BASE_RUN_PART = "base_run"
-APPLIED_PART = "applied_corrections"
+SEEN_PART = "seen_corrections"
 IGNORED_PART = "ignored_corrections"
 STATE_DIR = "state"
-BASE_DIR = "base_sales"
 FACT_DIR = "sales"
-_RUN_SCHEMA = T.StructType([T.StructField(RUN, T.StringType(), False)])
-_BLOCK_MAP_SCHEMA = T.StructType([T.StructField(BLOCK, T.LongType(), True), T.StructField(RUN, T.StringType(), False)])
+MARK = "_mark"
+_BLOCK_MAP_SCHEMA = T.StructType(
+    [
+        T.StructField(BLOCK, T.LongType(), True),
+        T.StructField(RUN, T.StringType(), False),
+        T.StructField(MARK, T.DecimalType(38, 0), True),
+    ]
+)
 
 
 def corrected_fact(spark: SparkSession, store_root: str) -> DataFrame | None:
@@ -105,68 +109,47 @@ def merge_corrections(
 ) -> DataFrame:
     """Merge the corrections feed into the stored, corrected sales fact.
 
-    The uncorrected sales are stored once, by block of sale ids; the fact is
-    copy-on-write per block: a merge recomputes only the blocks holding sales
-    that new corrections touch, from their uncorrected rows and all of their
-    corrections (so a late correction with an early time still lands in
-    order), and commits a block map naming the live copy of each block.
-    Corrections already applied or ignored (by correction_id) are skipped, so
-    re-applying a feed writes nothing.  Corrections for unknown sales are kept
-    with reason ``unknown_transaction``.
+    ``sales`` is the current clean fact; ``corrections`` may be the whole feed or
+    only what is new in it.  The fact is copy-on-write per block of sale ids: a
+    merge recomputes the blocks that new corrections touch and those whose
+    sales are not what they were at the last merge, from their sales and every
+    correction seen so far.  So late sales, late corrections and corrections
+    that come before their sale all end in the same fact.  A merge that finds
+    nothing new writes nothing.  Corrections for unknown sales are kept with
+    reason ``unknown_transaction`` and tried again by the next merge.
     """
     store = SnapshotStore(spark, posixpath.join(store_root, STATE_DIR))
-    base_root = posixpath.join(store_root, BASE_DIR)
     fact_root = posixpath.join(store_root, FACT_DIR)
-    applied = store.read(APPLIED_PART, TRANSACTION_CORRECTIONS)
-    if applied is None:
-        run = store.begin()
-        this_run = spark.createDataFrame([(run.folder,)], _RUN_SCHEMA)
-        base = sales.select("transaction_id", "customer_id", *FIELDS)
-        append_blocks(base, base_root, run.folder)
-        known = corrections.join(sales.select("transaction_id"), "transaction_id", "left_semi")
-        append_blocks(corrected_sales(base, known), fact_root, run.folder)
-        blocks = touched_blocks(base)
-        run.write(BASE_RUN_PART, this_run)
-        run.write(APPLIED_PART, known)
-        run.write(IGNORED_PART, ignored_corrections(sales, corrections))
-        run.write(BLOCK_MAP_PART, blocks.select(BLOCK, F.lit(run.folder).alias(RUN)))
-        run.commit()
-        return corrected_fact(spark, store_root)
-
-    previously_ignored = store.read(IGNORED_PART)
-    seen = applied.select("correction_id").unionByName(previously_ignored.select("correction_id"))
-    fresh = corrections.join(seen, "correction_id", "left_anti").persist()
-    touched = None
+    seen = store.read(SEEN_PART, TRANSACTION_CORRECTIONS)
+    old_map = store.read(BLOCK_MAP_PART, _BLOCK_MAP_SCHEMA)
+    if seen is None or old_map is None:
+        seen = spark.createDataFrame([], TRANSACTION_CORRECTIONS)
+        old_map = spark.createDataFrame([], _BLOCK_MAP_SCHEMA)
+    base = sales.select("transaction_id", "customer_id", *FIELDS)
+    fresh = corrections.select(*seen.columns).join(seen.select("correction_id"), "correction_id", "left_anti")
+    # A block's mark changes with any of its sales: the sum of their hashes.
+    row_mark = F.xxhash64(*[F.col(c) for c in base.columns]).cast("decimal(38,0)")
+    marks = base.groupBy(block_of("transaction_id").alias(BLOCK)).agg(F.sum(row_mark).alias(MARK))
+    corrected_blocks = touched_blocks(fresh).withColumn("_fresh", F.lit(True))
+    both = old_map.select(BLOCK, F.col(MARK).alias("_old")).join(marks, BLOCK, "full").join(corrected_blocks, BLOCK, "left")
+    changed = F.col("_fresh") | ~F.col("_old").eqNullSafe(F.col(MARK))
+    touched = both.where(changed).select(BLOCK, MARK).persist()
     try:
-        if fresh.isEmpty():
+        if touched.isEmpty() and fresh.isEmpty():
             return corrected_fact(spark, store_root)
-        base_run = store.read(BASE_RUN_PART, _RUN_SCHEMA)
-        base_schema = sales.select("transaction_id", "customer_id", *FIELDS).schema
-        base_part = read_blocks(spark, base_root, base_schema, base_run, touched_blocks(fresh)).select(
-            *base_schema.names
-        )
-        fresh_known = fresh.join(base_part.select("transaction_id"), "transaction_id", "left_semi")
-        touched = touched_blocks(fresh_known).persist()
-        all_applied = applied.unionByName(fresh_known.select(*applied.columns))
+        run = store.begin()
+        all_seen = run.write(SEEN_PART, seen.unionByName(fresh.select(*seen.columns)))
 
         def in_touched(df: DataFrame) -> DataFrame:
             return df.join(touched, block_of("transaction_id") == touched[BLOCK], "left_semi")
 
-        run = store.begin()
-        recomputed = corrected_sales(in_touched(base_part), in_touched(all_applied))
-        append_blocks(recomputed, fact_root, run.folder)
-        old_map = store.read(BLOCK_MAP_PART, _BLOCK_MAP_SCHEMA)
-        new_map = old_map.join(touched, BLOCK, "left_anti").unionByName(
-            touched.select(BLOCK, F.lit(run.folder).alias(RUN))
-        )
-        run.write(APPLIED_PART, all_applied)
-        run.write(IGNORED_PART, previously_ignored.unionByName(ignored_corrections(base_part, fresh)))
-        run.write(BLOCK_MAP_PART, new_map)
+        append_blocks(corrected_sales(in_touched(base), in_touched(all_seen)), fact_root, run.folder)
+        new_map = touched.where(F.col(MARK).isNotNull()).select(BLOCK, F.lit(run.folder).alias(RUN), MARK)
+        run.write(BLOCK_MAP_PART, old_map.join(touched, BLOCK, "left_anti").unionByName(new_map))
+        run.write(IGNORED_PART, ignored_corrections(base, all_seen))
         run.commit()
     finally:
-        fresh.unpersist()
-        if touched is not None:
-            touched.unpersist()
+        touched.unpersist()
     return corrected_fact(spark, store_root)
 
 

@@ -29,6 +29,17 @@ def test_history_merge_is_idempotent_and_incremental(spark, sf01, scratch):
     assert same_rows(again, merged)
 
 
+def test_history_does_not_depend_on_arrival_order(spark, sf01, scratch):
+    t = RetailTables(spark, sf01)
+    half = t.accounts.where(F.col("customer_id") % 2 == 0)
+    updates = t.account_updates
+    accounts.merge_customer_history(spark, half.limit(0), updates, scratch)
+    accounts.merge_customer_history(spark, half, updates.limit(0), scratch)
+    merged = accounts.merge_customer_history(spark, t.accounts, updates, scratch)
+    assert same_rows(merged, accounts.build_customer_history(t.accounts, updates))
+    assert merged.where("valid_to < valid_from").count() == 0
+
+
 def test_history_versions_carry_fields_forward(spark):
     # Made-up accounts and updates for this test.
     acc = spark.createDataFrame(
@@ -72,6 +83,16 @@ def test_corrections_merge_matches_one_pass_and_is_idempotent(spark, sf01, scrat
     assert ignored.count() == unknown
 
 
+def test_corrections_merge_takes_late_and_changed_sales(spark, sf001, scratch):
+    t = RetailTables(spark, sf001)
+    sales, feed = ingest.clean_sales(t.transactions), t.corrections
+    early = sales.where(F.col("transaction_id") % 2 == 0).withColumn("quantity", F.lit(1).cast("bigint"))
+    corrections.merge_corrections(spark, early, feed.where(F.col("correction_id") % 3 == 0), scratch)
+    corrections.merge_corrections(spark, early, feed.where(F.col("correction_id") % 3 != 0), scratch)
+    merged = corrections.merge_corrections(spark, sales, feed.limit(0), scratch)
+    assert same_rows(merged, corrections.corrected_sales(sales, feed))
+
+
 def test_corrections_delete_and_late_update(spark):
     # Made-up sales and corrections for this test.
     sales = spark.createDataFrame(
