@@ -13,7 +13,7 @@ from salescope.operators.measures import (
     transactions,
     units_sold,
 )
-from salescope.operators.ranking import global_positions, rank_rows, top_k, top_k_per_group
+from salescope.operators.ranking import global_positions, rank_rows, running_total, top_k, top_k_per_group
 from salescope.operators.shares import share_of_total
 
 __all__ = [
@@ -33,6 +33,7 @@ __all__ = [
     "units_sold",
     "global_positions",
     "rank_rows",
+    "running_total",
     "top_k",
     "top_k_per_group",
     "share_of_total",

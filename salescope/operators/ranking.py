@@ -79,3 +79,25 @@ def global_positions(
     if total_name:
         placed_rows = placed_rows.withColumn(total_name, F.col("__total").cast("bigint"))
     return placed_rows.drop(pid, local, "__offset", "__total")
+
+
+def running_total(df: DataFrame, order: Sequence[Column], value: str, before: str, total: str) -> DataFrame:
+    """Add ``before``, the sum of ``value`` over all rows that come earlier under
+    a total ``order``, and ``total``, its sum over all rows.
+
+    Rows are range-partitioned and summed inside each partition; the sum of the
+    partitions before comes from one small row per partition.  The placement
+    is stored once, since range bounds are sampled anew at every evaluation.
+    """
+    part = "__part"
+    n = df.sparkSession.sparkContext.defaultParallelism
+    placed = cut_lineage(df.repartitionByRange(n, *order).withColumn(part, F.spark_partition_id()))
+    sums = placed.groupBy(part).agg(F.sum(value).alias("__sum"))
+    offsets = sums.select(
+        part,
+        (F.sum("__sum").over(Window.orderBy(part)) - F.col("__sum")).alias("__earlier"),
+        F.sum("__sum").over(Window.partitionBy()).alias(total),
+    )
+    within = F.sum(value).over(Window.partitionBy(part).orderBy(*order)) - F.col(value)
+    joined = placed.withColumn("__within", within).join(F.broadcast(offsets), part)
+    return joined.withColumn(before, F.col("__earlier") + F.col("__within")).drop(part, "__earlier", "__within")

@@ -9,6 +9,7 @@ unique on the sales side, so the join carries no hot key.
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,37 +33,35 @@ CORRECTED_COLUMNS = (
 FIELDS = ("quantity", "unit_price", "discount")
 
 
-def correction_effects(corrections: DataFrame) -> DataFrame:
-    """Per sale: deleted flag, number of updates and the newest non-NULL
+def correction_effects(corrections: DataFrame, keys: Sequence[str] = ("transaction_id",)) -> DataFrame:
+    """Per sale, or other ``keys``: deleted flag, number of updates and the newest non-NULL
     value of each field, in (corrected_at, correction_id) order."""
     order = F.struct("corrected_at", "correction_id")
     is_update = F.col("op") == F.lit("update")
     newest = [
         F.max_by(F.col(f), F.when(is_update & F.col(f).isNotNull(), order)).alias(f"_new_{f}") for f in FIELDS
     ]
-    return corrections.groupBy("transaction_id").agg(
+    return corrections.groupBy(*keys).agg(
         F.max((F.col("op") == F.lit("delete")).cast("int")).alias("_deleted"),
         F.count(F.when(is_update, True)).alias("_updates"),
         *newest,
     )
 
 
-def corrected_sales(sales: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Sales after all corrections: deleted sales removed, updated fields
-    replaced, ``total_price`` recomputed exactly, with the count of updates."""
-    effects = correction_effects(corrections)
-    joined = sales.select("transaction_id", "customer_id", *FIELDS).join(effects, "transaction_id", "left")
-    kept = joined.where(F.coalesce(F.col("_deleted"), F.lit(0)) == 0)
+def apply_effects(sales: DataFrame, effects: DataFrame) -> DataFrame:
+    """``sales`` without the deleted ones, with the corrected fields replaced and
+    ``total_price`` recomputed exactly; other columns stay."""
+    joined = sales.join(effects, "transaction_id", "left").where(F.coalesce(F.col("_deleted"), F.lit(0)) == 0)
     fields = {f: F.coalesce(F.col(f"_new_{f}"), F.col(f)) for f in FIELDS}
-    return kept.select(
-        "transaction_id",
-        "customer_id",
-        fields["quantity"].alias("quantity"),
-        fields["unit_price"].alias("unit_price"),
-        fields["discount"].alias("discount"),
-        net_amount(fields["quantity"], fields["unit_price"], fields["discount"]).alias("total_price"),
-        F.coalesce(F.col("_updates"), F.lit(0)).cast("bigint").alias("corrections_applied"),
-    )
+    fixed = joined.withColumns(fields | {"total_price": net_amount(*fields.values())})
+    return fixed.drop("_deleted", *[f"_new_{f}" for f in FIELDS])
+
+
+def corrected_sales(sales: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Sales after all corrections, with the count of updates applied to each."""
+    lines = sales.select("transaction_id", "customer_id", *FIELDS)
+    applied = F.coalesce(F.col("_updates"), F.lit(0)).cast("bigint").alias("corrections_applied")
+    return apply_effects(lines, correction_effects(corrections)).select(*CORRECTED_COLUMNS[:-1], applied)
 
 
 def ignored_corrections(sales: DataFrame, corrections: DataFrame) -> DataFrame:

@@ -101,8 +101,9 @@ VERSION_ORDER_COLUMNS = (
 )
 
 
-def version_order() -> list[Column]:
-    return [F.col(c).desc_nulls_last() for c in VERSION_ORDER_COLUMNS]
+def version_order(preferred_first: bool = True) -> list[Column]:
+    columns = [F.col(c) for c in VERSION_ORDER_COLUMNS]
+    return [c.desc_nulls_last() if preferred_first else c.asc_nulls_first() for c in columns]
 
 
 def failure_reason() -> Column:
@@ -207,12 +208,12 @@ def read_clean_sales(spark: SparkSession, store_root: str) -> DataFrame:
     return table
 
 
-def _canonical_sql(col: str, names: tuple[str, ...]) -> str:
+def canonical_sql(col: str, names: tuple[str, ...]) -> str:
     cases = " ".join(f"WHEN '{n.lower()}' THEN '{n}'" for n in names)
     return f"CASE lower(trim({col})) {cases} ELSE nullif(trim({col}), '') END"
 
 
-_ORDER_SQL = ", ".join(f"{c} DESC NULLS LAST" for c in VERSION_ORDER_COLUMNS)
+ORDER_SQL = ", ".join(f"{c} DESC NULLS LAST" for c in VERSION_ORDER_COLUMNS)
 _START_SQL = f"TIMESTAMP '{SALES_PERIOD_START:%Y-%m-%d %H:%M:%S}'"
 _END_SQL = f"TIMESTAMP '{SALES_PERIOD_END:%Y-%m-%d %H:%M:%S}'"
 
@@ -220,7 +221,7 @@ _END_SQL = f"TIMESTAMP '{SALES_PERIOD_END:%Y-%m-%d %H:%M:%S}'"
 KEPT_VERSIONS_SQL = f"""
 kept_versions AS (
     SELECT * FROM retail_transactions WHERE transaction_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY {_ORDER_SQL}) = 1
+    QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY {ORDER_SQL}) = 1
     UNION ALL
     SELECT DISTINCT * FROM retail_transactions WHERE transaction_id IS NULL
 ),
@@ -240,9 +241,9 @@ judged AS (
 CLEAN_SALES_CTE = f"""{KEPT_VERSIONS_SQL},
 clean_sales AS (
     SELECT transaction_id, customer_id, product_id,
-        {_canonical_sql('category', CANONICAL_CATEGORIES)} AS category,
+        {canonical_sql('category', CANONICAL_CATEGORIES)} AS category,
         quantity, unit_price, discount, transaction_time,
-        {_canonical_sql('region', CANONICAL_REGIONS)} AS region,
+        {canonical_sql('region', CANONICAL_REGIONS)} AS region,
         nullif(trim(payment_method), '') AS payment_method,
         nullif(trim(customer_segment), '') AS customer_segment,
         CAST(CAST(quantity AS DECIMAL(18,0)) * unit_price * (CAST(1 AS DECIMAL(3,2)) - discount)

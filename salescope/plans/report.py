@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salescope.operators.caching import cached
 from salescope.operators.measures import avg_amount, revenue, transactions, units_sold
 from salescope.plans import accounts, approx, corrections, customers, forecasting, ingest, products, quality, sales, trends
 from salescope.plans.ingest import with_clean_sales
+from salescope.sources.snapshots import SnapshotStore
 from salescope.sources.tables import RetailTables
 
 REPORT_DIMENSIONS = ("category", "region", "payment_method", "day_of_week", "year")
@@ -47,6 +50,46 @@ def sales_report(clean: DataFrame, dimensions=REPORT_DIMENSIONS) -> DataFrame:
     )
 
 
+# The analyses of the full run, with the column that names each row of their result.
+FULL_RUN: dict[str, tuple[Callable[[DataFrame], DataFrame], str | None]] = {
+    "category_performance": (sales.category_performance, "category"),
+    "value_tier_summary": (customers.value_tier_summary, "value_tier"),
+    "regional_performance": (sales.regional_performance, "region"),
+    "weekday_performance": (trends.weekday_performance, "day_of_week"),
+    "annual_trend": (trends.annual_trend, "year"),
+    "payment_mix": (sales.payment_mix, "payment_method"),
+    "business_kpis": (sales.business_kpis, None),
+    "category_region_revenue": (sales.category_region_revenue, "category"),
+    "key_findings": (sales.key_findings, None),
+}
+
+
+def unpivoted(result: DataFrame, analysis: str, key: str | None) -> DataFrame:
+    """A result as one row per measure: analysis, member, region, measure, value.
+    ``region`` names the second key of a result by category and region."""
+    text = F.lit(None).cast("string")
+    member = F.col(key).cast("string") if key else text
+    region = F.col("region") if key != "region" and "region" in result.columns else text
+    measures = [c for c in result.columns if c not in (key, "region")]
+    pairs = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in measures])
+    return result.select(F.lit(analysis).alias("analysis"), member.alias("member"), region.alias("region"), F.inline(pairs))
+
+
+def full_analysis_run(spark: SparkSession, raw: DataFrame, store_root: str) -> DataFrame:
+    """Build and store the clean sales fact, run every analysis of the report on
+    it, and return all their results in one stored table.
+
+    The raw table is read once.  The stored fact is shared through the cache
+    while the analyses run; where it doesn't fit, they read the stored columns.
+    """
+    run = SnapshotStore(spark, store_root).begin()
+    with cached(run.write("sales", ingest.clean_sales(raw))) as fact:
+        results = [unpivoted(analysis(fact), name, key) for name, (analysis, key) in FULL_RUN.items()]
+        table = run.write("results", reduce(DataFrame.unionByName, results).coalesce(1))  # a few hundred rows
+    run.commit()
+    return table
+
+
 # Analyses exposed as SQL views, by view name.
 SALES_VIEWS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "category_performance": sales.category_performance,

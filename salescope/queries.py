@@ -14,17 +14,21 @@ from salescope.plans import (
     approx,
     corrections,
     customers,
+    daily_summary,
     forecasting,
     ingest,
+    insights,
     loading,
     prediction,
     products,
     quality,
     recommend,
     report,
+    restatement,
     sales,
     segmentation,
     trends,
+    warehouse,
 )
 from salescope.operators.caching import prepare_fact
 from salescope.sources.snapshots import fresh_work_root
@@ -492,3 +496,52 @@ def customer_churn_model(spark: SparkSession, base_dir: str) -> DataFrame:
 def product_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ten unbought products per customer from purchase history (ALS)."""
     return recommend.product_recommendations(load_clean_sales(spark, base_dir))
+
+
+def stock_reorder_levels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reorder level per product from weekly demand, and its revenue class."""
+    return insights.stock_reorder_levels(load_clean_sales(spark, base_dir), RetailTables(spark, base_dir).catalog)
+
+
+def revenue_anomaly_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days on which a category's revenue in a region lay far off its usual level."""
+    return insights.revenue_anomaly_alerts(load_clean_sales(spark, base_dir))
+
+
+def revenue_change_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Yearly revenue change per category by new and dropped products, volume and price."""
+    return insights.revenue_change_drivers(load_clean_sales(spark, base_dir), RetailTables(spark, base_dir).catalog)
+
+
+def loyalty_spend_uplift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spend of loyalty members beyond that of like customers, per segment."""
+    return insights.loyalty_spend_uplift(RetailTables(spark, base_dir).accounts, load_clean_sales(spark, base_dir))
+
+
+def month_close_restatement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue per month at its close and now, and what changed in between."""
+    t = RetailTables(spark, base_dir)
+    return restatement.month_close_restatement(t.transactions, t.corrections)
+
+
+def full_analysis_run(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
+    """Every analysis of the report over one stored fact (under ``store_root``,
+    by default a new folder under spark.checkpoint.dir)."""
+    root = store_root or fresh_work_root(spark, "full_analysis_run")
+    return report.full_analysis_run(spark, RetailTables(spark, base_dir).transactions, root)
+
+
+def daily_sales_summary_refresh(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
+    """Refresh the stored daily summary (under ``store_root``, by default a new
+    folder under spark.checkpoint.dir) from the sales and corrections feeds."""
+    t = RetailTables(spark, base_dir)
+    root = store_root or fresh_work_root(spark, "daily_summary")
+    return daily_summary.refresh_daily_summary(spark, t.transactions, t.corrections, root)
+
+
+def warehouse_star_load(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
+    """Load the star schema (under ``store_root``, by default a new folder under
+    spark.checkpoint.dir) and return its sales fact."""
+    t = RetailTables(spark, base_dir)
+    root = store_root or fresh_work_root(spark, "star")
+    return warehouse.load_star(spark, load_clean_sales(spark, base_dir), customer_history(spark, base_dir), t.catalog, root)

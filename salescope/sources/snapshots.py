@@ -84,7 +84,7 @@ class SnapshotStore:
             return []
         return [r.folder for r in markers.orderBy("version", "folder").select("folder").collect()]
 
-    def read_all(self, part: str, schema: T.StructType) -> DataFrame:
+    def read_all(self, part: str, schema: T.StructType | str) -> DataFrame:
         """Table ``part`` of every committed snapshot, unioned (empty if none).
 
         For stores where each commit adds a delta rather than a full copy.

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.operators.ranking import top_k
-from salescope.plans.ingest import CLEAN_SALES_CTE, clean_from_kept, quarantine_from_kept, with_clean_sales
+from salescope.plans.ingest import CLEAN_SALES_CTE, with_clean_sales
 from salescope.streaming.sale_stream import (
     RunningSum,
     dropped_rows,
@@ -15,14 +15,21 @@ from salescope.streaming.sale_stream import (
     run_sale_stream,
     signed,
     signed_count,
-    streamed_kept_versions,
+    streamed_quarantine,
+    streamed_sales,
 )
 
 
+def _hour_start(time: str) -> F.Column:
+    """Start of the hour, without a detour over the session's time zone."""
+    past = F.make_dt_interval(mins=F.minute(time), secs=F.extract(F.lit("SECOND"), time))
+    return F.col(time) - past
+
 
 def _priced() -> F.Column:
     return F.col("total_price").isNotNull()
 
+
 BY_CATEGORY = RunningSum(
     "by_category",
     ("category",),
@@ -68,7 +75,7 @@ BY_HOUR = RunningSum(
     "by_hour",
     ("window_start",),
     lambda c: c.select(
-        F.date_trunc("hour", F.col("transaction_time")).cast("timestamp_ntz").alias("window_start"),
+        _hour_start("transaction_time").alias("window_start"),
         signed_count().alias("transactions"),
         signed("total_price").alias("revenue"),
         signed_count(_priced()).alias("priced"),
@@ -137,16 +144,6 @@ def windowed_revenue_result(spark: SparkSession, store_root: str) -> DataFrame:
     )
 
 
-def streamed_sales(spark: SparkSession, store_root: str) -> DataFrame:
-    """The clean sales table the stream maintains (upserted by transaction_id)."""
-    return clean_from_kept(streamed_kept_versions(spark, store_root)).drop("year", "month", "day_of_week")
-
-
-def streamed_quarantine(spark: SparkSession, store_root: str) -> DataFrame:
-    """Bad rows among the versions that count after everything streamed."""
-    return quarantine_from_kept(streamed_kept_versions(spark, store_root))
-
-
 def streaming_category_revenue(
     spark: SparkSession, source_dir: str, store_root: str, checkpoint_dir: str, files_per_trigger: int = 1
 ) -> DataFrame:
@@ -193,9 +190,11 @@ def streaming_windowed_revenue(
 def streaming_dedup_ingest(
     spark: SparkSession, source_dir: str, store_root: str, checkpoint_dir: str, files_per_trigger: int = 1
 ) -> DataFrame:
-    run_sale_stream(spark, source_dir, store_root, checkpoint_dir, [], files_per_trigger=files_per_trigger)
-    return streamed_sales(spark, store_root)
-
+    """Upsert the clean sales table and its quarantine, both stored."""
+    run_sale_stream(
+        spark, source_dir, store_root, checkpoint_dir, [], files_per_trigger=files_per_trigger, keep_tables=True
+    )
+    return streamed_sales(spark, store_root).drop("year", "month", "day_of_week")
 
 
 

@@ -14,7 +14,10 @@ is handled by ``process_batch`` through ``foreachBatch``:
    within weeks, so a batch touches a few recent blocks, not all history.
    Where the preferred version changed, the old version's contribution is
    subtracted and the new one's added.
-4. Those signed changes are summed into small per-group state tables (one per
+4. Where the stream keeps tables, the clean sales and the quarantine of the
+   touched id blocks are written anew from all their versions; a map names
+   the run that holds each block's live copy.
+5. The signed changes are summed into small per-group state tables (one per
    running measure).  The states, the list of committed runs and the epoch
    are written as one committed snapshot; rows of a run that never committed
    are ignored by every reader.
@@ -42,13 +45,16 @@ from salescope.plans.ingest import (
     latest_versions,
     quarantine_from_kept,
 )
-from salescope.sources.blocks import RUN, append_blocks, read_blocks, touched_blocks
+from salescope.sources.blocks import BLOCK, RUN, append_blocks, read_blocks, touched_blocks
 from salescope.sources.schemas import RETAIL_TRANSACTIONS
-from salescope.sources.snapshots import SnapshotStore
+from salescope.sources.snapshots import PendingSnapshot, SnapshotStore
 
 VERSIONS_DIR = "versions"
+CLEAN_DIR = "clean_sales"
+QUARANTINE_DIR = "quarantine"
 STATE_DIR = "state"
-QUARANTINE_PART = "quarantine"
+BLOCK_MAP_PART = "table_blocks"
+MISSING_ID_PART = "missing_ids"
 EPOCH_PART = "last_epoch"
 RUNS_PART = "committed_runs"
 DROPPED_PART = "dropped_late"
@@ -56,6 +62,7 @@ SIGN = "_sign"
 
 _EPOCH_SCHEMA = T.StructType([T.StructField("epoch", T.LongType(), False)])
 _RUNS_SCHEMA = T.StructType([T.StructField(RUN, T.StringType(), False)])
+_BLOCK_MAP_SCHEMA = T.StructType([T.StructField(BLOCK, T.LongType(), True), T.StructField(RUN, T.StringType(), False)])
 _DROPPED_SCHEMA = T.StructType([T.StructField("dropped_rows", T.LongType(), False)])
 
 
@@ -122,14 +129,44 @@ def _committed_runs(store: SnapshotStore) -> DataFrame | None:
     return store.read(RUNS_PART, _RUNS_SCHEMA)
 
 
-def streamed_kept_versions(spark: SparkSession, store_root: str) -> DataFrame:
-    """Every version stored by committed runs, reduced again to one preferred
-    version per sale."""
-    runs = _committed_runs(_state_store(spark, store_root))
-    if runs is None:
-        return spark.createDataFrame([], RETAIL_TRANSACTIONS)
-    stored = read_blocks(spark, _versions_root(store_root), RETAIL_TRANSACTIONS, runs)
-    return kept_versions(stored.select(*RAW_COLUMNS))
+def stored_table(spark: SparkSession, store_root: str, folder: str, schema: T.StructType) -> DataFrame:
+    """The live rows of a table that the stream keeps by block of sale ids."""
+    live = _state_store(spark, store_root).read(BLOCK_MAP_PART, _BLOCK_MAP_SCHEMA)
+    if live is None:
+        return spark.createDataFrame([], schema)
+    return read_blocks(spark, posixpath.join(store_root, folder), schema, live).select(*schema.names)
+
+
+def streamed_sales(spark: SparkSession, store_root: str) -> DataFrame:
+    """The stored clean sales table (one row per good sale)."""
+    return stored_table(spark, store_root, CLEAN_DIR, clean_from_kept(spark.createDataFrame([], RETAIL_TRANSACTIONS)).schema)
+
+
+def streamed_quarantine(spark: SparkSession, store_root: str) -> DataFrame:
+    """The stored quarantine: bad rows among the versions that count, with their reason."""
+    schema = quarantine_from_kept(spark.createDataFrame([], RETAIL_TRANSACTIONS)).schema
+    keyed = stored_table(spark, store_root, QUARANTINE_DIR, schema)
+    unkeyed = _state_store(spark, store_root).read(MISSING_ID_PART, RETAIL_TRANSACTIONS)
+    return keyed if unkeyed is None else keyed.unionByName(quarantine_from_kept(unkeyed))
+
+
+def _write_tables(run: PendingSnapshot, store_root: str, kept: DataFrame, live_runs: DataFrame) -> None:
+    """Write the clean sales and quarantine of the blocks that ``kept`` touches."""
+    spark, store = run.store.spark, run.store
+    blocks = touched_blocks(kept)
+    versions = read_blocks(spark, _versions_root(store_root), RETAIL_TRANSACTIONS, live_runs, blocks)
+    current = latest_versions(versions.select(*RAW_COLUMNS)).persist()
+    try:
+        append_blocks(clean_from_kept(current), posixpath.join(store_root, CLEAN_DIR), run.folder)
+        append_blocks(quarantine_from_kept(current), posixpath.join(store_root, QUARANTINE_DIR), run.folder)
+    finally:
+        current.unpersist()
+    new_map = blocks.select(BLOCK, F.lit(run.folder).alias(RUN))
+    old_map = store.read(BLOCK_MAP_PART, _BLOCK_MAP_SCHEMA)
+    run.write(BLOCK_MAP_PART, new_map if old_map is None else old_map.join(blocks, BLOCK, "left_anti").unionByName(new_map))
+    unkeyed = kept.where(F.col("transaction_id").isNull())
+    earlier = store.read(MISSING_ID_PART, RETAIL_TRANSACTIONS)
+    run.write(MISSING_ID_PART, unkeyed if earlier is None else earlier.union(unkeyed).distinct())
 
 
 def lateness_us() -> F.Column:
@@ -142,6 +179,7 @@ def process_batch(
     store_root: str,
     sums: Sequence[RunningSum],
     late_after_hours: float | None = None,
+    keep_tables: bool = False,
 ) -> None:
     """Apply one micro-batch exactly once (see the module docstring)."""
     spark = batch.sparkSession
@@ -166,8 +204,6 @@ def process_batch(
     kept = kept_versions(raw).persist()
     try:
         append_blocks(kept, _versions_root(store_root), run.folder)
-        run.write(QUARANTINE_PART, quarantine_from_kept(kept))
-
         keyed = kept.where(F.col("transaction_id").isNotNull())
         runs = _committed_runs(store)
         if runs is None:
@@ -197,7 +233,10 @@ def process_batch(
             run.write(running.part, state)
 
         this_run = spark.createDataFrame([(run.folder,)], _RUNS_SCHEMA)
-        run.write(RUNS_PART, this_run if runs is None else runs.unionByName(this_run))
+        live_runs = this_run if runs is None else runs.unionByName(this_run)
+        run.write(RUNS_PART, live_runs)
+        if keep_tables:
+            _write_tables(run, store_root, kept, live_runs)
         run.write(EPOCH_PART, spark.createDataFrame([(int(epoch_id),)], _EPOCH_SCHEMA))
         run.commit()
     finally:
@@ -214,11 +253,13 @@ def run_sale_stream(
     files_per_trigger: int = 1,
     file_glob: str = "retail_transactions*.parquet",
     trigger: dict | None = None,
+    keep_tables: bool = False,
 ) -> StreamingQuery | None:
     """Process landing files in arrival order.
 
     ``file_glob`` matches files in ``source_dir`` or folders of part files.
-    By default every file available now is processed and the call returns
+    With ``keep_tables``, each micro-batch also updates the stored clean sales
+    and quarantine.  By default every file available now is processed and the call returns
     when done.  With ``trigger`` (the keyword arguments of
     ``DataStreamWriter.trigger``, such as ``{"processingTime": "1 minute"}``)
     the query keeps running and is returned to the caller.  A later start
@@ -234,7 +275,7 @@ def run_sale_stream(
     )
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        process_batch(batch, epoch_id, store_root, sums, late_after_hours)
+        process_batch(batch, epoch_id, store_root, sums, late_after_hours, keep_tables)
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
     if trigger is not None:

@@ -4,7 +4,22 @@ from __future__ import annotations
 
 from salescope import queries as q
 from salescope.streaming import jobs as streaming
-from salescope.plans import accounts, approx, corrections, customers, ingest, loading, products, quality, report, sales, trends
+from salescope.plans import (
+    accounts,
+    approx,
+    corrections,
+    customers,
+    daily_summary,
+    ingest,
+    insights,
+    loading,
+    products,
+    quality,
+    report,
+    restatement,
+    sales,
+    trends,
+)
 
 SQL_CASES = {
     "transaction_ingest": (q.transaction_ingest, ingest.TRANSACTION_INGEST_SQL),
@@ -84,4 +99,10 @@ SQL_CASES = {
     "streaming_top_products": (q.streaming_top_products, streaming.STREAMING_TOP_PRODUCTS_SQL),
     "streaming_windowed_revenue": (q.streaming_windowed_revenue, streaming.STREAMING_WINDOWED_REVENUE_SQL),
     "streaming_dedup_ingest": (q.streaming_dedup_ingest, streaming.STREAMING_DEDUP_INGEST_SQL),
+    "stock_reorder_levels": (q.stock_reorder_levels, insights.STOCK_REORDER_LEVELS_SQL),
+    "revenue_anomaly_alerts": (q.revenue_anomaly_alerts, insights.REVENUE_ANOMALY_ALERTS_SQL),
+    "revenue_change_drivers": (q.revenue_change_drivers, insights.REVENUE_CHANGE_DRIVERS_SQL),
+    "loyalty_spend_uplift": (q.loyalty_spend_uplift, insights.LOYALTY_SPEND_UPLIFT_SQL),
+    "month_close_restatement": (q.month_close_restatement, restatement.MONTH_CLOSE_RESTATEMENT_SQL),
+    "daily_sales_summary_refresh": (q.daily_sales_summary_refresh, daily_summary.DAILY_SALES_SUMMARY_REFRESH_SQL),
 }
