@@ -21,11 +21,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salescope.operators.lineage import stored
+
 LANDMARKS = 24  # strongest ones, at most
 TRAINING_DOCUMENTS = 20_000  # labelled documents that the model is fitted on, at most
 THRESHOLD = 0.3
 WORD_CHARS = 24  # longer words are compared in overlapping pieces of this length
-REMEMBERED = 500_000  # words whose nearness a Python worker remembers
+REMEMBERED = 200_000  # words whose nearness a Python worker remembers
 NEAR = 0.4  # words less alike than this count as unrelated
 CLOSE = 0.6  # the same for rarer insults, which ordinary words of their language resemble
 ORDINARY = 0.6  # words of clean documents, unless more of the documents that hold them are toxic
@@ -43,29 +45,45 @@ def split_words(text: str | None) -> set[str]:
     signs or digits between their letters also count as spelt without them, and
     single letters in a row as one word."""
     text = (text or "").lower()
-    words = {word.strip(_EDGES) for word in set(text.split())}
-    disguised = [word for word in words if not word.isalpha()] + _SPACED.findall(text)
+    found = set(text.split())
+    words = set(filter(str.isalpha, found))
+    disguised = [word.strip(_EDGES) for word in found - words]
+    words.update(disguised)
+    disguised = [word for word in disguised if not word.isalpha()]
+    if list(map(len, words)).count(1) > 1:
+        disguised += _SPACED.findall(text)
     for word in disguised:
         if any(map(str.isalpha, word)):
             words.update((_INNER.sub("", word), _INNER.sub("", word.translate(_LOOKALIKES))))
-    for word in [w for w in words if len(w) > WORD_CHARS]:
+    longer = [w for w in words if len(w) > WORD_CHARS] if max(map(len, words), default=0) > WORD_CHARS else []
+    for word in longer:
         words.remove(word)
         words.update(word[i : i + WORD_CHARS] for i in range(0, len(word) - WORD_CHARS // 2, WORD_CHARS // 2))
-    return words - {""}
+    words.discard("")
+    return words
+
+
+def gapped_triples(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
+    """For each way to skip letters, the bucket of the three letters from each
+    place of each word, whether there are three, and their weight."""
+    codes = np.zeros((len(words), WORD_CHARS + 2), np.uint32)
+    codes[:, 1:-1] = np.array(words, f"U{WORD_CHARS}").view(np.uint32).reshape(-1, WORD_CHARS)
+    codes[:, 0] = ord("^")
+    codes[np.arange(len(words)), (codes != 0).sum(axis=1)] = ord("$")
+    width = codes.shape[1]
+    for second, third, weight in _SKIPS:
+        a, b, c = codes[:, : width - third], codes[:, second : width - third + second], codes[:, third:]
+        mixed = ((a * np.uint32(0x9E3779B1) + b) * np.uint32(0x85EBCA6B) + c) * np.uint32(0xC2B2AE35)
+        yield mixed >> np.uint32(16), c != 0, weight
 
 
 def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Word number, subsequence bucket and weight of all gapped subsequences.
     Each word's weights have length 1."""
-    width = WORD_CHARS + 2
-    padded = "".join(f"^{word}$".ljust(width, "\0") for word in words)
-    codes = np.frombuffer(padded.encode("utf-32-le", "surrogatepass"), "<u4").reshape(-1, width)
     keys, weights = [], []
-    for second, third, weight in _SKIPS:
-        a, b, c = codes[:, : width - third], codes[:, second : width - third + second], codes[:, third:]
-        mixed = ((a * np.uint32(0x9E3779B1) + b) * np.uint32(0x85EBCA6B) + c) * np.uint32(0xC2B2AE35)
-        row, column = np.nonzero(c)
-        keys.append(row * _BUCKETS + (mixed[row, column] >> np.uint32(16)))
+    for buckets, real, weight in gapped_triples(words):
+        row, column = np.nonzero(real)
+        keys.append(row * _BUCKETS + buckets[row, column])
         weights.append(np.full(len(row), weight))
     key, inverse = np.unique(np.concatenate(keys), return_inverse=True)
     weight = np.bincount(inverse, np.concatenate(weights), len(key))
@@ -80,42 +98,50 @@ class Nearness:
 
     def __init__(self, landmarks: list[str], ordinary: Sequence[str] = (), least: float = NEAR):
         row, bucket, weight = subsequences(landmarks)
-        used, line = np.unique(bucket, return_inverse=True)
-        self.table = np.zeros((len(used) + 1, len(landmarks)))  # the last line is for all other subsequences
-        self.table[line, row] = weight
-        self.line = np.full(_BUCKETS, len(used))
-        self.line[used] = np.arange(len(used))
+        self.table = np.zeros((_BUCKETS, len(landmarks)), np.float32)
+        self.table[bucket, row] = weight
         self.most = self.table.max(axis=1)
-        self.ordinary, self.least = ordinary, least
+        self.ordinary, self.least = set(ordinary), least
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[str, np.ndarray | None] = dict.fromkeys(self.ordinary)
+        self.seen, self.near = {"", *self.ordinary}, {}
+
+    def possible(self, words: list[str]) -> list[str]:
+        """Words that may be near a landmark: no kernel value exceeds the sum of
+        the largest shares over the least length that the word can have."""
+        shares, length = np.zeros(len(words)), np.zeros(len(words))
+        for buckets, real, weight in gapped_triples(words):
+            shares += weight * np.where(real, self.most[buckets], 0).sum(axis=1)
+            length += weight**2 * real.sum(axis=1)
+        return [words[i] for i in np.flatnonzero(shares >= 0.999 * self.least * np.sqrt(length))]
 
     def kernel(self, words: list[str]) -> np.ndarray:
         row, bucket, weight = subsequences(words)
-        line = self.line[bucket]
-        # No landmark is nearer than the sum of the largest shares.
-        some = (np.bincount(row, weight * self.most[line], len(words)) >= self.least)[row]
-        row, line, weight = row[some], line[some], weight[some]
-        out = np.zeros((len(words), self.table.shape[1]))
-        for m in range(out.shape[1]):
-            out[:, m] = np.bincount(row, weight * self.table[line, m], len(words))
+        starts = np.searchsorted(row, np.arange(len(words)))
+        out = np.add.reduceat(self.table[bucket] * weight[:, None], starts) if words else np.zeros((0, self.table.shape[1]))
         return np.where(out >= self.least, out, 0)
 
+    def learn(self, words: set[str]) -> None:
+        """Find the near ones among words not seen yet."""
+        new = list(words - self.seen)
+        for start in range(0, len(new), 8192):
+            maybe = self.possible(new[start : start + 8192])
+            for part in range(0, len(maybe), 512):
+                block = maybe[part : part + 512]
+                self.near.update((word, value) for word, value in zip(block, self.kernel(block)) if value.any())
+        self.seen.update(new)
+
     def documents(self, split: list[set[str]]) -> np.ndarray:
         """For the words of each text, the nearest one's kernel value with every landmark."""
         out = np.zeros((len(split), self.table.shape[1]))
-        if len(self.known) > REMEMBERED:
+        if len(self.seen) > REMEMBERED:
             self.forget()
-        new = list(set().union(*split) - self.known.keys())
-        for start in range(0, len(new), 8192):
-            block = new[start : start + 8192]
-            self.known.update((w, v if v.any() else None) for w, v in zip(block, self.kernel(block)))
+        self.learn(set().union(*split))
+        near = set(self.near)
         for i, words in enumerate(split):
-            near = [v for w in words if (v := self.known[w]) is not None]
-            if near:
-                out[i] = np.max(near, axis=0)
+            if found := words & near:
+                out[i] = np.max([self.near[word] for word in found], axis=0)
         return out
 
 
@@ -135,7 +161,7 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(values @ self.weights + self.offset, -30, 30)))
 
 
-def fit_svm(x: np.ndarray, y: np.ndarray, cost: float = 1.0) -> np.ndarray:
+def fit_svm(x: np.ndarray, y: np.ndarray, copies: np.ndarray, cost: float = 1.0) -> np.ndarray:
     """Linear support vector machine with squared hinge loss, by Newton's
     method; ``y`` is -1 or 1.  The last weight is the offset."""
     x = np.column_stack([x, np.ones(len(x))])
@@ -144,41 +170,49 @@ def fit_svm(x: np.ndarray, y: np.ndarray, cost: float = 1.0) -> np.ndarray:
     ridge[-1, -1] = 1e-6
     for _ in range(50):
         inside = y * (x @ w) < 1
-        new = np.linalg.solve(ridge + 2 * cost * x[inside].T @ x[inside], 2 * cost * x[inside].T @ y[inside])
+        weighted = x[inside].T * copies[inside]
+        new = np.linalg.solve(ridge + 2 * cost * weighted @ x[inside], 2 * cost * weighted @ y[inside])
         if np.allclose(new, w, atol=1e-9):
             break
         w = new
     return w
 
 
-def fit_probability(margin: np.ndarray, y: np.ndarray) -> tuple[float, float]:
+def fit_probability(margin: np.ndarray, y: np.ndarray, copies: np.ndarray) -> tuple[float, float]:
     """Slope and offset of the logistic curve that turns margins into probabilities."""
     x = np.column_stack([margin, np.ones(len(margin))])
     w = np.array([1.0, 0.0])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2), x.T @ (y - p) - 1e-3 * w)
+        step = np.linalg.solve((x * (copies * p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2), x.T @ (copies * (y - p)) - 1e-3 * w)
         w = w + np.clip(step, -2, 2)
     return float(w[0]), float(w[1])
 
 
-def fit(sample: DataFrame, landmarks: list[str], ordinary: Sequence[str] = (), least: float = NEAR) -> ToxicityModel:
-    """Fit the weights of ``landmarks`` on ``sample`` (text, toxic)."""
+def fit(sample: DataFrame, landmarks: list[str], ordinary: Sequence[str] = (), least: float = NEAR, explained: ToxicityModel | None = None) -> ToxicityModel:
+    """Fit the weights of ``landmarks`` on ``sample`` (words, toxic), without the
+    documents that the model ``explained`` already finds toxic."""
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = Nearness(landmarks, ordinary, least)
-        for batch in batches:
-            values = model.documents([split_words(text) for text in batch["text"].to_pylist()])
-            yield pa.RecordBatch.from_arrays([pa.array(values.tolist(), pa.list_(pa.float64())), batch["toxic"]], ["near", "toxic"])
-
-    rows = sample.mapInArrow(near, "near array<double>, toxic double").toPandas()  # at most TRAINING_DOCUMENTS short rows
-    x, y = np.array(rows["near"].tolist()).reshape(-1, len(landmarks)), rows["toxic"].to_numpy()
+        nearness = Nearness(landmarks, ordinary, least)
+        earlier = explained.nearness() if explained else None
+        for whole in batches:
+            for start in range(0, whole.num_rows, 512):
+                batch = whole.slice(start, 512)
+                split = [set(words) for words in batch["words"].to_pylist()]
+                values = nearness.documents(split)
+                rows = pa.RecordBatch.from_arrays([pa.array(values.tolist(), pa.list_(pa.float64())), batch["toxic"]], ["near", "toxic"])
+                yield rows.filter(pa.array(explained.score(earlier.documents(split)) < THRESHOLD)) if earlier else rows
+
+    # Most documents hold no word near a landmark, so few different rows are left.
+    rows = sample.mapInArrow(near, "near array<double>, toxic double").groupBy("near", "toxic").count().toPandas()
+    x, y, copies = np.array(rows["near"].tolist()).reshape(-1, len(landmarks)), rows["toxic"].to_numpy(), rows["count"].to_numpy()
     size, axes = np.linalg.eigh(Nearness(landmarks, least=least).kernel(landmarks))
     size = np.maximum(size, 1e-3)
     nystroem = axes / np.sqrt(size) @ axes.T
-    svm = fit_svm(x @ nystroem, 2 * y - 1)
+    svm = fit_svm(x @ nystroem, 2 * y - 1, copies)
     weights = nystroem @ svm[:-1]
-    slope, offset = fit_probability(x @ weights + svm[-1], y)
+    slope, offset = fit_probability(x @ weights + svm[-1], y, copies)
     return ToxicityModel(landmarks, slope * weights, slope * svm[-1] + offset, list(ordinary), least)
 
 
@@ -198,12 +232,14 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     sample = docs.select("doc_id", "text").join(truth, "doc_id").select("text", F.col("toxic").cast("double").alias("toxic"))
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for text, toxic in zip(batch["text"], batch["toxic"]):
-                found = ["", *split_words(text.as_py())]  # the empty word counts documents
-                yield pa.RecordBatch.from_pydict({"word": found, "toxic": [toxic.as_py()] * len(found)})
-
-    seen = sample.mapInArrow(words, "word string, toxic double").groupBy("word").agg(
+        for whole in batches:
+            for start in range(0, whole.num_rows, 512):
+                batch = whole.slice(start, 512)
+                found = [["", *split_words(text.as_py())] for text in batch["text"]]  # the empty word counts documents
+                yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.string())), batch["toxic"]], ["words", "toxic"])
+
+    sample = stored(sample.mapInArrow(words, "words array<string>, toxic double"))
+    seen = sample.select(F.explode("words").alias("word"), "toxic").groupBy("word").agg(
         F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")
     ).persist()
     total = seen.where("word = ''").first()
@@ -227,16 +263,15 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     rarer = sorted({r.word for r in telling.select("word").collect()} - set(landmarks))
 
     def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = Nearness(rarer, least=CLOSE)
         for batch in batches:
-            if batch.num_rows:
-                yield batch.filter(pa.array(model.kernel(batch["word"].to_pylist()).any(axis=1)))
+            nearness = Nearness(rarer, least=CLOSE)
+            nearness.learn(set(batch["word"].to_pylist()))
+            yield pa.RecordBatch.from_arrays([pa.array(list(nearness.near), pa.string())], ["word"])
 
     model = fit(sample, landmarks)
     if rarer:
         ordinary = [r.word for r in seen_words.where(is_ordinary).select("word").mapInArrow(alike, "word string").collect()]
-        unexplained = sample.where(toxicity(model) < THRESHOLD)
-        model.rarer = fit(unexplained, rarer, ordinary, CLOSE)
+        model.rarer = fit(sample, rarer, ordinary, CLOSE, explained=model)
     seen.unpersist()
     return model
 
