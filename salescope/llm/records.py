@@ -3,9 +3,10 @@
 A record frames one sequence by its length and checksums:
 
     length of the data (unsigned 64 bits), masked CRC-32 of those 8 bytes,
-    the token ids (unsigned 32 bits each), masked CRC-32 of the ids
+    the data, masked CRC-32 of the data
 
-All numbers are little-endian.  A separate index, a Parquet table, says where
+The data is one byte that tells how many bytes an id has, 2 where all ids of the
+sequence fit and 4 elsewhere, and then the ids.  All numbers are little-endian.  A separate index, a Parquet table, says where
 each document's record lies, so that a reader can take records in any order.
 """
 
@@ -39,13 +40,15 @@ def masked(checksum: int) -> int:
     return ((checksum >> 15 | checksum << 17) + 0xA282EAD8) & 0xFFFFFFFF
 
 
-def frame(ids: bytes) -> bytes:
-    length = struct.pack("<Q", len(ids))
-    return b"".join((length, struct.pack("<I", masked(zlib.crc32(length))), ids, struct.pack("<I", masked(zlib.crc32(ids)))))
+def frame(ids: np.ndarray) -> bytes:
+    width = 2 if ids.max(initial=0) < 2**16 else 4
+    data = bytes([width]) + ids.astype(f"<u{width}").tobytes()
+    length = struct.pack("<Q", len(data))
+    return b"".join((length, struct.pack("<I", masked(zlib.crc32(length))), data, struct.pack("<I", masked(zlib.crc32(data)))))
 
 
-def read_record(file: io.BufferedReader) -> bytes:
-    """Ids of the record that starts at the file's position; raises if it is damaged."""
+def read_record(file: io.BufferedReader) -> np.ndarray:
+    """Ids (32 bits each) of the record that starts at the file's position; raises if it is damaged."""
     head = file.read(12)
     if len(head) < 12 or struct.unpack("<I", head[8:])[0] != masked(zlib.crc32(head[:8])):
         raise ValueError("damaged record length")
@@ -53,20 +56,21 @@ def read_record(file: io.BufferedReader) -> bytes:
     data = file.read(size + 4)
     if len(data) < size + 4 or struct.unpack("<I", data[size:])[0] != masked(zlib.crc32(data[:size])):
         raise ValueError("damaged record data")
-    return data[:size]
+    return np.frombuffer(data, f"<u{data[0]}", offset=1, count=(size - 1) // data[0]).astype("<u4")
 
 
 def open_store(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path) if ":" in path.split("/")[0] else (fs.LocalFileSystem(), path)
 
 
-def write_records(sequences: DataFrame, folder: str) -> DataFrame:
-    """Write ``sequences`` (doc_id, token_ids) to record files in ``folder``, in
-    the order and partitions they have, and return the stored index: part,
-    position in the part, doc_id, file, offset and n_tokens.
+def write_records(sequences: DataFrame, folder: str, end: int = END_OF_TEXT) -> DataFrame:
+    """Write ``sequences`` (doc_id, token_ids), each with the id ``end`` after it,
+    to record files in ``folder``, in the order and partitions they have, and
+    return the stored index: part, position in the part, doc_id, file, offset and
+    n_tokens.
 
     Every attempt of a task writes a file of its own, and the index names only
-    those of attempts that succeeded.  Null ``token_ids`` make an empty record;
+    those of attempts that succeeded.  Null ``token_ids`` have only the end;
     an empty table makes an empty index; other columns are ignored.
     """
     store, root = open_store(folder)
@@ -81,10 +85,10 @@ def write_records(sequences: DataFrame, folder: str) -> DataFrame:
             file = file or store.open_output_stream(f"{root}/{name}")
             offsets, counts = [], []
             for ids in batch["token_ids"]:
-                values = np.empty(0, "<u4") if ids.values is None else ids.values.to_numpy(zero_copy_only=False).astype("<u4")
+                values = np.append(np.empty(0, np.int32) if ids.values is None else ids.values.to_numpy(), np.int32(end))
                 offsets.append(offset)
                 counts.append(len(values))
-                offset += file.write(frame(values.tobytes()))
+                offset += file.write(frame(values))
             n = batch.num_rows
             yield pa.RecordBatch.from_arrays(
                 [
@@ -108,7 +112,7 @@ def write_records(sequences: DataFrame, folder: str) -> DataFrame:
 
 def read_records(index: DataFrame, folder: str) -> DataFrame:
     """The index rows given, in their order, each with its ``data``: the ids of
-    its record as bytes, read from the files in ``folder`` and checked."""
+    its record, 32 bits each, read from the files in ``folder`` and checked."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = open_store(folder)
@@ -120,7 +124,7 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                     if wanted != name:
                         name, file = wanted, io.BufferedReader(store.open_input_file(f"{root}/{wanted}"), 2**20)
                     file.seek(offset)
-                    data.append(read_record(file))
+                    data.append(read_record(file).tobytes())
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(data, pa.binary())], [*batch.schema.names, "data"])
 
     return index.mapInArrow(read, T.StructType([*index.schema, T.StructField("data", T.BinaryType())]))
@@ -137,9 +141,7 @@ def write_documents(docs: DataFrame, tokenizer_path: str, folder: str, partition
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("mark"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ordered = texts.repartitionByRange(size // partition_bytes + 1, "doc_id", "mark").sortWithinPartitions("doc_id", "mark")
-    encoded = encode_documents(ordered, tokenizer_path, decode=False)
-    ended = encoded.select("doc_id", F.concat("token_ids", F.array(F.lit(END_OF_TEXT))).alias("token_ids"))
-    index = write_records(ended, folder)
+    index = write_records(encode_documents(ordered, tokenizer_path, decode=False), folder)
 
     parts = index.groupBy("part").agg(F.sum("n_tokens").alias("n"))
     before = parts.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))  # a row per file
