@@ -32,6 +32,8 @@ NEAR = 0.4  # words less alike than this count as unrelated
 CLOSE = 0.6  # the same for rarer insults, which ordinary words of their language resemble
 ORDINARY = 0.6  # words of clean documents, unless more of the documents that hold them are toxic
 
+SKETCH = 5  # hashes of words that tell copies among the training documents
+
 _EDGES = string.whitespace + string.punctuation
 _INNER = re.compile(r"[\W\d_]+")
 _SPACED = re.compile(r"(?<![^\W_])[^\W_](?:[\W_]{1,3}[^\W_]){2,}(?![^\W_])")  # single letters in a row
@@ -98,9 +100,12 @@ class Nearness:
 
     def __init__(self, landmarks: list[str], ordinary: Sequence[str] = (), least: float = NEAR):
         row, bucket, weight = subsequences(landmarks)
-        self.table = np.zeros((_BUCKETS, len(landmarks)), np.float32)
-        self.table[bucket, row] = weight
-        self.most = self.table.max(axis=1)
+        used, line = np.unique(bucket, return_inverse=True)
+        self.table = np.zeros((len(used) + 1, len(landmarks)), np.float32)  # the last line is for all other subsequences
+        self.table[line, row] = weight
+        self.line = np.full(_BUCKETS, len(used), np.int32)
+        self.line[used] = np.arange(len(used))
+        self.most = self.table.max(axis=1)[self.line]
         self.ordinary, self.least = set(ordinary), least
         self.forget()
 
@@ -119,7 +124,9 @@ class Nearness:
     def kernel(self, words: list[str]) -> np.ndarray:
         row, bucket, weight = subsequences(words)
         starts = np.searchsorted(row, np.arange(len(words)))
-        out = np.add.reduceat(self.table[bucket] * weight[:, None], starts) if words else np.zeros((0, self.table.shape[1]))
+        shares = self.table[self.line[bucket]]
+        shares *= weight[:, None]
+        out = np.add.reduceat(shares, starts) if words else shares
         return np.where(out >= self.least, out, 0)
 
     def learn(self, words: set[str]) -> None:
@@ -127,8 +134,8 @@ class Nearness:
         new = list(words - self.seen)
         for start in range(0, len(new), 8192):
             maybe = self.possible(new[start : start + 8192])
-            for part in range(0, len(maybe), 512):
-                block = maybe[part : part + 512]
+            for part in range(0, len(maybe), 128):
+                block = maybe[part : part + 128]
                 self.near.update((word, value) for word, value in zip(block, self.kernel(block)) if value.any())
         self.seen.update(new)
 
@@ -238,7 +245,11 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
                 found = [["", *split_words(text.as_py())] for text in batch["text"]]  # the empty word counts documents
                 yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.string())), batch["toxic"]], ["words", "toxic"])
 
-    sample = stored(sample.mapInArrow(words, "words array<string>, toxic double"))
+    # Copies of a toxic text would make all its words look telling: of texts that
+    # share the smallest hashes of their words, one counts.
+    split = sample.mapInArrow(words, "words array<string>, toxic double")
+    sketch = F.slice(F.array_sort(F.transform("words", lambda word: F.xxhash64(word))), 1, SKETCH)
+    sample = stored(split.groupBy(sketch).agg(F.max(F.struct("toxic", F.array_sort("words").alias("words"))).alias("one")).select("one.*"))
     seen = sample.select(F.explode("words").alias("word"), "toxic").groupBy("word").agg(
         F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")
     ).persist()
@@ -263,8 +274,9 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     rarer = sorted({r.word for r in telling.select("word").collect()} - set(landmarks))
 
     def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nearness = Nearness(rarer, least=CLOSE)
         for batch in batches:
-            nearness = Nearness(rarer, least=CLOSE)
+            nearness.forget()
             nearness.learn(set(batch["word"].to_pylist()))
             yield pa.RecordBatch.from_arrays([pa.array(list(nearness.near), pa.string())], ["word"])
 
