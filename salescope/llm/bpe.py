@@ -10,7 +10,6 @@ of both sides are certain to agree with those of the whole text.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -21,9 +20,9 @@ from pyspark.sql import functions as F
 
 CUT_BITS = 9  # a cut every 512 characters on average
 REMEMBERED = 20_000  # chunks remembered in each Python worker, at most
-REMEMBERED_WORDS = 500_000  # words remembered there, at most
+REMEMBERED_WORDS = 500_000  # words remembered there; later ones are encoded whenever they occur
 PROBE = "One, two's <three> 4.5! \n six"  # encoding it shows where a tokenizer splits
-_ENDING = re.compile(r"(?<=[^\W_])([.,!?;:]) ")
+ENDINGS = ".,!?;:"
 
 
 def cut_points(text: str) -> list[int]:
@@ -59,8 +58,7 @@ def pieces(text: str) -> Iterator[str]:
 
 
 def split_words(piece: str) -> list[str]:
-    """Parts of ``piece`` that tokens never span: words, and the sign that ends one."""
-    return _ENDING.sub(r" \1 ", piece.replace("\n", " ") + " ").split(" ")
+    return piece.replace("\n", " ").split(" ")
 
 
 class ChunkEncoder:
@@ -82,30 +80,39 @@ class ChunkEncoder:
         self.tokens = {i: token for token, i in self.tokenizer.get_vocab(with_added_tokens=True).items()}
         self.words: dict[str, bytes] = {"": b""}  # 32-bit ids
         self.chunks: dict[str, bytes] = {}
-        if self._ids(PROBE) != [i for word in split_words(PROBE) for i in self._ids(word)]:
+        if self.encode([PROBE])[0].tolist() != self._ids(PROBE):
             raise ValueError("the tokenizer does not split words at white space")
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def learn(self, words: list[str]) -> None:
-        """Encode new words in one call; where a token starts tells its word."""
-        encoding = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
-        starts = np.fromiter((start for start, _ in encoding.offsets), np.int64)
-        ends = 4 * np.searchsorted(starts, np.cumsum([len(word) + 1 for word in words]))
-        ids = np.array(encoding.ids, np.int32).tobytes()
-        self.words.update(zip(words, map(ids.__getitem__, map(slice, [0, *ends[:-1].tolist()], ends.tolist()))))
+        """Encode new words in one call; where a token starts tells its word.
+        The sign that ends a word has tokens of its own."""
+        ended = {word: word[:-1] for word in words if word[-1] in ENDINGS and word[-2:-1].isalnum()}
+        parts = {ended.get(word, word) for word in words}.union(ENDINGS if ended else ())
+        new = [part for part in parts if part not in self.words]
+        if new:
+            encoding = self.tokenizer.encode(" ".join(new), add_special_tokens=False)
+            starts = next(zip(*encoding.offsets), ())
+            ends = (4 * np.searchsorted(starts, np.cumsum([len(part) + 1 for part in new]))).tolist()
+            ids = np.array(encoding.ids, np.int32).tobytes()
+            self.words.update(zip(new, map(ids.__getitem__, map(slice, [0, *ends[:-1]], ends))))
+        self.words.update((word, self.words[stem] + self.words[word[-1]]) for word, stem in ended.items())
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text."""
-        if len(self.words) > REMEMBERED_WORDS:
-            self.words = {"": b""}
         if len(self.chunks) > REMEMBERED:
             self.chunks = {}
         cut = [list(pieces(text)) for text in texts]
         new = {piece: split_words(piece) for split in cut for piece in split if piece not in self.chunks}
-        self.learn([word for word in set().union(*new.values()) if word not in self.words])
+        full = len(self.words) > REMEMBERED_WORDS
+        unseen = [word for word in set().union(*new.values()) if word not in self.words]
+        self.learn(unseen)
         self.chunks.update((piece, b"".join(map(self.words.__getitem__, split))) for piece, split in new.items())
+        if full:  # what was seen first is mostly what is frequent, so that stays
+            for word in unseen:
+                del self.words[word]
         return [np.frombuffer(b"".join(map(self.chunks.__getitem__, split)), np.int32) for split in cut]
 
     def decode(self, ids: np.ndarray) -> str:
