@@ -13,7 +13,6 @@ Link-cut trees keep the segments, so even "na na na ..." takes few steps a word.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
