@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.functions.calendar import sale_date
-from salescope.plans.corrections import FIELDS, apply_effects, correction_effects
+from salescope.plans.corrections import apply_effects, correction_effects
 from salescope.plans.ingest import CLEAN_SALES_CTE, RAW_COLUMNS, clean_from_kept, latest_versions
 from salescope.sources.schemas import RETAIL_TRANSACTIONS, TRANSACTION_CORRECTIONS
 from salescope.sources.snapshots import SnapshotStore
