@@ -1,21 +1,22 @@
 """Removal of long passages that occur earlier in the corpus.
 
 A byte goes if a string of ``length`` bytes that covers it also starts earlier.
-The corpus is put in order and cut into blocks, and every suffix is compared by
-its first ``length`` bytes, without ever holding more than a block or one
-sorted bucket in memory:
-
-1. Cover samples.  Positions whose remainder modulo 57 lies in a difference
-   cover are named by the bytes that follow them.  Any two equal strings have
-   samples at the same distance from their starts, so a string none of whose
-   samples recurs is unique and needs no sorting.
-2. Buckets.  The suffixes left are dealt into buckets by a key of their first
-   ``length`` bytes.  Sorting a bucket puts equal strings side by side and
-   tells which block has the earliest.
-3. Blocks then mark what occurred in earlier blocks or earlier in themselves.
-
-Each block sends a key once however often it holds it, so no string, however
-common, makes more rows than there are blocks.
+The corpus is put in order and cut into blocks, and strings are sorted in
+buckets, without ever holding more than a block in memory:
+
+1. Samples.  A string's sample is the shorter string with the smallest key
+   among the 57 that begin in its first 57 places.  Equal strings have equal
+   samples, and neighbouring strings mostly share theirs.  A block names each
+   of its samples once, with the sum of the keys of the strings that have it.
+2. Long ties.  Sorting the names tells which samples other blocks have too.
+   Where an earlier block has the same sum, all strings of the sample occur
+   there, so a long copied passage is settled without comparing its strings.
+3. Buckets.  Only the strings left, mostly at the edges of copied passages,
+   are dealt into buckets by their samples and sorted one by one.
+4. Blocks then mark what occurred in earlier blocks or earlier in themselves.
+
+Each block sends a sample or string once however often it holds it, so none,
+however common, makes more rows than there are blocks.
 """
 
 from __future__ import annotations
@@ -34,31 +35,41 @@ from salescope.operators.lineage import stored
 LENGTH = 100
 BLOCK_BYTES = 4 * 2**20
 BUCKETS = 2**12
-PERIOD = 57
-COVER = (0, 1, 3, 13, 32, 36, 43, 52)  # every remainder modulo 57 is a difference of two of these
-
-
-def window_keys(text: np.ndarray, length: int) -> np.ndarray:
-    """A 64-bit key for each run of ``length`` bytes, built from runs of 1, 2, 4, ... bytes."""
-    count = max(0, len(text) - length + 1)
-
-    def joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        keys = left * np.uint64(0x9E3779B97F4A7C15) + right
-        keys ^= keys >> np.uint64(29)
-        keys *= np.uint64(0xBF58476D1CE4E5B9)
-        keys ^= keys >> np.uint64(32)
-        return keys
-
-    run, size, keys, done = text.astype(np.uint64) + np.uint64(1), 1, None, 0
-    while count:
-        if length & size:
-            part = run[done : done + count]
-            keys = part if keys is None else joined(keys, part)
-            done += size
-        if 2 * size > length:
+SPREAD = 57  # places in a string where its sample may begin
+PIECE = 2**15  # bytes whose keys are computed together, so that they stay in the processor's cache
+
+
+def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    keys = left * np.uint64(0x9E3779B97F4A7C15)
+    keys += right
+    keys ^= keys >> np.uint64(29)
+    keys *= np.uint64(0xBF58476D1CE4E5B9)
+    keys ^= keys >> np.uint64(32)
+    return keys
+
+
+def window_keys(text: np.ndarray, sizes: tuple[int, ...]) -> list[np.ndarray]:
+    """For each size, a 64-bit key of each run of so many bytes, built from runs of 1, 2, 4, ... bytes."""
+    run, width = text.astype(np.uint64) + np.uint64(1), 1
+    keys, done = [None] * len(sizes), [0] * len(sizes)
+    while True:
+        for i, size in enumerate(sizes):
+            if size & width:
+                part = run[done[i] : done[i] + len(text) - size + 1]
+                keys[i] = part if keys[i] is None else _joined(keys[i], part)
+                done[i] += width
+        if 2 * width > max(sizes):
             return keys
-        run, size = joined(run[:-size], run[size:]), 2 * size
-    return np.empty(0, np.uint64)
+        run, width = _joined(run[:-width], run[width:]), 2 * width
+
+
+def smallest_within(keys: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of each ``width`` consecutive keys."""
+    span = 1
+    while 2 * span <= width:
+        keys, span = np.minimum(keys[:-span], keys[span:]), 2 * span
+    rest = width - span
+    return np.minimum(keys[: len(keys) - rest], keys[rest:])
 
 
 def starts_within(ends: np.ndarray, length: int) -> np.ndarray:
@@ -68,38 +79,75 @@ def starts_within(ends: np.ndarray, length: int) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(begins - np.cumsum(sizes) + sizes, sizes)
 
 
-def cover_samples(text: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of a block's cover samples, and their names of 44 bits.  Two
-    samples may share a name; that only leaves more suffixes to sort."""
-    size = length - PERIOD + 1
-    at = starts_within(ends, size)
-    at = at[np.isin(np.arange(PERIOD), COVER)[at % PERIOD]]
-    return at, window_keys(text, size)[at] >> np.uint64(20)
-
-
-def open_suffixes(text: np.ndarray, ends: np.ndarray, recurring: np.ndarray, length: int) -> np.ndarray:
-    """Keys of the strings that have a sample recurring in this or another block."""
-    at, names = cover_samples(text, ends, length)
-    _, which, counts = np.unique(names, return_inverse=True, return_counts=True)
-    at = at[(counts[which] > 1) | np.isin(names, recurring)]
-    change = np.zeros(len(text) + 1, np.int32)
-    np.add.at(change, np.maximum(at - PERIOD + 1, 0), 1)
-    np.add.at(change, at + 1, -1)
-    starts = starts_within(ends, length)
-    return np.unique(window_keys(text, length)[starts[np.cumsum(change)[starts] > 0]])
-
-
-def repeated_bytes(text: np.ndarray, ends: np.ndarray, earlier: np.ndarray, length: int) -> np.ndarray:
-    """Marks the bytes covered by a string found in earlier blocks or earlier in this one."""
-    starts = starts_within(ends, length)
-    keys = window_keys(text, length)[starts]
-    repeat = np.ones(len(keys), bool)
-    repeat[np.unique(keys, return_index=True)[1]] = False
-    at = starts[repeat | np.isin(keys, earlier)]
-    change = np.zeros(len(text) + 1, np.int32)
-    change[at] += 1
-    np.add.at(change, at + length, -1)
-    return np.cumsum(change[:-1]) > 0
+class Strings:
+    """The strings of a block, in stretches of neighbours that share one sample.
+
+    ``starts`` and ``keys`` hold a string each; ``first``, ``size`` and
+    ``names`` hold a stretch each.  Equal strings lie in different stretches
+    of one name.
+    """
+
+    def __init__(self, text: np.ndarray, ends: np.ndarray, length: int):
+        self.length, self.n_bytes = length, len(text)
+        count = max(0, len(text) - length + 1)
+        keys, names, fresh = np.empty(count, np.uint64), np.empty(count, np.uint64), np.ones(count + 1, bool)
+        for a in range(0, count, PIECE):
+            b = min(a + PIECE, count)
+            keys[a:b], samples = window_keys(text[a : b + length - 1], (length, length - SPREAD + 1))
+            names[a:b] = smallest_within(samples, SPREAD)
+            fresh[a + 1 : b + 1] = samples[: b - a] == names[a:b]  # the next string lacks this one's sample
+        fresh[1:count] |= names[1:] != names[:-1]
+        self.starts = starts_within(ends, length)
+        self.keys = keys[self.starts]
+        fresh = fresh[self.starts]
+        fresh[1:] |= np.diff(self.starts) > 1
+        fresh[:1] = True
+        self.first = np.flatnonzero(fresh)
+        self.size = np.diff(np.append(self.first, len(self.starts)))
+        self.names = names[self.starts[self.first]] >> np.uint64(20)
+
+    def of(self, stretches: np.ndarray) -> np.ndarray:
+        """Numbers of the strings in the marked stretches."""
+        return np.flatnonzero(np.repeat(stretches, self.size))
+
+    def samples(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each name once, in order, with the sum of its different stretches."""
+        if not len(self.first):
+            return self.names, self.names
+        sums = np.add.reduceat(self.keys, self.first)
+        names, sums = _distinct(self.names, sums)
+        first = np.flatnonzero(np.append(True, names[1:] != names[:-1]))
+        return names[first], np.add.reduceat(sums, first)
+
+    def undecided(self, names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Names and keys of the different strings that have one of these samples."""
+        stretches = np.isin(self.names, names)
+        return _distinct(np.repeat(self.names[stretches], self.size[stretches]), self.keys[self.of(stretches)])
+
+    def repeated_bytes(self, settled: np.ndarray, undecided: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+        """Marks the bytes covered by strings with a settled sample, by those
+        with an undecided one whose key is in ``earlier``, and by those found
+        earlier in this block."""
+        whole = self.of(np.isin(self.names, settled))
+        sought = self.of(np.isin(self.names, undecided)) if len(earlier) else whole[:0]
+        _, which, counts = np.unique(self.names, return_inverse=True, return_counts=True)
+        local = self.of(counts[which] > 1)
+        repeat = np.ones(len(local), bool)
+        repeat[np.unique(self.keys[local], return_index=True)[1]] = False
+        at = np.zeros(self.n_bytes + 1, np.int32)
+        at[self.starts[np.concatenate([whole, local[repeat], sought[np.isin(self.keys[sought], earlier)]])]] = 1
+        change = at.copy()
+        change[self.length :] -= at[: -self.length]
+        return np.cumsum(change[:-1]) > 0
+
+
+def _distinct(names: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different pairs, in order."""
+    order = np.lexsort((keys, names))
+    names, keys = names[order], keys[order]
+    new = np.ones(len(names), bool)
+    new[1:] = (names[1:] != names[:-1]) | (keys[1:] != keys[:-1])
+    return names[new], keys[new]
 
 
 def corpus_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
@@ -142,37 +190,37 @@ def corpus_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
     )
 
 
-def _each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, np.ndarray, np.ndarray, np.ndarray]]:
-    """Row, bytes, document ends and known keys of each block."""
+def _each_block(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[dict, np.ndarray, Strings]]:
+    """Row, bytes and strings of each block."""
     for batch in batches:
         for i in range(batch.num_rows):
             row = {name: batch[name][i] for name in batch.schema.names}
-            known = row["known"].values if "known" in row else None
-            known = np.empty(0, np.int64) if known is None else known.to_numpy()
             ends = row["ends"].values.to_numpy()
-            text = pa.decompress(row["text"].as_buffer(), int(ends[-1]), "zstd")
-            yield row, np.frombuffer(text, np.uint8), ends, known.view(np.uint64)
+            text = np.frombuffer(pa.decompress(row["text"].as_buffer(), int(ends[-1]), "zstd"), np.uint8)
+            yield row, text, Strings(text, ends, length)
 
 
-def _dealt(block: pa.Scalar, buckets: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
-    """A row per bucket with the keys a block has there; ``buckets`` is sorted."""
-    ends = np.searchsorted(buckets, np.arange(BUCKETS + 1)).astype(np.int32)
-    rows = pa.RecordBatch.from_arrays(
-        [pa.array(np.full(BUCKETS, block.as_py())), pa.array(np.arange(BUCKETS)), pa.ListArray.from_arrays(pa.array(ends), pa.array(keys))],
-        ["block", "bucket", "keys"],
-    )
-    return rows.filter(pa.array(np.diff(ends) > 0))
+def _listed(values: pa.Scalar) -> np.ndarray:
+    return np.empty(0, np.uint64) if values.values is None else values.values.to_numpy().view(np.uint64)
 
 
-def _sorted_buckets(dealt: DataFrame) -> tuple[DataFrame, Window]:
-    """One row per block and key, and the window over the blocks that share a key."""
-    rows = dealt.repartition("bucket").select("block", "bucket", F.explode("keys").alias("key"))
-    return rows, Window.partitionBy("bucket", "key")
+DEALT = "block bigint, bucket bigint, names array<int>, keys array<bigint>"
 
 
-def _with_known(blocks: DataFrame, keys: DataFrame) -> DataFrame:
-    """Blocks with the keys that concern them; a block has at most one per byte."""
-    return blocks.join(keys.groupBy("block").agg(F.collect_list("key").alias("known")), "block", "left")
+def _dealt(block: pa.Scalar, names: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
+    """A row per bucket with the names and keys a block has there; ``names`` is sorted."""
+    ends = pa.array(np.searchsorted(names >> np.uint64(32), np.arange(BUCKETS + 1, dtype=np.uint64)).astype(np.int32))
+    lists = [pa.ListArray.from_arrays(ends, pa.array(v)) for v in (names.astype(np.uint32).view(np.int32), keys.view(np.int64))]
+    rows = pa.RecordBatch.from_arrays(
+        [pa.array(np.full(BUCKETS, block.as_py())), pa.array(np.arange(BUCKETS)), *lists], ["block", "bucket", "names", "keys"]
+    )
+    return rows.filter(pa.array(np.diff(ends.to_numpy()) > 0))
+
+
+def _in_buckets(dealt: DataFrame) -> DataFrame:
+    """One row per block, name and key, with the first block that has the same name and key."""
+    rows = dealt.repartition("bucket").select("block", "bucket", F.inline(F.arrays_zip("names", "keys")).alias("name", "key"))
+    return rows.withColumn("first", F.min("block").over(Window.partitionBy("bucket", "name", "key")))
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -183,28 +231,28 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, block_bytes: int = BL
     Strings are judged on the texts as given, and none crosses documents.
     "Earlier" means a smaller doc_id, null first, or an earlier place in the
     same text; rows that share a doc_id are ordered by their texts, and of
-    fully repeated rows one counts as the first.  Null texts are empty; other
-    columns are ignored.  ``length`` is at least 64.
+    fully repeated rows one counts as the first.  Null texts are empty, an
+    empty table gives an empty result, and other columns are ignored.
+    ``length`` is at least 64.
 
-    Strings are compared by 64-bit keys: of n different ones, about
-    n^2 / 2^65 pairs are taken for equal.
+    Strings of different blocks count as equal if a key of 64 bits and the 44
+    bits of their sample's name agree, strings of one block if the key does.
     """
-    if length < PERIOD + 7:
-        raise ValueError(f"length must be at least {PERIOD + 7}")
+    if length < SPREAD + 7:
+        raise ValueError(f"length must be at least {SPREAD + 7}")
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row, text, ends, _ in _each_block(batches):
-            names = np.unique(cover_samples(text, ends, length)[1])
-            yield _dealt(row["block"], names >> np.uint64(32), names.astype(np.uint32).view(np.int32))
+        for row, _, strings in _each_block(batches, length):
+            yield _dealt(row["block"], *strings.samples())
 
-    def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row, text, ends, known in _each_block(batches):
-            keys = open_suffixes(text, ends, known, length)
-            yield _dealt(row["block"], keys >> np.uint64(52), keys.view(np.int64))
+    def undecided(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, _, strings in _each_block(batches, length):
+            yield _dealt(row["block"], *strings.undecided(_listed(row["open"])))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row, text, ends, known in _each_block(batches):
-            gone = repeated_bytes(text, ends, known, length)
+        for row, text, strings in _each_block(batches, length):
+            gone = strings.repeated_bytes(*(_listed(row[name]) for name in ("settled", "open", "earlier")))
+            ends = row["ends"].values.to_numpy()
             for doc_id, begin, end in zip(row["doc_ids"], np.concatenate([[0], ends[:-1]]), ends):
                 marks = gone[begin:end]
                 edges = np.flatnonzero(np.diff(np.concatenate([[0], marks.astype(np.int8), [0]])))
@@ -221,12 +269,21 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, block_bytes: int = BL
 
     blocks = stored(corpus_blocks(docs, block_bytes))
     texts = blocks.select("block", "ends", "text")
-    names, same = _sorted_buckets(texts.mapInArrow(sample, "block bigint, bucket bigint, keys array<int>"))
-    whole = F.shiftleft("bucket", 32).bitwiseOR(F.col("key").cast("bigint").bitwiseAND(F.lit(2**32 - 1)))
-    recurring = names.withColumn("blocks", F.count("block").over(same)).where("blocks > 1").select("block", whole.alias("key"))
-    keys, same = _sorted_buckets(_with_known(texts, recurring).mapInArrow(suffixes, "block bigint, bucket bigint, keys array<bigint>"))
-    earlier = keys.withColumn("first", F.min("block").over(same)).where("block > first")
-    return _with_known(blocks, earlier).mapInArrow(
+
+    same = Window.partitionBy("bucket", "name")
+    names = _in_buckets(texts.mapInArrow(sample, DEALT)).withColumn("differ", F.min("key").over(same) != F.max("key").over(same))
+    name = F.shiftleft("bucket", 32).bitwiseOR(F.col("name").cast("bigint").bitwiseAND(F.lit(2**32 - 1)))
+    shared = names.where("differ or block > first").groupBy("block").agg(
+        F.collect_list(F.when(F.col("block") > F.col("first"), name)).alias("settled"),
+        F.collect_list(F.when(F.col("block") == F.col("first"), name)).alias("open"),
+    )
+    shared = stored(shared)
+
+    left = texts.join(shared.select("block", "open").where(F.size("open") > 0), "block")
+    earlier = _in_buckets(left.mapInArrow(undecided, DEALT)).where("block > first")
+    earlier = earlier.groupBy("block").agg(F.collect_list("key").alias("earlier"))
+    known = shared.join(earlier, "block", "left")
+    return blocks.join(known, "block", "left").mapInArrow(
         remove, "doc_id bigint, n_bytes bigint, removed array<struct<first: bigint, after: bigint>>, kept binary"
     )
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from salescope.llm.repeated_passages import COVER, PERIOD, without_repeats
+import numpy as np
+
+from salescope.llm.repeated_passages import Strings, smallest_within, without_repeats
 
 SCHEMA = "doc_id bigint, text string, removed string"
 
@@ -32,8 +34,21 @@ def made_up_rows():
     return rows + [rows[7], rows[7]]
 
 
-def test_cover_has_every_difference():
-    assert {(a - b) % PERIOD for a in COVER for b in COVER} == set(range(PERIOD))
+def test_smallest_within():
+    keys = np.random.default_rng(3).integers(0, 50, 300)
+    for width in (1, 2, 57, 64):
+        assert smallest_within(keys, width).tolist() == [keys[i : i + width].min() for i in range(301 - width)]
+
+
+def test_equal_strings_share_a_sample_but_no_stretch():
+    data = b"".join((text or "").encode() for _, text, _ in made_up_rows())
+    strings = Strings(np.frombuffer(data, np.uint8), np.array([len(data)]), 100)
+    seen = {}
+    stretch = np.repeat(np.arange(len(strings.first)), strings.size)
+    for start, number in zip(strings.starts, stretch):
+        name, numbers = seen.setdefault(data[start : start + 100], (strings.names[number], set()))
+        assert strings.names[number] == name and number not in numbers
+        numbers.add(number)
 
 
 def test_matches_direct_search(spark):
