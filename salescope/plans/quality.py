@@ -6,7 +6,7 @@ pass (or a pass per master table for reference checks), with small results.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescope.functions.calendar import in_sales_period, month_start
@@ -178,6 +178,93 @@ _REGS = ", ".join(f"'{c}'" for c in CANONICAL_REGIONS)
 _REGS_LOWER = ", ".join(f"'{c.lower()}'" for c in CANONICAL_REGIONS)
 
 
+DRIFT_TEXTS = ("category", "region", "payment_method", "customer_segment")
+DRIFT_NUMBERS = ("quantity", "unit_price", "discount")
+
+
+def source_feed_drift(raw: DataFrame, batches: DataFrame) -> DataFrame:
+    """How far the content of each source's rows moved from one month to the
+    next, per column, between 0 (same shares) and 1 (nothing in common).
+
+    Text columns compare the shares of their values as delivered, number
+    columns the shares of rows at or below each value; NULL is a value, below
+    all numbers.  Rows are counted per value before any shuffle.  The running
+    counts of a number column go by spans of ten and then within them, so that
+    no column's values are all sorted in one task.
+    """
+    number = "decimal(21,2)"
+    missing = F.lit(None)
+
+    def cell(name, text, value):
+        return F.struct(F.lit(name).alias("column_name"), text.cast("string").alias("text"), value.cast(number).alias("number"))
+
+    values = [cell(c, F.col(c), missing) for c in DRIFT_TEXTS] + [cell(c, missing, F.col(c)) for c in DRIFT_NUMBERS]
+    rows = raw.join(batches.select("batch_id", "source"), "batch_id", "left").withColumn("month_start", month_start("ingested_at"))
+    counts = rows.select("source", "month_start", F.inline(F.array(*values)))
+    counts = counts.groupBy("source", "month_start", "column_name", "text", "number").agg(F.count(F.lit(1)).alias("n"))
+    # Each count serves its own month and, as the month before, the next one.
+    none = F.lit(0).cast("bigint")
+    sides = F.array(
+        F.struct(F.col("month_start"), F.col("n").alias("now"), none.alias("before")),
+        F.struct(F.add_months("month_start", 1).alias("month_start"), none.alias("now"), F.col("n").alias("before")),
+    )
+    column = ["source", "month_start", "column_name"]
+    span = F.coalesce(F.floor(F.col("number") / 10), F.lit(-(2**62))).alias("span")
+    both = counts.select("source", "column_name", "text", "number", span, F.inline(sides))
+    both = both.groupBy(*column, "span", "text", "number").agg(F.sum("now").alias("now"), F.sum("before").alias("before"))
+
+    spans = both.groupBy(*column, "span").agg(F.sum("now").alias("_now"), F.sum("before").alias("_before"))
+    whole = Window.partitionBy(*column)
+    earlier = whole.orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.select(
+        *[F.col(c).alias(f"_{c}") for c in (*column, "span")],
+        F.sum("_now").over(whole).alias("rows"),
+        F.sum("_before").over(whole).alias("prior_rows"),
+        F.coalesce(F.sum("_now").over(earlier), F.lit(0)).alias("now_below"),
+        F.coalesce(F.sum("_before").over(earlier), F.lit(0)).alias("before_below"),
+    ).where("rows > 0 AND prior_rows > 0")
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in (*column, "span")]
+    within = Window.partitionBy(*column, "span").orderBy("number").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    running = both.withColumn("now_within", F.sum("now").over(within)).withColumn("before_within", F.sum("before").over(within))
+    gaps = running.join(spans, same)
+
+    def gap(now, before):
+        return F.abs(now / F.col("rows") - before / F.col("prior_rows"))
+
+    by_share = F.sum(gap(F.col("now"), F.col("before"))) / 2
+    by_rank = F.max(gap(F.col("now_below") + F.col("now_within"), F.col("before_below") + F.col("before_within")))
+    drift = F.when(F.col("column_name").isin(*DRIFT_TEXTS), by_share).otherwise(by_rank)
+    found = gaps.groupBy(*column, "rows", "prior_rows").agg(drift.alias("drift"))
+    return found.withColumn("drift", F.when(F.col("drift") < 1e-9, F.lit(0.0)).otherwise(F.least("drift", F.lit(1.0))))
+
+
+# Equivalent SQL (DuckDB), checked by the tests: every pair of months compared value by value.
+SOURCE_FEED_DRIFT_SQL = f"""WITH feed AS (
+    SELECT source, CAST(date_trunc('month', ingested_at) AS DATE) AS m, t.*
+    FROM retail_transactions t LEFT JOIN load_batches b ON b.batch_id = t.batch_id
+), cells AS (
+    {" UNION ALL ".join(f"SELECT source, m, '{c}' AS k, {c} AS txt, CAST(NULL AS DOUBLE) AS num FROM feed" for c in DRIFT_TEXTS)}
+    UNION ALL {" UNION ALL ".join(f"SELECT source, m, '{c}', NULL, coalesce(CAST({c} AS DOUBLE), -1e300) FROM feed" for c in DRIFT_NUMBERS)}
+), months AS (
+    SELECT source, m, count(*) AS n FROM feed GROUP BY ALL
+), pairs AS (
+    SELECT a.source, a.m, b.m AS p, a.n AS rows, b.n AS prior_rows
+    FROM months a JOIN months b ON a.source IS NOT DISTINCT FROM b.source AND b.m = a.m - INTERVAL 1 MONTH
+), shares AS (
+    SELECT p.source, p.m, rows, prior_rows, k, txt, num,
+           count(*) FILTER (WHERE c.m = p.m) / rows - count(*) FILTER (WHERE c.m = p.p) / prior_rows AS d
+    FROM pairs p JOIN cells c ON c.source IS NOT DISTINCT FROM p.source AND c.m IN (p.m, p.p)
+    GROUP BY p.source, p.m, p.p, rows, prior_rows, k, txt, num
+), gaps AS (
+    SELECT *, sum(d) OVER (PARTITION BY source, m, k ORDER BY num) AS below FROM shares
+)
+SELECT source, m AS month_start, k AS column_name, rows, prior_rows,
+       CASE WHEN drift < 1e-9 THEN 0 ELSE drift END AS drift
+FROM (SELECT source, m, k, rows, prior_rows,
+             CASE WHEN k IN {DRIFT_TEXTS} THEN sum(abs(d)) / 2 ELSE max(abs(below)) END AS drift
+      FROM gaps GROUP BY source, m, k, rows, prior_rows)"""
+
+
 def _quality_sql() -> str:
     parts = []
     for c in RAW_COLUMNS:

@@ -15,6 +15,7 @@ from salescope.plans import (
     corrections,
     customers,
     daily_summary,
+    features,
     forecasting,
     ingest,
     insights,
@@ -545,3 +546,14 @@ def warehouse_star_load(spark: SparkSession, base_dir: str, store_root: str | No
     t = RetailTables(spark, base_dir)
     root = store_root or fresh_work_root(spark, "star")
     return warehouse.load_star(spark, load_clean_sales(spark, base_dir), customer_history(spark, base_dir), t.catalog, root)
+
+
+def customer_feature_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly customer features as known at the time, with the outcome that followed."""
+    return features.customer_feature_snapshots(RetailTables(spark, base_dir).transactions, customer_history(spark, base_dir))
+
+
+def source_feed_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each source's feed moved from the month before, per column."""
+    t = RetailTables(spark, base_dir)
+    return quality.source_feed_drift(t.transactions, t.batches)

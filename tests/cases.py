@@ -10,6 +10,7 @@ from salescope.plans import (
     corrections,
     customers,
     daily_summary,
+    features,
     ingest,
     insights,
     loading,
@@ -105,4 +106,6 @@ SQL_CASES = {
     "loyalty_spend_uplift": (q.loyalty_spend_uplift, insights.LOYALTY_SPEND_UPLIFT_SQL),
     "month_close_restatement": (q.month_close_restatement, restatement.MONTH_CLOSE_RESTATEMENT_SQL),
     "daily_sales_summary_refresh": (q.daily_sales_summary_refresh, daily_summary.DAILY_SALES_SUMMARY_REFRESH_SQL),
+    "customer_feature_snapshots": (q.customer_feature_snapshots, features.CUSTOMER_FEATURE_SNAPSHOTS_SQL),
+    "source_feed_drift": (q.source_feed_drift, quality.SOURCE_FEED_DRIFT_SQL),
 }
