@@ -21,6 +21,7 @@ from salescope.plans import (
     insights,
     loading,
     prediction,
+    pricing,
     products,
     quality,
     recommend,
@@ -557,3 +558,8 @@ def source_feed_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     """How far each source's feed moved from the month before, per column."""
     t = RetailTables(spark, base_dir)
     return quality.source_feed_drift(t.transactions, t.batches)
+
+
+def category_price_elasticity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How units sold respond to price, per category."""
+    return pricing.category_price_elasticity(load_clean_sales(spark, base_dir), RetailTables(spark, base_dir).catalog)
