@@ -60,7 +60,7 @@ def summarise(changes: DataFrame) -> DataFrame:
     return totals.where("transactions > 0")
 
 
-def _concerning(stored: DataFrame, ids: DataFrame) -> DataFrame:
+def concerning(stored: DataFrame, ids: DataFrame) -> DataFrame:
     """Stored rows of the sales in ``ids``; their id range lets the scan skip the rest."""
     low, high = ids.agg(F.min("transaction_id"), F.max("transaction_id")).first()
     return stored.where(F.col("transaction_id").between(low, high)).join(ids, "transaction_id", "left_semi")
@@ -82,8 +82,8 @@ def refresh_daily_summary(spark: SparkSession, rows: DataFrame, corrections: Dat
         ids = arrived.select("transaction_id").union(corrections.select("transaction_id")).distinct()
         if ids.isEmpty():
             return daily_summary(spark, store_root)
-        known = _concerning(old_rows, ids).select(*RAW_COLUMNS)
-        known_corrections = _concerning(old_corrections, ids).select(*corrections.columns)
+        known = concerning(old_rows, ids).select(*RAW_COLUMNS)
+        known_corrections = concerning(old_corrections, ids).select(*corrections.columns)
         new_rows = arrived.select(*RAW_COLUMNS).subtract(known)
         new_corrections = corrections.join(known_corrections.select("correction_id"), "correction_id", "left_anti")
         if new_rows.isEmpty() and new_corrections.isEmpty():

@@ -27,6 +27,7 @@ from salescope.plans import (
     recommend,
     report,
     restatement,
+    sale_history,
     sales,
     segmentation,
     trends,
@@ -563,3 +564,11 @@ def source_feed_drift(spark: SparkSession, base_dir: str) -> DataFrame:
 def category_price_elasticity(spark: SparkSession, base_dir: str) -> DataFrame:
     """How units sold respond to price, per category."""
     return pricing.category_price_elasticity(load_clean_sales(spark, base_dir), RetailTables(spark, base_dir).catalog)
+
+
+def sale_version_history(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
+    """Load the dated history of each sale (under ``store_root``, by default a
+    new folder under spark.checkpoint.dir) from the sales and corrections feeds."""
+    t = RetailTables(spark, base_dir)
+    root = store_root or fresh_work_root(spark, "sale_history")
+    return sale_history.load_sale_history(spark, t.transactions, t.corrections, root)

@@ -18,6 +18,7 @@ from salescope.plans import (
     quality,
     report,
     restatement,
+    sale_history,
     sales,
     trends,
 )
@@ -108,4 +109,5 @@ SQL_CASES = {
     "daily_sales_summary_refresh": (q.daily_sales_summary_refresh, daily_summary.DAILY_SALES_SUMMARY_REFRESH_SQL),
     "customer_feature_snapshots": (q.customer_feature_snapshots, features.CUSTOMER_FEATURE_SNAPSHOTS_SQL),
     "source_feed_drift": (q.source_feed_drift, quality.SOURCE_FEED_DRIFT_SQL),
+    "sale_version_history": (q.sale_version_history, sale_history.SALE_VERSION_HISTORY_SQL),
 }

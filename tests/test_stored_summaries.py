@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salescope import queries as q
-from salescope.plans import accounts, daily_summary, ingest, report, warehouse
+from salescope.plans import accounts, daily_summary, ingest, report, sale_history, warehouse
 from salescope.sources.snapshots import PendingSnapshot, SnapshotStore
 from salescope.sources.tables import RetailTables
 from tests.helpers import same_rows
@@ -37,6 +37,23 @@ def test_daily_summary_for_any_split_and_order(spark, request, scratch, folder,
     assert store.latest()[0] == version
 
 
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_sale_history_for_any_split_and_order(spark, request, scratch, folder):
+    t = RetailTables(spark, request.getfixturevalue(folder))
+    rows, feed = t.transactions, t.corrections
+    whole = sale_history.build_sale_history(rows, feed)
+    none = rows.limit(0)
+    sale_history.load_sale_history(spark, none, feed.where("correction_id % 2 = 0"), scratch)  # before any sale
+    sale_history.load_sale_history(spark, rows.where("batch_id % 3 = 1"), feed.limit(0), scratch)
+    sale_history.load_sale_history(spark, rows.where("batch_id % 3 <> 1"), feed.limit(0), scratch)
+    got = sale_history.load_sale_history(spark, none, feed, scratch)
+    assert same_rows(got, whole)
+
+    version = SnapshotStore(spark, scratch).latest()[0]
+    assert same_rows(sale_history.load_sale_history(spark, rows, feed, scratch), whole)
+    assert SnapshotStore(spark, scratch).latest()[0] == version
+
+
 def test_a_refresh_renews_only_days_with_changes(spark, sf001, scratch):
     t = RetailTables(spark, sf001)
     daily_summary.refresh_daily_summary(spark, t.transactions, t.corrections, scratch)
