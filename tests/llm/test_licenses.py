@@ -39,6 +39,12 @@ def test_matches_direct_search(spark):
     assert len(want) > 50 and found == want
 
 
+def test_each_notice_is_told_from_the_others(spark):
+    docs = spark.createDataFrame([(i, f"Copyright. {text}. All else follows.", "x") for i, (_, text) in enumerate(NOTICES)], SCHEMA)
+    found = license_notices(docs, spark.createDataFrame(NOTICES, "license_id string, text string")).collect()
+    assert sorted((r.doc_id, r.license_id) for r in found) == [(i, name) for i, (name, _) in enumerate(NOTICES)]
+
+
 def test_empty_tables(spark):
     notices = spark.createDataFrame(NOTICES, "license_id string, text string")
     docs = spark.createDataFrame([(1, NOTICES[0][1], "x")], SCHEMA)
