@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -75,6 +76,7 @@ def kmeans_centers(points: DataFrame, k: int = 4, seed: int = 42, max_rounds: in
 
     An empty cluster is restarted at the customer farthest from every
     center, so all k clusters have members when there are k distinct points.
+    Centers that still move after ``max_rounds`` raise an error.
     """
     vectors = VectorAssembler(inputCols=list(Z_COLUMNS), outputCol="features").transform(points)
     model = KMeans(k=k, seed=seed, maxIter=100, tol=1e-9, featuresCol="features").fit(vectors)
@@ -84,10 +86,11 @@ def kmeans_centers(points: DataFrame, k: int = 4, seed: int = 42, max_rounds: in
         new = []
         for i in range(len(centers)):
             new.append(means[i] if i in means else _farthest(points, centers))
-        if new == centers:
-            break
+        # Sums in another order differ in their last digits.
+        if np.allclose(new, centers, rtol=0, atol=1e-12):
+            return centers
         centers = new
-    return centers
+    raise RuntimeError(f"the centers still moved after {max_rounds} rounds")
 
 
 def customer_kmeans_segments(sales: DataFrame, k: int = 4, seed: int = 42) -> DataFrame:

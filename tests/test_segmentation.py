@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import math
 
+import pytest
+
 from salescope.plans import ingest, segmentation
 from salescope.sources.tables import RetailTables
 
@@ -28,3 +30,9 @@ def test_kmeans_laws(spark, sf01):
         mean = sum(vals) / n
         sd = math.sqrt(sum((v - mean) ** 2 for v in vals) / (n - 1))
         assert abs(mean) < 1e-9 and abs(sd - 1) < 1e-9
+
+
+def test_centers_that_still_move_raise(spark, sf001):
+    points = segmentation.standardised_rfm(ingest.clean_sales(RetailTables(spark, sf001).transactions))
+    with pytest.raises(RuntimeError):
+        segmentation.kmeans_centers(points, max_rounds=0)
