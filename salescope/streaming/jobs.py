@@ -145,7 +145,7 @@ def windowed_revenue_result(spark: SparkSession, store_root: str) -> DataFrame:
 
 
 def streaming_category_revenue(
-    spark: SparkSession, source_dir: str, store_root: str, checkpoint_dir: str, files_per_trigger: int = 1
+    spark: SparkSession, source_dir: str, store_root: str, checkpoint_dir: str, files_per_trigger: int | None = None
 ) -> DataFrame:
     run_sale_stream(spark, source_dir, store_root, checkpoint_dir, [BY_CATEGORY], files_per_trigger=files_per_trigger)
     return category_revenue_result(spark, store_root)

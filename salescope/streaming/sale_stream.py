@@ -8,8 +8,8 @@ is handled by ``process_batch`` through ``foreachBatch``:
    replay after a restart and nothing happens.
 2. The batch's kept versions (latest per sale within the batch) are appended
    to a shared versions table, partitioned by block of sale ids and by run.
-3. For the sales the batch touches, the preferred version over everything
-   committed so far is found before and after the batch.  Only the id blocks
+3. One grouping of the stored and the new versions by sale finds the
+   preferred version before and after the batch.  Only the id blocks
    the batch touches are read: sale ids rise with sale time and rows arrive
    within weeks, so a batch touches a few recent blocks, not all history.
    Where the preferred version changed, the old version's contribution is
@@ -22,6 +22,10 @@ is handled by ``process_batch`` through ``foreachBatch``:
    are written as one committed snapshot; rows of a run that never committed
    are ignored by every reader.
 
+A micro-batch takes the files that wait up to ``BATCH_BYTES``.  Each one costs
+some twenty small jobs whatever its size, so a backlog of many small files must
+not become as many micro-batches.
+
 Measures are exact decimals and counts, so subtracting a replaced version is
 exact and the final state equals a batch computation over clean sales,
 whatever the batching, arrival order or restarts.
@@ -40,6 +44,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salescope.plans.ingest import (
     RAW_COLUMNS,
+    VERSION_ORDER_COLUMNS,
     clean_from_kept,
     kept_versions,
     latest_versions,
@@ -59,6 +64,8 @@ EPOCH_PART = "last_epoch"
 RUNS_PART = "committed_runs"
 DROPPED_PART = "dropped_late"
 SIGN = "_sign"
+# Compressed Parquet taken at once, about ten million sales.
+BATCH_BYTES = 256 * 2**20
 
 _EPOCH_SCHEMA = T.StructType([T.StructField("epoch", T.LongType(), False)])
 _RUNS_SCHEMA = T.StructType([T.StructField(RUN, T.StringType(), False)])
@@ -169,6 +176,36 @@ def _write_tables(run: PendingSnapshot, store_root: str, kept: DataFrame, live_r
     run.write(MISSING_ID_PART, unkeyed if earlier is None else earlier.union(unkeyed).distinct())
 
 
+def _changed_versions(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Sales whose preferred version is another once ``arrived`` joins ``stored``:
+    that version (``_new``) and the one it replaces (``_old``, NULL if none)."""
+    # The greatest struct is the first in version_order: NULL is the least value in both.
+    version = F.struct(*VERSION_ORDER_COLUMNS).alias("_version")
+    rows = stored.select("transaction_id", version, F.lit(True).alias("_known")).union(
+        arrived.select("transaction_id", version, F.lit(False))
+    )
+    preferred = rows.groupBy("transaction_id").agg(
+        F.max("_version").alias("_new"), F.max(F.when(F.col("_known"), F.col("_version"))).alias("_old")
+    )
+    return preferred.where(~F.col("_new").eqNullSafe(F.col("_old")))
+
+
+def _signed_sales(changed: DataFrame) -> DataFrame:
+    """Clean sales that enter the measures (sign 1) and that leave them (-1)."""
+    added = clean_from_kept(changed.select("transaction_id", "_new.*")).withColumn(SIGN, F.lit(1))
+    replaced = changed.where(F.col("_old").isNotNull()).select("transaction_id", "_old.*")
+    return added.unionByName(clean_from_kept(replaced).withColumn(SIGN, F.lit(-1)))
+
+
+def _update_sums(run: PendingSnapshot, sums: Sequence[RunningSum], changes: DataFrame) -> None:
+    for running in sums:
+        delta = running.project(changes)
+        measures = [c for c in delta.columns if c not in running.keys]
+        old = run.store.read(running.part)
+        merged = delta if old is None else old.unionByName(delta)
+        run.write(running.part, merged.groupBy(*running.keys).agg(*[F.sum(m).alias(m) for m in measures]))
+
+
 def lateness_us() -> F.Column:
     return F.timestamp_diff("MICROSECOND", F.col("transaction_time"), F.col("ingested_at"))
 
@@ -201,43 +238,28 @@ def process_batch(
         run.write(DROPPED_PART, total)
         raw = raw.where(~too_late)
 
+    runs = _committed_runs(store)
     kept = kept_versions(raw).persist()
     try:
         append_blocks(kept, _versions_root(store_root), run.folder)
-        keyed = kept.where(F.col("transaction_id").isNotNull())
-        runs = _committed_runs(store)
-        if runs is None:
-            earlier = spark.createDataFrame([], RETAIL_TRANSACTIONS)
-        else:
-            stored = read_blocks(
-                spark, _versions_root(store_root), RETAIL_TRANSACTIONS, runs, touched_blocks(keyed)
-            )
-            earlier = stored.select(*RAW_COLUMNS)
-        before = latest_versions(earlier.join(keyed.select("transaction_id"), "transaction_id", "left_semi"))
-        after = latest_versions(before.unionByName(keyed))
-        b = before.select("transaction_id", F.struct(*RAW_COLUMNS).alias("_old"))
-        a = after.select("transaction_id", F.struct(*RAW_COLUMNS).alias("_new"))
-        changed = a.join(b, "transaction_id", "left").where(~F.col("_new").eqNullSafe(F.col("_old")))
-        added = clean_from_kept(changed.select("_new.*")).withColumn(SIGN, F.lit(1))
-        removed = clean_from_kept(changed.where(F.col("_old").isNotNull()).select("_old.*")).withColumn(
-            SIGN, F.lit(-1)
-        )
-        changes = added.unionByName(removed)
-
-        for running in sums:
-            delta = running.project(changes)
-            measures = [c for c in delta.columns if c not in running.keys]
-            old = store.read(running.part)
-            merged = delta if old is None else old.unionByName(delta)
-            state = merged.groupBy(*running.keys).agg(*[F.sum(m).alias(m) for m in measures])
-            run.write(running.part, state)
-
-        this_run = spark.createDataFrame([(run.folder,)], _RUNS_SCHEMA)
-        live_runs = this_run if runs is None else runs.unionByName(this_run)
-        run.write(RUNS_PART, live_runs)
+        if sums:
+            keyed = kept.where(F.col("transaction_id").isNotNull())
+            if runs is None:
+                stored = spark.createDataFrame([], RETAIL_TRANSACTIONS)
+            else:
+                stored = read_blocks(spark, _versions_root(store_root), RETAIL_TRANSACTIONS, runs, touched_blocks(keyed))
+            changed = _changed_versions(stored, keyed).persist()
+            try:
+                _update_sums(run, sums, _signed_sales(changed))
+            finally:
+                changed.unpersist()
+
+        one_row = spark.range(0, 1, 1, 1)
+        this_run = one_row.select(F.lit(run.folder).alias(RUN))
+        live_runs = run.write(RUNS_PART, this_run if runs is None else runs.union(this_run).coalesce(1))
         if keep_tables:
             _write_tables(run, store_root, kept, live_runs)
-        run.write(EPOCH_PART, spark.createDataFrame([(int(epoch_id),)], _EPOCH_SCHEMA))
+        run.write(EPOCH_PART, one_row.select(F.lit(int(epoch_id)).cast("bigint").alias("epoch")))
         run.commit()
     finally:
         kept.unpersist()
@@ -250,7 +272,7 @@ def run_sale_stream(
     checkpoint_dir: str,
     sums: Sequence[RunningSum],
     late_after_hours: float | None = None,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
     file_glob: str = "retail_transactions*.parquet",
     trigger: dict | None = None,
     keep_tables: bool = False,
@@ -258,6 +280,8 @@ def run_sale_stream(
     """Process landing files in arrival order.
 
     ``file_glob`` matches files in ``source_dir`` or folders of part files.
+    A micro-batch takes ``files_per_trigger`` files, by default as many as make
+    ``BATCH_BYTES``.
     With ``keep_tables``, each micro-batch also updates the stored clean sales
     and quarantine.  By default every file available now is processed and the call returns
     when done.  With ``trigger`` (the keyword arguments of
@@ -270,9 +294,8 @@ def run_sale_stream(
     landed = posixpath.join(source_dir, file_glob)
     if trigger is None:
         spark.read.schema(RETAIL_TRANSACTIONS).parquet(landed)  # raises where nothing matches
-    stream = (
-        spark.readStream.schema(RETAIL_TRANSACTIONS).option("maxFilesPerTrigger", files_per_trigger).parquet(landed)
-    )
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_trigger is None else ("maxFilesPerTrigger", files_per_trigger)
+    stream = spark.readStream.schema(RETAIL_TRANSACTIONS).option(*limit).parquet(landed)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         process_batch(batch, epoch_id, store_root, sums, late_after_hours, keep_tables)

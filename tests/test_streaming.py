@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salescope.plans import ingest, sales
+from salescope.sources.snapshots import SnapshotStore
 from salescope.sources.tables import RetailTables
 from salescope.streaming import jobs
 from salescope.streaming.sale_stream import process_batch
@@ -55,6 +56,18 @@ def test_category_revenue_over_several_batches(spark, sf01, scratch, landing):
     assert _close_rows(got, want)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.streaming_category_revenue,
+    ],
+)
+def test_small_files_that_wait_are_taken_together(spark, scratch, landing, job):
+    store = os.path.join(scratch, "s")
+    job(spark, landing, store, os.path.join(scratch, "c"))
+    assert len(SnapshotStore(spark, os.path.join(store, "state")).committed_folders()) == 1
+
+
 def test_restart_and_replay_do_not_double_count(spark, sf01, scratch):
     first = os.path.join(scratch, "landing")
     paths = split_landing_files(sf01, os.path.join(scratch, "staged"))
@@ -62,10 +75,10 @@ def test_restart_and_replay_do_not_double_count(spark, sf01, scratch):
     for p in paths[:2]:
         os.link(p, os.path.join(first, os.path.basename(p)))
     store, ckpt = os.path.join(scratch, "s"), os.path.join(scratch, "c")
-    jobs.streaming_kpis(spark, first, store, ckpt)
+    jobs.streaming_kpis(spark, first, store, ckpt, files_per_trigger=1)
     for p in paths[2:]:
         os.link(p, os.path.join(first, os.path.basename(p)))
-    got = jobs.streaming_kpis(spark, first, store, ckpt)
+    got = jobs.streaming_kpis(spark, first, store, ckpt, files_per_trigger=1)
     # A replayed epoch (as after a crash between commit and checkpoint) is ignored.
     replay = spark.read.parquet(paths[0])
     process_batch(replay, 0, store, [jobs.TOTALS, jobs.BY_CUSTOMER, jobs.BY_PRODUCT])
@@ -76,7 +89,7 @@ def test_restart_and_replay_do_not_double_count(spark, sf01, scratch):
 
 
 def test_dedup_ingest_equals_batch_ingest(spark, sf01, scratch, landing):
-    got = jobs.streaming_dedup_ingest(spark, landing, os.path.join(scratch, "s"), os.path.join(scratch, "c"))
+    got = jobs.streaming_dedup_ingest(spark, landing, os.path.join(scratch, "s"), os.path.join(scratch, "c"), files_per_trigger=1)
     want = _clean(spark, sf01).drop("year", "month", "day_of_week")
     assert same_rows(got, want)
     bad = jobs.streamed_quarantine(spark, os.path.join(scratch, "s"))
@@ -97,7 +110,7 @@ def test_top_products_and_windows(spark, sf01, scratch, landing):
     assert [(r.product_id, r.revenue) for r in got.orderBy("rank").collect()] == want
 
     wstore, wckpt = os.path.join(scratch, "ws"), os.path.join(scratch, "wc")
-    windows = jobs.streaming_windowed_revenue(spark, landing, wstore, wckpt)
+    windows = jobs.streaming_windowed_revenue(spark, landing, wstore, wckpt, files_per_trigger=1)
     raw = RetailTables(spark, sf01).transactions
     late = F.timestamp_diff("MICROSECOND", "transaction_time", "ingested_at") > 48 * 3600 * 1_000_000
     on_time = raw.where(~F.coalesce(late, F.lit(False)))
@@ -128,7 +141,7 @@ def _close_rows(a, b) -> bool:
 def test_dedup_ingest_on_odd_rows(spark, odd_dir, scratch):
     landing = os.path.join(scratch, "odd-landing")
     split_landing_files(odd_dir, landing, n=4)
-    got = jobs.streaming_dedup_ingest(spark, landing, os.path.join(scratch, "s"), os.path.join(scratch, "c"))
+    got = jobs.streaming_dedup_ingest(spark, landing, os.path.join(scratch, "s"), os.path.join(scratch, "c"), files_per_trigger=1)
     want = ingest.clean_sales(RetailTables(spark, odd_dir).transactions).drop("year", "month", "day_of_week")
     assert same_rows(got, want)
 
