@@ -63,6 +63,7 @@ def test_category_revenue_over_several_batches(spark, sf01, scratch, landing):
         jobs.streaming_dedup_ingest,
         jobs.streaming_top_products,
         jobs.streaming_kpis,
+        jobs.streaming_windowed_revenue,
     ],
 )
 def test_small_files_that_wait_are_taken_together(spark, scratch, landing, job):
