@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salescope.functions.banding import band
+from salescope.operators.lineage import stored
 from salescope.plans.customers import DEFAULT_TIER, NO_TIER, VALUE_TIERS, customer_days
 
 TIER_FEATURES = (
@@ -134,10 +135,10 @@ def tier_holdout_accuracy(sales: DataFrame, accounts: DataFrame, seed: int = 42)
 CHURN_FEATURES = ("log_recency", "log_frequency", "log_monetary", "log_tenure", "loyalty")
 
 
-def behaviour_as_of(sales: DataFrame, accounts: DataFrame, as_of: Column) -> DataFrame:
-    """Per customer with a purchase on or before ``as_of``: RFM and tenure then."""
-    days = customer_days(sales).where(F.col("sale_date") <= as_of)
-    per_customer = days.groupBy("customer_id").agg(
+def behaviour_as_of(purchase_days: DataFrame, accounts: DataFrame, as_of: Column) -> DataFrame:
+    """Per customer with a purchase on or before ``as_of``: RFM and tenure then.
+    ``purchase_days`` are the sales' :func:`customer_days`."""
+    per_customer = purchase_days.where(F.col("sale_date") <= as_of).groupBy("customer_id").agg(
         F.max("sale_date").alias("_last"),
         F.min("sale_date").alias("_first"),
         F.count(F.lit(1)).alias("_days"),
@@ -156,12 +157,11 @@ def behaviour_as_of(sales: DataFrame, accounts: DataFrame, as_of: Column) -> Dat
     )
 
 
-def churn_labels(sales: DataFrame, accounts: DataFrame, as_of: Column, days: int) -> DataFrame:
+def churn_labels(purchase_days: DataFrame, accounts: DataFrame, as_of: Column, days: int) -> DataFrame:
     """Behaviour as of ``as_of`` and label 1 when no purchase follows within ``days``."""
-    feats = behaviour_as_of(sales, accounts, as_of)
+    feats = behaviour_as_of(purchase_days, accounts, as_of)
     after = (
-        customer_days(sales)
-        .where((F.col("sale_date") > as_of) & (F.col("sale_date") <= F.date_add(as_of, days)))
+        purchase_days.where((F.col("sale_date") > as_of) & (F.col("sale_date") <= F.date_add(as_of, days)))
         .select("customer_id")
         .distinct()
         .withColumn("_bought", F.lit(1))
@@ -180,18 +180,19 @@ def _churn_pipeline() -> Pipeline:
     )
 
 
-def _reference_date(sales: DataFrame) -> Column:
-    return customer_days(sales).select(F.max("sale_date")).scalar()
+def _reference_date(purchase_days: DataFrame) -> Column:
+    return purchase_days.select(F.max("sale_date")).scalar()
 
 
 def customer_churn_model(sales: DataFrame, accounts: DataFrame, days: int = 180) -> DataFrame:
     """Probability that each customer makes no purchase in the ``days`` after
     the end of the sales period.  Trained on the window that ends there:
     behaviour ``days`` earlier, labelled by what followed."""
-    ref = _reference_date(sales)
-    train = churn_labels(sales, accounts, F.date_sub(ref, days), days)
-    model = _churn_pipeline().fit(train)
-    now = behaviour_as_of(sales, accounts, ref)
+    # Training reads its input several times, and the scores read it again.
+    purchase_days = stored(customer_days(sales))
+    ref = _reference_date(purchase_days)
+    model = _churn_pipeline().fit(stored(churn_labels(purchase_days, accounts, F.date_sub(ref, days), days)))
+    now = behaviour_as_of(purchase_days, accounts, ref)
     scored = model.transform(now)
     return scored.select(
         "customer_id",
@@ -205,9 +206,10 @@ def customer_churn_model(sales: DataFrame, accounts: DataFrame, days: int = 180)
 def churn_holdout_auc(sales: DataFrame, accounts: DataFrame, days: int = 180) -> float:
     """Area under the ROC curve when trained one window earlier and tested on
     the window that ends at the end of the sales period."""
-    ref = _reference_date(sales)
-    train = churn_labels(sales, accounts, F.date_sub(ref, 2 * days), days)
-    test = churn_labels(sales, accounts, F.date_sub(ref, days), days)
+    purchase_days = stored(customer_days(sales))
+    ref = _reference_date(purchase_days)
+    train = churn_labels(purchase_days, accounts, F.date_sub(ref, 2 * days), days)
+    test = churn_labels(purchase_days, accounts, F.date_sub(ref, days), days)
     model = _churn_pipeline().fit(train)
     return BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test))
 

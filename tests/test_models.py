@@ -56,6 +56,14 @@ def test_churn_model_ranks_held_out_window(spark, sf01):
     assert scores.count() == clean.where(F.col("customer_id").isNotNull()).select("customer_id").distinct().count()
 
 
+def test_churn_model_builds_the_sales_once(spark, sf001, monkeypatch):
+    built, customer_days = [], prediction.customer_days
+    monkeypatch.setattr(prediction, "customer_days", lambda sales: built.append(1) or customer_days(sales))
+    scored = prediction.customer_churn_model(_clean(spark, sf001), RetailTables(spark, sf001).accounts)
+    assert len(built) == 1
+    assert "retail_transactions" not in scored._jdf.queryExecution().executedPlan().toString()
+
+
 def test_recommendations_are_unbought_ranked_and_complete(spark, sf01):
     clean = _clean(spark, sf01)
     recs = recommend.product_recommendations(clean, k=10).persist()
