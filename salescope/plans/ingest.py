@@ -17,6 +17,8 @@ shuffle on ``transaction_id``; a NULL-heavy key never lands in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -134,8 +136,8 @@ def kept_versions(raw: DataFrame) -> DataFrame:
     return latest_versions(raw).unionByName(unkeyed)
 
 
-def standardise(kept: DataFrame) -> DataFrame:
-    """Clean-sales columns of good kept versions."""
+def standardise(kept: DataFrame, others: Sequence[str] = ()) -> DataFrame:
+    """Clean-sales columns of good kept versions, and the ``others`` as they are."""
     return kept.select(
         "transaction_id",
         "customer_id",
@@ -154,6 +156,7 @@ def standardise(kept: DataFrame) -> DataFrame:
         day_of_week("transaction_time").alias("day_of_week"),
         "ingested_at",
         "batch_id",
+        *others,
     )
 
 

@@ -17,12 +17,11 @@ from pyspark.sql import functions as F
 
 from salescope.functions.money import net_amount
 from salescope.functions.text import CANONICAL_CATEGORIES, CANONICAL_REGIONS
-from salescope.operators.dedup import latest_per_key
 from salescope.plans.corrections import FIELDS, correction_effects
 from salescope.plans.daily_summary import concerning
-from salescope.plans.ingest import ORDER_SQL, RAW_COLUMNS, canonical_sql, failure_reason, standardise, version_order
+from salescope.plans.ingest import ORDER_SQL, RAW_COLUMNS, VERSION_ORDER_COLUMNS, canonical_sql, failure_reason, standardise
 from salescope.sources.schemas import RETAIL_TRANSACTIONS, TRANSACTION_CORRECTIONS
-from salescope.sources.snapshots import SnapshotStore
+from salescope.sources.snapshots import PendingSnapshot, SnapshotStore
 
 ROWS, CORRECTIONS, HISTORY = "sale_versions", "corrections", "sale_history"
 KEPT = ("customer_id", "product_id", "category", "region", "payment_method", "transaction_time")
@@ -42,17 +41,24 @@ def build_sale_history(rows: DataFrame, corrections: DataFrame) -> DataFrame:
     state is worked out at those instants: the newest version so far, unless it
     is bad, with the corrections so far.  A deletion holds for good.
     """
-    keyed = rows.select(*RAW_COLUMNS).where(F.col("transaction_id").isNotNull())
-    versions = latest_per_key(keyed, ["transaction_id", "ingested_at"], version_order())
-    line = F.struct(*KEPT, *FIELDS)
-    # The outer struct tells a bad version, whose line is NULL, from no version.
-    good = standardise(versions.where(failure_reason().isNull())).withColumn("version", F.struct(line.alias("line")))
-    bad = versions.where(failure_reason().isNotNull()).withColumn("version", F.struct(F.lit(None).cast(good.schema["version"].dataType["line"].dataType).alias("line")))
-    arrivals = [v.select("transaction_id", F.col("ingested_at").alias("at"), "version") for v in (good, bad)]
-    effects = correction_effects(corrections, ("transaction_id", "corrected_at")).withColumnRenamed("corrected_at", "at").drop("_updates")
     newest = [f"_new_{f}" for f in FIELDS]
-    events = arrivals[0].unionByName(arrivals[1]).unionByName(effects, allowMissingColumns=True)
-    instants = events.groupBy("transaction_id", "at").agg(*[F.max(c).alias(c) for c in ("version", "_deleted", *newest)])
+    arrivals = rows.where(F.col("transaction_id").isNotNull()).select(
+        "transaction_id", F.col("ingested_at").alias("at"), F.struct(*VERSION_ORDER_COLUMNS).alias("row")
+    )
+    effects = correction_effects(corrections, ("transaction_id", "corrected_at")).withColumnRenamed("corrected_at", "at").drop("_updates")
+    # Placed by sale once, rows and corrections stay there until the history is written.
+    events = arrivals.unionByName(effects, allowMissingColumns=True).repartitionByRange("transaction_id")
+    # The greatest row is the first in version_order: NULL is the least value in both.
+    instants = events.groupBy("transaction_id", "at").agg(*[F.max(c).alias(c) for c in ("row", "_deleted", *newest)])
+    arrived = F.col("row").isNotNull()
+    judged = instants.select("transaction_id", "at", "_deleted", *newest, arrived.alias("arrived"), "row.*")
+    judged = judged.withColumn("good", failure_reason().isNull())
+    kept = ("at", "_deleted", *newest, "arrived", "good")
+    line = F.when(F.col("good"), F.struct(*KEPT, *FIELDS)).alias("line")
+    # The outer struct tells a bad version, whose line is NULL, from no version.
+    instants = standardise(judged, kept).select(
+        "transaction_id", "at", "_deleted", *newest, F.when(F.col("arrived"), F.struct(line)).alias("version")
+    )
 
     order = Window.partitionBy("transaction_id").orderBy("at")
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -75,13 +81,29 @@ def build_sale_history(rows: DataFrame, corrections: DataFrame) -> DataFrame:
     return stretches.select("transaction_id", F.col("at").alias("known_from"), "known_to", "values.*")
 
 
+def _first_load(run: PendingSnapshot, keyed: DataFrame, corrections: DataFrame, store_root: str) -> DataFrame:
+    """Everything is new to an empty store, so nothing is looked up in it or replaced."""
+    spark = run.store.spark
+    if not (keyed.isEmpty() and corrections.isEmpty()):
+        by_sale = keyed.repartitionByRange("transaction_id").distinct().sortWithinPartitions("transaction_id")
+        new_rows = run.write(ROWS, by_sale)
+        new_corrections = run.write(CORRECTIONS, corrections)
+        history = build_sale_history(new_rows, new_corrections).select(*HISTORY_COLUMNS)
+        run.write(HISTORY, history.withColumn("load", F.lit(run.version).cast("bigint")))
+        run.commit()
+    return sale_history(spark, store_root)
+
+
 def load_sale_history(spark: SparkSession, rows: DataFrame, corrections: DataFrame, store_root: str) -> DataFrame:
     """Take in raw sale ``rows`` and ``corrections``, extend the stored history
     and return the whole of it.  What was taken in before does nothing, so
     repeating a load, whole or after it was stopped, changes nothing."""
     store = SnapshotStore(spark, store_root)
     run = store.begin()
-    arrived = rows.select(*RAW_COLUMNS).where(F.col("transaction_id").isNotNull()).distinct()
+    keyed = rows.select(*RAW_COLUMNS).where(F.col("transaction_id").isNotNull())
+    if run.version == 1:
+        return _first_load(run, keyed, corrections, store_root)
+    arrived = keyed.distinct()
     arrived_ids = arrived.select("transaction_id").union(corrections.select("transaction_id")).distinct()
     if arrived_ids.isEmpty():
         return sale_history(spark, store_root)
@@ -109,9 +131,12 @@ def load_sale_history(spark: SparkSession, rows: DataFrame, corrections: DataFra
 
 def sale_history(spark: SparkSession, store_root: str) -> DataFrame:
     """The stored history as of the newest committed load."""
-    stored = SnapshotStore(spark, store_root).read_all(HISTORY, _HISTORY_SCHEMA)
-    newest = F.max("load").over(Window.partitionBy("transaction_id"))
-    return stored.withColumn("newest", newest).where("load = newest AND known_from IS NOT NULL").select(*HISTORY_COLUMNS)
+    store = SnapshotStore(spark, store_root)
+    stored = store.read_all(HISTORY, _HISTORY_SCHEMA)
+    if len(store.committed_folders()) > 1:
+        newest = F.max("load").over(Window.partitionBy("transaction_id"))
+        stored = stored.withColumn("newest", newest).where("load = newest")
+    return stored.where("known_from IS NOT NULL").select(*HISTORY_COLUMNS)
 
 
 # Equivalent SQL (DuckDB), checked by the tests: each sale rebuilt at every instant at which something arrived.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 
 def rows_of(df, order=None):
     """All rows as a sorted list of tuples (None sorts first)."""
@@ -11,3 +13,9 @@ def rows_of(df, order=None):
 
 def same_rows(a, b) -> bool:
     return list(a.columns) == list(b.columns) and rows_of(a) == rows_of(b)
+
+
+def shuffles(df) -> int:
+    """How often the plan of ``df`` moves rows between tasks by key or range."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return len(re.findall(r"Exchange (?:hash|range)partitioning", plan))

@@ -9,7 +9,26 @@ from salescope import queries as q
 from salescope.plans import accounts, daily_summary, ingest, report, sale_history, warehouse
 from salescope.sources.snapshots import PendingSnapshot, SnapshotStore
 from salescope.sources.tables import RetailTables
-from tests.helpers import same_rows
+from tests.helpers import same_rows, shuffles
+
+
+@pytest.fixture()
+def written(monkeypatch) -> dict[str, int]:
+    """How often the rows of each stored table were moved between tasks to write it."""
+    moves, write = {}, PendingSnapshot.write
+
+    def counting(run, part, df):
+        moves[part] = shuffles(df)
+        return write(run, part, df)
+
+    monkeypatch.setattr(PendingSnapshot, "write", counting)
+    return moves
+
+
+def test_first_sale_history_moves_rows_once_per_table(spark, sf001, written):
+    q.sale_version_history(spark, sf001)
+    assert written[sale_history.ROWS] == 1
+    assert written[sale_history.HISTORY] == 2  # the rows, and the corrections to sum them up
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
