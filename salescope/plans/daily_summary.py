@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.functions.calendar import sale_date
-from salescope.plans.corrections import apply_effects, correction_effects
+from salescope.plans.corrections import FIELDS, apply_effects, correction_effects
 from salescope.plans.ingest import CLEAN_SALES_CTE, RAW_COLUMNS, clean_from_kept, latest_versions
 from salescope.sources.schemas import RETAIL_TRANSACTIONS, TRANSACTION_CORRECTIONS
-from salescope.sources.snapshots import SnapshotStore
+from salescope.sources.snapshots import PendingSnapshot, SnapshotStore
 
 ROWS, CORRECTIONS, CHANGES, SUMMARY = "sale_versions", "corrections", "changes", "summary"
 GROUP = ("sale_date", "category", "region", "payment_method")
@@ -37,8 +37,12 @@ _SUMMARY_SCHEMA = (
 
 def book_lines(rows: DataFrame, corrections: DataFrame) -> DataFrame:
     """What the summary counts of each sale: its line after all corrections."""
-    sales = clean_from_kept(latest_versions(rows))
-    corrected = apply_effects(sales, correction_effects(corrections))
+    return corrected_lines(clean_from_kept(latest_versions(rows)), corrections)
+
+
+def corrected_lines(sales: DataFrame, corrections: DataFrame) -> DataFrame:
+    columns = ("transaction_id", "transaction_time", "category", "region", "payment_method", "customer_id", *FIELDS)
+    corrected = apply_effects(sales.select(*columns), correction_effects(corrections).drop("_updates"))
     return corrected.withColumn("sale_date", sale_date("transaction_time")).select("transaction_id", *LINE)
 
 
@@ -74,40 +78,62 @@ def refresh_daily_summary(spark: SparkSession, rows: DataFrame, corrections: Dat
     whole or after it was stopped, changes nothing.
     """
     store = SnapshotStore(spark, store_root)
-    old_rows = store.read_all(ROWS, RETAIL_TRANSACTIONS)
-    old_corrections = store.read_all(CORRECTIONS, TRANSACTION_CORRECTIONS)
     run = store.begin()
+    take_in = _first_changes if run.version == 1 else _later_changes
+    changes = take_in(run, rows, corrections)
+    if changes is None:
+        return daily_summary(spark, store_root)
+    changes = run.write(CHANGES, changes.repartitionByRange("sale_date").sortWithinPartitions("sale_date"))
+
+    days = changes.select("sale_date").distinct()
+    renewed = changes
+    if run.version > 1:
+        low, high = changes.agg(F.min("sale_date"), F.max("sale_date")).first()
+        past = store.read_all(CHANGES, _CHANGES_SCHEMA).where(F.col("sale_date").between(low, high))
+        renewed = past.unionByName(changes).join(days, "sale_date", "left_semi")
+    # A day that lost all its sales keeps one row without any, so that readers drop it.
+    lines = days.join(summarise(renewed), "sale_date", "left").withColumn("refresh", F.lit(run.version).cast("bigint"))
+    run.write(SUMMARY, lines.select(*GROUP, "transactions", "units_sold", "revenue", "customers", "refresh"))
+    run.commit()
+    return daily_summary(spark, store_root)
+
+
+def _first_changes(run: PendingSnapshot, rows: DataFrame, corrections: DataFrame) -> DataFrame | None:
+    """Store what arrived in an empty store, where all of it is new, and return
+    the signed changes: every sale enters the books."""
+    keyed = rows.select(*RAW_COLUMNS).where(F.col("transaction_id").isNotNull())
+    if keyed.isEmpty() and corrections.isEmpty():
+        return None
+    # Placed by id range first, the rows need no second shuffle to pick versions or to be stored in order.
+    new_rows = run.write(ROWS, latest_versions(keyed.repartitionByRange("transaction_id")))
+    new_corrections = run.write(CORRECTIONS, corrections)
+    return corrected_lines(clean_from_kept(new_rows), new_corrections).withColumn("sign", F.lit(1))
+
+
+def _later_changes(run: PendingSnapshot, rows: DataFrame, corrections: DataFrame) -> DataFrame | None:
+    """Store what is new among the arrived and return the signed changes it
+    makes to the books, or None where nothing is new."""
+    old_rows = run.store.read_all(ROWS, RETAIL_TRANSACTIONS)
+    old_corrections = run.store.read_all(CORRECTIONS, TRANSACTION_CORRECTIONS)
     arrived = latest_versions(rows).persist()
     try:
         ids = arrived.select("transaction_id").union(corrections.select("transaction_id")).distinct()
         if ids.isEmpty():
-            return daily_summary(spark, store_root)
+            return None
         known = concerning(old_rows, ids).select(*RAW_COLUMNS)
         known_corrections = concerning(old_corrections, ids).select(*corrections.columns)
         new_rows = arrived.select(*RAW_COLUMNS).subtract(known)
         new_corrections = corrections.join(known_corrections.select("correction_id"), "correction_id", "left_anti")
         if new_rows.isEmpty() and new_corrections.isEmpty():
-            return daily_summary(spark, store_root)
+            return None
         new_rows = run.write(ROWS, new_rows.repartitionByRange("transaction_id").sortWithinPartitions("transaction_id"))
         new_corrections = run.write(CORRECTIONS, new_corrections.select(*corrections.columns))
-
-        before = book_lines(known, known_corrections)
-        after = book_lines(known.union(new_rows), known_corrections.union(new_corrections))
-        signed = before.withColumn("sign", F.lit(-1)).union(after.withColumn("sign", F.lit(1)))
-        unchanged = signed.groupBy("transaction_id", *LINE).agg(F.sum("sign").cast("int").alias("sign")).where("sign <> 0")
-        changes = run.write(CHANGES, unchanged.repartitionByRange("sale_date").sortWithinPartitions("sale_date"))
-
-        days = changes.select("sale_date").distinct()
-        low, high = changes.agg(F.min("sale_date"), F.max("sale_date")).first()
-        past = store.read_all(CHANGES, _CHANGES_SCHEMA).where(F.col("sale_date").between(low, high))
-        renewed = past.unionByName(changes).join(days, "sale_date", "left_semi")
-        # A day that lost all its sales keeps one row without any, so that readers drop it.
-        lines = days.join(summarise(renewed), "sale_date", "left").withColumn("refresh", F.lit(run.version).cast("bigint"))
-        run.write(SUMMARY, lines.select(*GROUP, "transactions", "units_sold", "revenue", "customers", "refresh"))
-        run.commit()
     finally:
         arrived.unpersist()
-    return daily_summary(spark, store_root)
+    before = book_lines(known, known_corrections)
+    after = book_lines(known.union(new_rows), known_corrections.union(new_corrections))
+    signed = before.withColumn("sign", F.lit(-1)).union(after.withColumn("sign", F.lit(1)))
+    return signed.groupBy("transaction_id", *LINE).agg(F.sum("sign").cast("int").alias("sign")).where("sign <> 0")
 
 
 def daily_summary(spark: SparkSession, store_root: str) -> DataFrame:

@@ -31,6 +31,12 @@ def test_first_sale_history_moves_rows_once_per_table(spark, sf001, written):
     assert written[sale_history.HISTORY] == 2  # the rows, and the corrections to sum them up
 
 
+def test_first_summary_moves_rows_once_to_store_them(spark, sf001, written):
+    q.daily_sales_summary_refresh(spark, sf001)
+    assert written[daily_summary.ROWS] == 1
+    assert written[daily_summary.CHANGES] <= 3  # to meet the corrections, themselves moved once, and to lie by day
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
 def test_daily_summary_for_any_split_and_order(spark, request, scratch, folder, monkeypatch):
     base = request.getfixturevalue(folder)
