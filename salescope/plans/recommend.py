@@ -2,16 +2,17 @@
 
 Interactions are purchases per (customer, product), summed with partial
 aggregation.  ALS needs integer ids, so customers and products get dense
-indices from a distributed ranking (no label list on the driver).  To return ``k``
-products a customer has *not* bought, the model must be asked for ``k`` plus
-the number already bought.  Customers are grouped by that need rounded up to
-a power of two, and each group is scored with that many candidates, so every
-customer gets an exact top-k of unbought products while light buyers do not
-pay for the heaviest buyer's candidate list.
+indices from a distributed ranking (no label list on the driver).  Customers
+and products are then scored in blocks: each task multiplies the factors of one
+block of customers with those of one block of products, leaves out what each
+customer has bought and passes on only the best ``k``.  So every customer gets an
+exact top-k of unbought products, at the same cost however much they bought.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
@@ -20,6 +21,11 @@ from pyspark.sql import functions as F
 from salescope.operators.lineage import cut_lineage
 from salescope.operators.ranking import global_positions
 
+USER_BLOCK = 8_192
+ITEM_BLOCK = 32_768
+SCORED_AT_ONCE = 256  # users, against a whole block of items
+GROUP = 32  # items whose best score stands for them when the worse ones are left out
+
 
 def purchase_interactions(sales: DataFrame) -> DataFrame:
     """Purchases per (customer, product); NULL customers are left out."""
@@ -30,6 +36,56 @@ def purchase_interactions(sales: DataFrame) -> DataFrame:
     )
 
 
+def best_unbought(users: pa.Table, items: pa.Table, k: int) -> pa.Table:
+    """The ``k`` best of ``items`` (item, features) for each of ``users`` (user,
+    features, bought), without those bought; of equal scores, the smaller item."""
+    items = items.sort_by("item")
+    ids = items["item"].to_numpy()
+    factors = [t["features"].combine_chunks().flatten().to_numpy().reshape(t.num_rows, -1) for t in (users, items)]
+    found = [pa.table({"user": pa.array([], pa.int32()), "item": pa.array([], pa.int32()), "score": pa.array([], pa.float32())})]
+    for start in range(0, users.num_rows if len(ids) else 0, SCORED_AT_ONCE):
+        some = users.slice(start, SCORED_AT_ONCE)
+        scores = factors[0][start : start + SCORED_AT_ONCE] @ factors[1].T
+        bought = some["bought"].combine_chunks()
+        row, item = np.repeat(np.arange(len(bought)), bought.value_lengths().to_numpy()), bought.flatten().to_numpy()
+        here = (item >= ids[0]) & (item <= ids[-1])
+        scores[row[here], np.searchsorted(ids, item[here])] = -np.inf
+        # The k-th best of the groups' maxima is a bound that at least k scores reach.
+        groups = len(ids) // GROUP
+        best = scores[:, : groups * GROUP].reshape(len(scores), GROUP, groups).max(axis=1)
+        least = np.partition(best, -k, axis=1)[:, -k, None] if k <= groups else -np.inf
+        row, column = np.nonzero((scores >= least) & (scores > -np.inf))
+        score = scores[row, column]
+        order = np.lexsort((column, -score, row))
+        place = np.arange(len(row)) - np.searchsorted(row, row)  # rows come in ascending order, sorted or not
+        chosen = order[place < k]
+        found.append(pa.table({"user": some["user"].to_numpy()[row[chosen]], "item": ids[column[chosen]], "score": score[chosen]}))
+    return pa.concat_tables(found)
+
+
+def top_unbought(
+    users: DataFrame, items: DataFrame, k: int, user_block: int = USER_BLOCK, item_block: int = ITEM_BLOCK
+) -> DataFrame:
+    """user, item, score and rank of the ``k`` best items that each user has not
+    bought.  ``users`` (user, features, bought) and ``items`` (item, features) have
+    ids counted from 0."""
+    blocks = [
+        (frame.agg(F.max(key)).first()[0] or 0) // size + 1
+        for frame, key, size in ((users, "user", user_block), (items, "item", item_block))
+    ]
+
+    def every(n: int):
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    pair = ["_users", "_items"]
+    left = users.withColumn("_users", F.expr(f"cast(user div {user_block} as int)")).withColumn("_items", every(blocks[1]))
+    right = items.withColumn("_items", F.expr(f"cast(item div {item_block} as int)")).withColumn("_users", every(blocks[0]))
+    sides = [side.repartition(blocks[0] * blocks[1], *pair).groupBy(*pair) for side in (left, right)]
+    best = sides[0].cogroup(sides[1]).applyInArrow(lambda u, i: best_unbought(u, i, k), "user int, item int, score float")
+    w = Window.partitionBy("user").orderBy(F.col("score").desc(), F.col("item").asc())
+    return best.withColumn("rank", F.row_number().over(w).cast("bigint")).where(F.col("rank") <= k)
+
+
 def product_recommendations(
     sales: DataFrame, k: int = 10, rank: int = 16, max_iter: int = 10, seed: int = 42
 ) -> DataFrame:
@@ -64,25 +120,12 @@ def product_recommendations(
             coldStartStrategy="drop",
         )
         model = als.fit(data)
-        n_items = model.itemFactors.count()
-        need = data.groupBy("user").agg((F.count(F.lit(1)) + F.lit(k)).alias("_need"))
-        tiered = need.select(
-            "user", F.least(F.pow(F.lit(2), F.ceil(F.log2("_need"))), F.lit(n_items)).cast("int").alias("_cands")
+        bought = data.groupBy("user").agg(F.collect_list("item").alias("bought"))
+        top = top_unbought(
+            model.userFactors.withColumnRenamed("id", "user").join(bought, "user"),
+            model.itemFactors.withColumnRenamed("id", "item"),
+            k,
         )
-        # One value per power of two up to the item count: a handful of rows.
-        levels = sorted(r[0] for r in tiered.select("_cands").distinct().collect())
-        parts = []
-        for n in levels:
-            subset = tiered.where(F.col("_cands") == n).select("user")
-            recs = model.recommendForUserSubset(subset, n)
-            parts.append(recs.select("user", F.explode("recommendations").alias("_r")))
-        candidates = parts[0]
-        for p in parts[1:]:
-            candidates = candidates.unionByName(p)
-        scored = candidates.select("user", F.col("_r.item").alias("item"), F.col("_r.rating").alias("score"))
-        unbought = scored.join(data.select("user", "item"), ["user", "item"], "left_anti")
-        w = Window.partitionBy("user").orderBy(F.col("score").desc(), F.col("item").asc())
-        top = unbought.withColumn("rank", F.row_number().over(w).cast("bigint")).where(F.col("rank") <= k)
         result = top.join(users, "user").join(items, "item").select(
             "customer_id", "rank", "product_id", F.col("score").cast("double").alias("score")
         )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from salescope.plans import forecasting, ingest, prediction, recommend
@@ -111,3 +112,21 @@ def test_recommendations_beat_random_on_held_out_year(spark, sf01):
         expected_random += 1 - miss
     assert per_customer
     assert hits > expected_random
+
+
+def test_best_unbought_items_over_several_blocks(spark):
+    """Equal to scoring every pair, for buyers of nothing, of some and of nearly all items."""
+    rng = np.random.default_rng(1)
+    u, v = (rng.integers(-3, 4, (n, 4)).astype(np.float32) for n in (30, 500))
+    bought = [sorted(rng.choice(500, n, replace=False).tolist()) for n in [0, 495, 500, *rng.integers(1, 60, 27)]]
+    users = spark.createDataFrame(
+        [(i, f.tolist(), b) for i, (f, b) in enumerate(zip(u, bought))], "user int, features array<float>, bought array<int>"
+    )
+    items = spark.createDataFrame([(i, f.tolist()) for i, f in enumerate(v)], "item int, features array<float>")
+    expected = set()
+    for i, scores in enumerate((u @ v.T).tolist()):
+        left = sorted(set(range(500)) - set(bought[i]), key=lambda j: (-scores[j], j))[:10]
+        expected |= {(i, j, scores[j], place) for place, j in enumerate(left, 1)}
+    for blocks in ((8192, 32768), (7, 350), (30, 64)):
+        top = recommend.top_unbought(users, items, 10, *blocks)
+        assert {tuple(r) for r in top.collect()} == expected
