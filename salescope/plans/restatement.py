@@ -11,6 +11,7 @@ from salescope.plans.corrections import FIELDS, correction_effects
 from salescope.plans.ingest import ORDER_SQL, RAW_COLUMNS, failure_reason, version_order
 
 CLOSED, FINAL = "closed", "final"
+ROWS_PER_TASK = 250_000
 
 
 def month_close_restatement(raw: DataFrame, corrections: DataFrame) -> DataFrame:
@@ -21,14 +22,21 @@ def month_close_restatement(raw: DataFrame, corrections: DataFrame) -> DataFrame
     So one pass over the versions tells both which one counted when its own
     month closed and which one counts now; no table is rebuilt per month.
     Corrections apply up to the month's close, or all of them.
+
+    Sales are dealt out by their id once, to as many tasks as their number asks
+    for, and stay there until they are summed, so a task's memory does not grow
+    with the table.
     """
-    keyed = raw.select(*RAW_COLUMNS).where(F.col("transaction_id").isNotNull()).distinct()
+    landed = raw.select(*RAW_COLUMNS).where(F.col("transaction_id").isNotNull())
+    keyed = landed.repartition(landed.count() // ROWS_PER_TASK + 1, "transaction_id")
     # Worst version first, so that the next row is the one that replaced it.
     replaced = Window.partitionBy("transaction_id").orderBy(*version_order(preferred_first=False))
-    versions = keyed.withColumn("replaced_at", F.lead("ingested_at").over(replaced)).where(failure_reason().isNull())
+    # A repeated row is replaced by its copy the moment it arrives, so only the last copy counts.
+    last = F.lead(F.lit(True)).over(replaced).isNull()
+    versions = keyed.withColumns({"replaced_at": F.lead("ingested_at").over(replaced), "last": last}).where(failure_reason().isNull())
     start = month_start("transaction_time")
     versions = versions.withColumn("month_start", start).withColumn("close", F.add_months(start, 1).cast("timestamp_ntz"))
-    now = F.col("replaced_at").isNull()
+    now = F.col("last")
     then = (F.col("ingested_at") < F.col("close")) & (now | (F.col("replaced_at") >= F.col("close")))
     views = F.filter(F.array(F.when(then, F.lit(CLOSED)), F.when(now, F.lit(FINAL))), lambda v: v.isNotNull())
     books = versions.select("transaction_id", "month_start", "close", *FIELDS, F.explode(views).alias("view"))
@@ -36,8 +44,12 @@ def month_close_restatement(raw: DataFrame, corrections: DataFrame) -> DataFrame
     keys = books.select("transaction_id", "month_start", "close", "view")
     in_time = (F.col("view") == FINAL) | (F.col("corrected_at") < F.col("close"))
     effects = correction_effects(corrections.join(keys, "transaction_id").where(in_time), ("transaction_id", "month_start", "view"))
-    corrected = books.join(effects, ["transaction_id", "month_start", "view"], "left").where(F.coalesce("_deleted", F.lit(0)) == 0)
-    amount = net_amount(*[F.coalesce(f"_new_{field}", field) for field in FIELDS])
+    # One row per sale, with the effects in each month and view, joins without moving the sales.
+    listed = effects.groupBy("transaction_id").agg(F.collect_list(F.struct(*effects.columns[1:])).alias("effects"))
+    effect = F.get(F.filter("effects", lambda e: (e["month_start"] == F.col("month_start")) & (e["view"] == F.col("view"))), F.lit(0))
+    corrected = books.join(listed, "transaction_id", "left").withColumn("effect", effect)
+    corrected = corrected.where(F.coalesce("effect._deleted", F.lit(0)) == 0)
+    amount = net_amount(*[F.coalesce(f"effect._new_{field}", field) for field in FIELDS])
 
     sides = corrected.select("transaction_id", "month_start", "view", amount.alias("amount"))
     sales = sides.groupBy("transaction_id", "month_start").agg(

@@ -6,6 +6,8 @@ from __future__ import annotations
 import re
 
 from salescope import queries as q
+from salescope.plans import restatement
+from salescope.sources.tables import RetailTables
 
 
 def _plan(df) -> str:
@@ -51,3 +53,15 @@ def test_views_are_queryable_by_sql(spark, sf001):
         spark.sql(f"SELECT * FROM {name} LIMIT 1").collect()
     via_sql = spark.sql("SELECT count(*) FROM sales").first()[0]
     assert via_sql == q.load_clean_sales(spark, sf001).count()
+
+
+def test_restatement_deals_sales_to_tasks_by_their_number(spark, sf001, monkeypatch):
+    """Repeated rows change nothing, and no step gathers the sales in fewer tasks."""
+    tables = RetailTables(spark, sf001)
+    expected = restatement.month_close_restatement(tables.transactions, tables.corrections).collect()
+    monkeypatch.setattr(restatement, "ROWS_PER_TASK", 100)
+    twice = tables.transactions.union(tables.transactions)
+    dealt = restatement.month_close_restatement(twice, tables.corrections)
+    tasks = twice.where("transaction_id IS NOT NULL").count() // 100 + 1
+    assert set(re.findall(r"hashpartitioning\(transaction_id#\d+L, (?:.*, )?(\d+)\)", _plan(dealt))) == {str(tasks)}
+    assert sorted(dealt.collect()) == sorted(expected)
