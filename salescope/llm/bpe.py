@@ -12,15 +12,18 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CUT_BITS = 9  # a cut every 512 characters on average
 REMEMBERED = 20_000  # chunks remembered in each Python worker, at most
 REMEMBERED_WORDS = 500_000  # words remembered there; later ones are encoded whenever they occur
+ENCODED_AT_ONCE = 2 * 2**20  # bytes of text, on average
 PROBE = "One, two's <three> 4.5! \n six"  # encoding it shows where a tokenizer splits
 ENDINGS = ".,!?;:"
 
@@ -57,10 +60,6 @@ def pieces(text: str) -> Iterator[str]:
         yield text[done:]
 
 
-def split_words(piece: str) -> list[str]:
-    return piece.replace("\n", " ").split(" ")
-
-
 class ChunkEncoder:
     """Encodes texts with the tokenizer file at ``path``, exactly as the
     tokenizer itself does on the whole text.
@@ -78,6 +77,9 @@ class ChunkEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.tokens = {i: token for token, i in self.tokenizer.get_vocab(with_added_tokens=True).items()}
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.last = np.zeros(max(self.tokens, default=0) + 1, bool)  # ids of tokens that end a word
+        self.last[[i for i, token in self.tokens.items() if suffix and token.endswith(suffix)]] = True
         self.words: dict[str, bytes] = {"": b""}  # 32-bit ids
         self.chunks: dict[str, bytes] = {}
         if self.encode([PROBE])[0].tolist() != self._ids(PROBE):
@@ -86,33 +88,58 @@ class ChunkEncoder:
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
+    def encode_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Each word with its ids, from one call.  Words of letters alone mostly have
+        one token each that ends a word; otherwise, where a token starts tells its word."""
+        text, ends = " ".join(words), []
+        if text.replace(" ", "").isalpha():
+            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
+            ends = np.nonzero(self.last[ids])[0] + 1
+        if len(ends) != len(words):
+            encoding = self.tokenizer.encode(text, add_special_tokens=False)
+            ids = np.array(encoding.ids, np.int32)
+            starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
+            ends = np.searchsorted(starts, np.cumsum([len(word) + 1 for word in words]))
+        data, ends = (ids.tobytes(), (4 * ends).tolist()) if words else (b"", [])
+        return zip(words, map(data.__getitem__, map(slice, [0, *ends[:-1]], ends)))
+
     def learn(self, words: list[str]) -> None:
-        """Encode new words in one call; where a token starts tells its word.
-        The sign that ends a word has tokens of its own."""
+        """Remember the ids of new words.  The sign that ends a word has tokens of its own."""
         ended = {word: word[:-1] for word in words if word[-1] in ENDINGS and word[-2:-1].isalnum()}
         parts = {ended.get(word, word) for word in words}.union(ENDINGS if ended else ())
         new = [part for part in parts if part not in self.words]
-        if new:
-            encoding = self.tokenizer.encode(" ".join(new), add_special_tokens=False)
-            starts = next(zip(*encoding.offsets), ())
-            ends = (4 * np.searchsorted(starts, np.cumsum([len(part) + 1 for part in new]))).tolist()
-            ids = np.array(encoding.ids, np.int32).tobytes()
-            self.words.update(zip(new, map(ids.__getitem__, map(slice, [0, *ends[:-1]], ends))))
+        self.words.update(self.encode_words([part for part in new if part.isalpha()]))
+        self.words.update(self.encode_words([part for part in new if not part.isalpha()]))
         self.words.update((word, self.words[stem] + self.words[word[-1]]) for word, stem in ended.items())
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Token ids of each text."""
-        if len(self.chunks) > REMEMBERED:
-            self.chunks = {}
-        cut = [list(pieces(text)) for text in texts]
-        new = {piece: split_words(piece) for split in cut for piece in split if piece not in self.chunks}
+    def encode_pieces(self, texts: list[str]) -> list[bytes]:
+        """32-bit ids of each piece.  Each distinct word is looked up once, however often it occurs."""
+        split = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.string()), "\n", " "), " ")
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         full = len(self.words) > REMEMBERED_WORDS
-        unseen = [word for word in set().union(*new.values()) if word not in self.words]
+        unseen = [word for word in words if word not in self.words]
         self.learn(unseen)
-        self.chunks.update((piece, b"".join(map(self.words.__getitem__, split))) for piece, split in new.items())
+        ids = list(map(self.words.__getitem__, words))
         if full:  # what was seen first is mostly what is frequent, so that stays
             for word in unseen:
                 del self.words[word]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        place = coded.indices.to_numpy()
+        lengths = sizes[place]
+        ends = np.cumsum(np.append(0, lengths))
+        shift = (np.cumsum(sizes) - sizes)[place] - ends[:-1]
+        tokens = np.frombuffer(b"".join(ids), np.int32)[np.arange(ends[-1]) + np.repeat(shift, lengths)].tobytes()
+        bounds = (4 * ends[split.offsets.to_numpy()]).tolist()
+        return [tokens[start:end] for start, end in zip(bounds, bounds[1:])]
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Token ids of each text."""
+        if len(self.chunks) > REMEMBERED:
+            self.chunks = {}
+        cut = [list(pieces(text)) for text in texts]
+        new = list({piece: None for split in cut for piece in split if piece not in self.chunks})
+        self.chunks.update(zip(new, self.encode_pieces(new)))
         return [np.frombuffer(b"".join(map(self.chunks.__getitem__, split)), np.int32) for split in cut]
 
     def decode(self, ids: np.ndarray) -> str:
@@ -140,8 +167,10 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, decode: bool = True)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(content.value)
         for whole in batches:
-            for start in range(0, whole.num_rows, 64):
-                batch = whole.slice(start, 64)
+            size = np.cumsum(pc.fill_null(pc.binary_length(whole["text"]), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+            starts = np.unique(size // ENCODED_AT_ONCE, return_index=True)[1].tolist()
+            for start, end in zip(starts, [*starts[1:], whole.num_rows]):
+                batch = whole.slice(start, end - start)
                 ids = encoder.encode([text.as_py() or "" for text in batch["text"]])
                 ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
                 tokens = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))

@@ -25,3 +25,19 @@ def test_ids_equal_whole_text_encoding(spark):
         assert got[i].token_ids == ids
         assert got[i].decoded == encoder.tokenizer.decode(ids, skip_special_tokens=False)
     assert encode_documents(docs.limit(0), word_bpe_path()).count() == 0
+
+
+def test_words_are_looked_up_once_for_many_texts():
+    """Also letters that the tokenizer takes apart, as a dotted capital I."""
+    encoder = ChunkEncoder(word_bpe_path())
+    looked_up = []
+
+    class Words(dict):
+        def __getitem__(self, word):
+            looked_up.append(word)
+            return super().__getitem__(word)
+
+    encoder.words = Words(encoder.words)
+    texts = [f"tea İstanbul Ünïcode straße n{i % 3} " * 40 for i in range(50)]
+    assert [x.tolist() for x in encoder.encode(texts)] == [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert len(looked_up) < 20
